@@ -35,13 +35,15 @@ def update(df: DataFrame, predicate: Column, sets: Mapping[str, Column]) -> Data
 
 def _checked_source(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key; a key given twice fails the job (a merge must be unambiguous).
-    The check is the same aggregation the join needs, so Spark reuses its partitioning."""
+    The check is the same aggregation the join needs, so Spark reuses its partitioning,
+    and it is a filter condition, so column pruning cannot drop it."""
     others = [c for c in source.columns if c not in keys]
     agg = source.groupBy(*[col(k) for k in keys]).agg(
         F.count(F.lit(1)).alias("_tk_n"), *[F.first(col(c)).alias(c) for c in others]
     )
-    guard = F.when(F.col("_tk_n") > 1, F.raise_error(F.lit("merge source holds a key more than once")))
-    return agg.select(*[col(k) for k in keys], *[col(c) for c in others], guard.alias("_tk_guard"))
+    guard = F.when(F.col("_tk_n") > 1, F.raise_error(F.lit("merge source holds a key more than once"))) \
+        .otherwise(F.lit(True))
+    return agg.where(guard).select(*[col(k) for k in keys], *[col(c) for c in others])
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,11 +58,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
         cond = part if cond is None else cond & part
     joined = tgt.join(src, cond, "full_outer")
     from_src = F.col("_tk_s").isNotNull()
-    out = joined.select(
-        *[F.when(from_src, src[c]).otherwise(tgt[c]).alias(c) for c in target.columns],
-        F.when(from_src, src["_tk_guard"]).alias("_tk_guard"),
-    )
-    return out.drop("_tk_guard")
+    return joined.select(*[F.when(from_src, src[c]).otherwise(tgt[c]).alias(c) for c in target.columns])
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -68,21 +66,19 @@ def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str], colum
     src = _checked_source(source.select(*keys, *columns), keys)
     src = src.select(*[col(k).alias(f"_tk_k{i}") for i, k in enumerate(keys)],
                      *[col(c).alias(f"_tk_c{i}") for i, c in enumerate(columns)],
-                     F.lit(True).alias("_tk_s"), "_tk_guard")
+                     F.lit(True).alias("_tk_s"))
     cond = None
     for i, k in enumerate(keys):
         part = target[k] == src[f"_tk_k{i}"]
         cond = part if cond is None else cond & part
     joined = target.join(src, cond, "left")
     hit = F.col("_tk_s").isNotNull()
-    out = joined.select(
+    return joined.select(
         *[
             (F.when(hit, F.col(f"_tk_c{columns.index(c)}")).otherwise(target[c]) if c in columns else target[c]).alias(c)
             for c in target.columns
-        ],
-        "_tk_guard",
+        ]
     )
-    return out.drop("_tk_guard")
 
 
 # ---------------------------------------------------------------- history tables

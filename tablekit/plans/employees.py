@@ -196,15 +196,6 @@ FROM (SELECT DISTINCT * FROM employees)
 WINDOW w AS (PARTITION BY state ORDER BY salary DESC NULLS LAST)
 """
 
-SALARY_PIVOT_SQL = """
-WITH e AS (SELECT DISTINCT * FROM employees),
-p AS (PIVOT (SELECT DISTINCT department, state, salary, bonus, employee_id FROM employees WHERE state IS NOT NULL)
-      ON state USING CAST(sum(salary) AS BIGINT) AS salary, CAST(sum(bonus) AS BIGINT) AS bonus
-      GROUP BY department)
-SELECT d.department, p.* EXCLUDE (department)
-FROM (SELECT DISTINCT department FROM e) d LEFT JOIN p ON d.department IS NOT DISTINCT FROM p.department
-"""
-
 STATE_NAMES_SQL = """
 SELECT employee_id, employee_name, state,
        CASE WHEN state = 'NY' THEN 'New York' WHEN state = 'CA' THEN 'California' ELSE 'Unknown' END AS state_full_name

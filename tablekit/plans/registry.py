@@ -9,11 +9,14 @@ never overrides a newer change, and replaying a batch changes nothing.
 
 Storage.  The registry lives under one root folder:
 
-* ``states/`` - append-only state rows partitioned by ``valid_from`` (the version
-  that produced them): the airline's columns, the deciding ``change_id`` and
-  ``deleted`` (a tombstone keeps the deciding key of a delete, so an older message
-  delivered later cannot bring the airline back);
-* ``audit/`` - one row per committed version with its commit time and counts;
+* ``states/`` - append-only state rows: the airline's columns, the deciding
+  ``change_id``, ``deleted`` (a tombstone keeps the deciding key of a delete, so an
+  older message delivered later cannot bring the airline back), ``valid_from`` (the
+  version that produced the row) and the ``commit_token`` of the run that wrote it;
+* ``audit/`` - the log: one row per committed version with its commit time, counts
+  and the token of the run that wrote its states.  It is written last, so a run that
+  stops early leaves only rows that no audit entry names, which readers ignore, and a
+  rerun writes its own rows under a new token;
 * ``landed/`` - the feed messages taken in, partitioned by ``batch_no``.
 
 ``valid_to`` is derived when reading (the next state of the same airline), so adding a
@@ -40,7 +43,7 @@ REGISTRY = [KEY] + VALUES + ["updated_at"]
 STATE = REGISTRY + ["change_id", "deleted"]
 AUDIT_SCHEMA = (
     "version bigint, committed_at timestamp_ntz, operation string, inserted bigint, updated bigint, "
-    "deleted bigint, live_rows bigint, written_rows bigint"
+    "deleted bigint, live_rows bigint, written_rows bigint, commit_token string"
 )
 DEFAULT_AS_OF_TIME = dt.datetime(2024, 3, 15, 12, 0, 0)
 
@@ -190,7 +193,14 @@ def audit_path(root: str) -> str:
 
 
 def read_states(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(states_path(root))
+    """Committed state rows: those whose (valid_from, commit_token) the audit names.
+    The audit has one row per version, so broadcasting it is bounded by the version
+    count, not the data."""
+    states = spark.read.parquet(states_path(root))
+    log = read_audit(spark, root).select(
+        F.col("version").alias("_v"), F.col("commit_token").alias("_t"))
+    cond = (states["valid_from"] == log["_v"]) & (states["commit_token"] == log["_t"])
+    return states.join(F.broadcast(log), cond, "left_semi").select(*STATE, "valid_from")
 
 
 def read_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -238,19 +248,22 @@ def registry_at_time(spark: SparkSession, root: str, when: dt.datetime) -> DataF
     return registry_at(spark, root, 0 if version is None else version)
 
 
-def _write_versions(states: DataFrame, root: str, per_version: bool = True) -> None:
-    """Write state rows into their version partitions (rewriting only those).  Rows of
-    one version go to one task, giving one file per new version; a version holds the
-    airlines changed by one batch.  The snapshot (version 0) keeps its own spread."""
-    if per_version:
-        states = states.repartition("valid_from")
-    (states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("valid_from").parquet(states_path(root)))
+def _write_versions(states: DataFrame, root: str, token: str) -> None:
+    """Append state rows under a run's commit token (visible once the audit names it)."""
+    states.select(*STATE, "valid_from", F.lit(token).alias("commit_token")) \
+        .write.mode("append").parquet(states_path(root))
 
 
-def _recount(spark: SparkSession, root: str, versions: DataFrame) -> DataFrame:
-    """Live rows per version recounted from the stored states."""
-    h = history(spark, root).where(~F.col("deleted"))
+def _new_token() -> str:
+    import uuid
+
+    return uuid.uuid4().hex
+
+
+def _recount(spark: SparkSession, root: str, versions: DataFrame, pending_token: str | None = None) -> DataFrame:
+    """Live rows per version recounted from the stored states (committed rows, plus
+    those of the run being committed when ``pending_token`` is given)."""
+    h = with_valid_to(_stored(spark, root, pending_token)).where(~F.col("deleted"))
     events = h.select(F.col("valid_from").alias("version"), F.lit(1).alias("d")).unionByName(
         h.where(F.col("valid_to").isNotNull()).select(F.col("valid_to").alias("version"), F.lit(-1).alias("d"))
     )
@@ -262,32 +275,46 @@ def _recount(spark: SparkSession, root: str, versions: DataFrame) -> DataFrame:
 
 
 def _checked(audit_rows: DataFrame, recount: DataFrame) -> DataFrame:
-    """Audit rows, failing the job where the recorded live rows differ from the recount."""
+    """Audit rows, failing the job where the recorded live rows differ from the recount.
+    The check is a filter condition, so column pruning cannot drop it."""
     joined = audit_rows.join(recount, "version", "left")
-    guard = F.when(
-        ~F.col("live_rows").eqNullSafe(F.col("live")),
-        F.raise_error(F.concat(F.lit("registry version "), F.col("version").cast("string"),
-                               F.lit(" recorded "), F.col("live_rows").cast("string"),
-                               F.lit(" rows but holds "), F.coalesce(F.col("live").cast("string"), F.lit("none")))),
-    )
-    return joined.select(*audit_rows.columns, guard.alias("_guard")).drop("_guard")
+    message = F.concat(F.lit("registry version "), F.col("version").cast("string"),
+                       F.lit(" recorded "), F.col("live_rows").cast("string"),
+                       F.lit(" rows but holds "), F.coalesce(F.col("live").cast("string"), F.lit("none")))
+    guard = F.when(~F.col("live_rows").eqNullSafe(F.col("live")), F.raise_error(message)).otherwise(F.lit(True))
+    return joined.where(guard).select(*audit_rows.columns)
+
+
+def _stored(spark: SparkSession, root: str, pending_token: str | None) -> DataFrame:
+    """Committed state rows plus those written under ``pending_token``."""
+    committed = read_states(spark, root) if committed_version(spark, root) is not None else None
+    if pending_token is None:
+        return committed
+    pending = spark.read.parquet(states_path(root)).where(F.col("commit_token") == pending_token).select(
+        *STATE, "valid_from")
+    return pending if committed is None else committed.unionByName(pending)
 
 
 def commit_batches(spark: SparkSession, root: str, airlines: DataFrame, feed: DataFrame, upto: int | None = None) -> int:
     """Merge every pending feed batch up to ``upto`` into the registry, one version per
     batch, and return the last committed version.
 
-    Resumable: the audit row of a version is written last, so a stopped run leaves
-    no committed trace of unfinished versions, and a rerun rewrites exactly their
-    state partitions.  Versions already committed are never recomputed.
+    Resumable: the audit rows of a run are written last and name the run's token, so
+    a stopped run leaves nothing visible and a rerun starts from the last committed
+    version.  Versions already committed are never recomputed.  Before the audit is
+    written, the live rows recorded for each new version are checked against a
+    recount of the stored states, and any difference fails the run.
     """
     last = committed_version(spark, root)
     if last is None:
-        _write_versions(base_states(airlines), root, per_version=False)
+        token = _new_token()
+        base = base_states(airlines)
+        _write_versions(base, root, token)
+        stored = _stored(spark, root, token)
         base_audit = version_counts(
-            spark, base_states(airlines), spark.createDataFrame([(0, None)], "version bigint, committed_at timestamp_ntz"), 0
-        )
-        recount = _recount(spark, root, base_audit.select("version"))
+            spark, stored, spark.createDataFrame([(0, None)], "version bigint, committed_at timestamp_ntz"), 0
+        ).withColumn("commit_token", F.lit(token))
+        recount = _recount(spark, root, base_audit.select("version"), token)
         _checked(base_audit, recount).write.mode("append").parquet(audit_path(root))
         last = 0
     pending = feed.where(F.col("batch_no") > last)
@@ -297,13 +324,14 @@ def commit_batches(spark: SparkSession, root: str, airlines: DataFrame, feed: Da
         F.max("delivered_at").alias("committed_at"))
     if commits.limit(1).count() == 0:
         return last
+    token = _new_token()
     seed = state_at(spark, root, last, include_deleted=True)
     new_states = build_states(seed, messages(pending), last)
-    _write_versions(new_states, root)
-    stored = read_states(spark, root)
+    _write_versions(new_states, root, token)
+    stored = _stored(spark, root, token)
     prior = read_audit(spark, root).select("version", "committed_at")
-    audit = version_counts(spark, stored, prior.unionByName(commits), last + 1)
-    recount = _recount(spark, root, audit.select("version"))
+    audit = version_counts(spark, stored, prior.unionByName(commits), last + 1).withColumn("commit_token", F.lit(token))
+    recount = _recount(spark, root, audit.select("version"), token)
     _checked(audit, recount).write.mode("append").parquet(audit_path(root))
     return committed_version(spark, root)
 
@@ -341,14 +369,15 @@ def restore(spark: SparkSession, root: str, version: int) -> int:
         F.when(in_old, F.col("o.deleted")).otherwise(F.lit(True)).alias("deleted"),
         F.lit(new_version).cast("bigint").alias("valid_from"),
     )
-    _write_versions(rows, root)
-    stored = read_states(spark, root)
+    token = _new_token()
+    _write_versions(rows, root, token)
+    stored = _stored(spark, root, token)
     commit = spark.createDataFrame([(new_version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                                    "version bigint, committed_at timestamp_ntz")
     prior = read_audit(spark, root).select("version", "committed_at")
-    audit = version_counts(spark, stored, prior.unionByName(commit), new_version).withColumn(
-        "operation", F.lit("RESTORE"))
-    recount = _recount(spark, root, audit.select("version"))
+    audit = version_counts(spark, stored, prior.unionByName(commit), new_version).withColumns(
+        {"operation": F.lit("RESTORE"), "commit_token": F.lit(token)})
+    recount = _recount(spark, root, audit.select("version"), token)
     _checked(audit, recount).write.mode("append").parquet(audit_path(root))
     return new_version
 
@@ -368,7 +397,7 @@ def write_audit(spark: SparkSession, root: str) -> DataFrame:
     the job fails if any recorded count differs from the recount."""
     audit = read_audit(spark, root)
     recount = _recount(spark, root, audit.select("version"))
-    checked = _checked(audit, recount)
+    checked = _checked(audit.drop("commit_token"), recount)
     return checked.select("version", "live_rows", "written_rows").orderBy(F.col("version").desc())
 
 
