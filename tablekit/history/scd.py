@@ -46,39 +46,50 @@ def _checked_source(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     return agg.where(guard).select(*[col(k) for k in keys], *[col(c) for c in others])
 
 
+def _tagged(df: DataFrame, columns: Sequence[str], tag: str) -> DataFrame:
+    """Rename columns to private positional names, so joins of DataFrames that share
+    lineage (a table merged with itself) never hit ambiguous references."""
+    return df.select(*[col(c).alias(f"_tk_{tag}{i}") for i, c in enumerate(columns)])
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace matched rows with the source row, insert unmatched source rows and keep
     the rest.  Sides are chosen by a presence flag, so an update to NULL is kept.
     NULL keys never match."""
-    src = _checked_source(source.select(*target.columns), keys).withColumn("_tk_s", F.lit(True))
-    tgt = target.withColumn("_tk_t", F.lit(True))
+    cols = target.columns
+    src = _tagged(_checked_source(source.select(*cols), keys), cols, "s").withColumn("_tk_hit", F.lit(True))
+    tgt = _tagged(target, cols, "t")
     cond = None
     for k in keys:
-        part = tgt[k] == src[k]
+        i = cols.index(k)
+        part = F.col(f"_tk_t{i}") == F.col(f"_tk_s{i}")
         cond = part if cond is None else cond & part
     joined = tgt.join(src, cond, "full_outer")
-    from_src = F.col("_tk_s").isNotNull()
-    return joined.select(*[F.when(from_src, src[c]).otherwise(tgt[c]).alias(c) for c in target.columns])
+    from_src = F.col("_tk_hit").isNotNull()
+    return joined.select(
+        *[F.when(from_src, F.col(f"_tk_s{i}")).otherwise(F.col(f"_tk_t{i}")).alias(c) for i, c in enumerate(cols)]
+    )
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Set ``columns`` of matched target rows from the source; insert nothing."""
-    src = _checked_source(source.select(*keys, *columns), keys)
-    src = src.select(*[col(k).alias(f"_tk_k{i}") for i, k in enumerate(keys)],
-                     *[col(c).alias(f"_tk_c{i}") for i, c in enumerate(columns)],
-                     F.lit(True).alias("_tk_s"))
+    cols = target.columns
+    src_cols = list(keys) + [c for c in columns if c not in keys]
+    src = _tagged(_checked_source(source.select(*src_cols), keys), src_cols, "s").withColumn("_tk_hit", F.lit(True))
+    tgt = _tagged(target, cols, "t")
     cond = None
-    for i, k in enumerate(keys):
-        part = target[k] == src[f"_tk_k{i}"]
+    for k in keys:
+        part = F.col(f"_tk_t{cols.index(k)}") == F.col(f"_tk_s{src_cols.index(k)}")
         cond = part if cond is None else cond & part
-    joined = target.join(src, cond, "left")
-    hit = F.col("_tk_s").isNotNull()
-    return joined.select(
-        *[
-            (F.when(hit, F.col(f"_tk_c{columns.index(c)}")).otherwise(target[c]) if c in columns else target[c]).alias(c)
-            for c in target.columns
-        ]
-    )
+    joined = tgt.join(src, cond, "left")
+    hit = F.col("_tk_hit").isNotNull()
+    out = []
+    for i, c in enumerate(cols):
+        if c in columns and c not in keys:
+            out.append(F.when(hit, F.col(f"_tk_s{src_cols.index(c)}")).otherwise(F.col(f"_tk_t{i}")).alias(c))
+        else:
+            out.append(F.col(f"_tk_t{i}").alias(c))
+    return joined.select(*out)
 
 
 # ---------------------------------------------------------------- history tables
@@ -148,22 +159,33 @@ def load(h: DataFrame, df: DataFrame, mode: str, version: int) -> DataFrame:
 
 def apply_state(h: DataFrame, new_state: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
     """Make ``new_state`` the live state at ``version``: live rows that changed or
-    disappeared are closed, and new or changed rows are opened.  Unchanged rows (equal
-    in every column, NULL equal to NULL) are left as they are."""
+    disappeared are closed, and new or changed rows are opened.  Rows equal in every
+    column (NULL equal to NULL) stay open and untouched.
+
+    One full outer join of the history with the new state, on the keys (so it
+    partitions by key) plus equality of every column, restricted to open rows; the
+    history is referenced once, so repeated changes grow the plan linearly.  Save or
+    checkpoint the history between long runs of changes.
+    """
     cols = business_columns(h)
-    live = h.where(F.col(TO).isNull()).select(*cols)
-    same = live.join(new_state.select(*cols), [live[c].eqNullSafe(new_state[c]) for c in cols], "left_semi")
-    keep_mark = same.select(*cols).withColumn("_tk_same", F.lit(True))
-    cond = None
-    for c in cols:
-        part = h[c].eqNullSafe(keep_mark[c])
-        cond = part if cond is None else cond & part
-    marked = h.join(keep_mark, cond & h[TO].isNull(), "left").select(*[h[c] for c in h.columns], "_tk_same")
-    closed = marked.withColumn(
-        TO, F.when(F.col(TO).isNull() & F.col("_tk_same").isNull(), F.lit(version).cast("bigint")).otherwise(F.col(TO))
-    ).drop("_tk_same")
-    opened = adopt(new_state.select(*cols).exceptAll(same), version)
-    return closed.unionByName(opened)
+    n = len(cols)
+    hist = _tagged(h.select(*cols, FROM, TO), cols + [FROM, TO], "h")
+    new = _tagged(new_state.select(*cols), cols, "n").withColumn("_tk_new", F.lit(True))
+    cond = F.col(f"_tk_h{n + 1}").isNull()
+    for k in keys:
+        i = cols.index(k)
+        cond = cond & F.col(f"_tk_h{i}").eqNullSafe(F.col(f"_tk_n{i}"))
+    for i in range(n):
+        cond = cond & F.col(f"_tk_h{i}").eqNullSafe(F.col(f"_tk_n{i}"))
+    j = hist.join(new, cond, "full_outer")
+    from_hist = F.col(f"_tk_h{n}").isNotNull()
+    matched = from_hist & F.col("_tk_new").isNotNull()
+    return j.select(
+        *[F.when(from_hist, F.col(f"_tk_h{i}")).otherwise(F.col(f"_tk_n{i}")).alias(c) for i, c in enumerate(cols)],
+        F.when(from_hist, F.col(f"_tk_h{n}")).otherwise(F.lit(version).cast("bigint")).alias(FROM),
+        F.when(from_hist & F.col(f"_tk_h{n + 1}").isNull() & ~matched, F.lit(version).cast("bigint"))
+        .otherwise(F.col(f"_tk_h{n + 1}")).alias(TO),
+    )
 
 
 def restore(h: DataFrame, audit: DataFrame, target_version: int, new_version: int, keys: Sequence[str]) -> DataFrame:

@@ -31,7 +31,11 @@ def pivot_sum(
     ``<value>_<measure>``.  Values are passed in, so Spark runs no discovery job and
     the output schema is fixed; cells with no rows (or only NULLs) are NULL."""
     aggs = [F.sum(col(src)).alias(name) for name, src in measures.items()]
-    return df.groupBy(col(key)).pivot(pivot, list(values)).agg(*aggs)
+    out = df.groupBy(col(key)).pivot(pivot, list(values)).agg(*aggs)
+    if len(measures) == 1:
+        (name,) = measures
+        out = out.toDF(key, *[f"{v}_{name}" for v in values])
+    return out
 
 
 def distinct_values(df: DataFrame, column: str) -> list:

@@ -74,21 +74,33 @@ def read_checked(
 
     ``permissive`` keeps every record, with unparsable fields NULL and the raw record
     in ``corrupt_column``; ``drop`` keeps only good records; ``fail`` raises on the
-    first bad record.  Counting or pruning a permissive parse can change what Spark
-    treats as malformed, so the corrupt column is always materialized with the rest.
+    first bad record.  Spark prunes unread columns before parsing, so what counts as
+    malformed would otherwise depend on which columns a later step reads (a ``count()``
+    would parse nothing).  Every mode therefore parses permissively and decides in a
+    filter that references all columns, which keeps the whole record parsed.
     """
-    spark_mode = {"permissive": "PERMISSIVE", "drop": "DROPMALFORMED", "fail": "FAILFAST"}[mode]
-    full = schema
-    if mode == "permissive":
-        full = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
+    full = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
     reader = (
         spark.read.options(**CSV_FIDELITY)
-        .option("mode", spark_mode)
+        .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", corrupt_column)
     )
     if options:
         reader = reader.options(**options)
-    return reader.schema(full).csv(path)
+    parsed = reader.schema(full).csv(path)
+    if mode == "permissive":
+        return parsed
+    # Always true, but it reads every column and the optimizer cannot fold it away.
+    every = F.xxhash64(*[F.col(f"`{f.name}`") for f in full.fields]) >= F.lit(-(2**63))
+    bad = F.col(f"`{corrupt_column}`").isNotNull()
+    if mode == "drop":
+        kept = parsed.where(every & ~bad)
+    elif mode == "fail":
+        message = F.concat(F.lit("malformed record: "), F.col(f"`{corrupt_column}`"))
+        kept = parsed.where(every & F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+    else:
+        raise ValueError(f"unknown mode {mode}")
+    return kept.drop(corrupt_column)
 
 
 def read_text(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
