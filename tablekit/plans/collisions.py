@@ -5,8 +5,7 @@ factor counts, top-k, counters gathered during a write, and file-format round tr
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +13,7 @@ from tablekit.catalog.tables import derive_schema
 from tablekit.functions.cleaning import fill_strings
 from tablekit.functions.dates import hour_of, parse_day
 from tablekit.operators import aggregate, relational as rel
+from tablekit.operators.reuse import persisted, with_counters
 from tablekit.session import read_table, scratch_path
 from tablekit.sinks.files import write
 from tablekit.sources.files import read_json, read_parquet, read_xml
@@ -134,18 +134,15 @@ def collisions_top_injuries(spark, root, k: int = 50):
 
 def collisions_write_with_counters(spark, root, target=None):
     """Write every report unchanged and count rows and rule failures in the same pass
-    (``observe`` collects the counters as the write runs)."""
+    (the counters are observed while the write runs)."""
     c = _collisions(spark, root)
     lat, lon = F.col("latitude"), F.col("longitude")
-    obs = Observation("collision_rules")
-    observed = c.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(lat.isNull() | lon.isNull() | (lat == 0.0) | (lon == 0.0)).alias("no_position"),
-        F.count_if(F.col("borough").isNull()).alias("no_borough"),
-        F.count_if(F.col("number_of_persons_injured").isNull()).alias("no_injury_count"),
-        F.count_if(~(F.col("crash_date").rlike(ISO_FORM) | F.col("crash_date").rlike(US_FORM))).alias("bad_date"),
-    )
+    observed, obs = with_counters(c, {
+        "no_position": lat.isNull() | lon.isNull() | (lat == 0.0) | (lon == 0.0),
+        "no_borough": F.col("borough").isNull(),
+        "no_injury_count": F.col("number_of_persons_injured").isNull(),
+        "bad_date": ~(F.col("crash_date").rlike(ISO_FORM) | F.col("crash_date").rlike(US_FORM)),
+    }, "collision_rules")
     write(observed, target or scratch_path(spark, "collisions-counted"))
     m = obs.get
     row = [(m["rows"], m["no_position"], m["no_borough"], m["no_injury_count"], m["bad_date"])]
@@ -175,23 +172,18 @@ def collisions_shared_summary(spark, root):
     """Two summaries (by district, by vehicle type) from one cleaned set built once.
 
     The cleaned set is persisted for the two aggregates; the combined result is
-    checkpointed to the shared checkpoint folder (which also cuts the lineage), and
-    the cleaned set is released before returning.
+    checkpointed to the shared checkpoint folder (which also cuts the lineage) before
+    the cleaned set is released.
     """
     cleaned = _distinct(spark, root).select("borough", "vehicle_type_code1", "number_of_persons_injured")
-    cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with persisted(cleaned) as shared:
         def summary(dim, column):
-            return cleaned.groupBy(F.col(column).alias("value")).agg(
+            return shared.groupBy(F.col(column).alias("value")).agg(
                 F.count(F.lit(1)).alias("reports"),
                 F.sum("number_of_persons_injured").cast("bigint").alias("injured"),
             ).select(F.lit(dim).alias("dimension"), "value", "reports", "injured")
 
-        out = summary("borough", "borough").unionByName(summary("vehicle", "vehicle_type_code1"))
-        result = out.checkpoint(eager=True)
-    finally:
-        cleaned.unpersist()
-    return result
+        return summary("borough", "borough").unionByName(summary("vehicle", "vehicle_type_code1")).checkpoint(eager=True)
 
 
 def collisions_approx_street_counts(spark, root, rsd: float = 0.01):

@@ -52,13 +52,13 @@ DEFAULT_AS_OF_TIME = dt.datetime(2024, 3, 15, 12, 0, 0)
 
 
 def messages(feed: DataFrame) -> DataFrame:
-    """One row per message (copies share a change_id), with a normalized operation."""
+    """Feed rows with a normalized operation; unknown operations are ignored.
+
+    Copies of a message (same change_id) are identical rows, and every use below takes
+    a maximum over messages, which copies cannot change, so they are not removed here;
+    that saves a shuffle of the whole feed."""
     op = F.lower(F.trim(F.col("op")))
-    return (
-        feed.dropDuplicates(["change_id"])
-        .withColumn("_op", op)
-        .where(F.col("_op").isin("upsert", "delete"))
-    )
+    return feed.withColumn("_op", op).where(F.col("_op").isin("upsert", "delete"))
 
 
 def latest_upserts(feed: DataFrame) -> DataFrame:
@@ -71,10 +71,10 @@ def latest_upserts(feed: DataFrame) -> DataFrame:
 
 
 def latest_message(feed: DataFrame) -> DataFrame:
-    """Per airline its latest message (greatest changed_at, then change_id), unchanged."""
-    dedup = feed.dropDuplicates(["change_id"])
+    """Per airline its latest message (greatest changed_at, then change_id), unchanged.
+    Copies of a message are identical, so the maximum needs no dedup first."""
     others = [c for c in feed.columns if c not in ("changed_at", "change_id")]
-    best = dedup.groupBy(KEY).agg(F.max(F.struct("changed_at", "change_id", *[c for c in others if c != KEY])).alias("b"))
+    best = feed.groupBy(KEY).agg(F.max(F.struct("changed_at", "change_id", *[c for c in others if c != KEY])).alias("b"))
     return best.select(KEY, "b.*").select(*feed.columns)
 
 
@@ -156,19 +156,24 @@ def transitions(states: DataFrame) -> DataFrame:
     )
 
 
-def version_counts(spark: SparkSession, states: DataFrame, commits: DataFrame, first_version: int) -> DataFrame:
-    """Audit rows for versions in ``commits`` (version, committed_at) from the state
-    transitions; ``live_rows`` is a running sum over versions (bounded by the version
-    count, so the global window stays small)."""
-    t = transitions(states).groupBy(F.col("valid_from").alias("version")).agg(
+def version_counts(spark: SparkSession, states: DataFrame, commits: DataFrame, first_version: int,
+                   base_live: int = 0) -> DataFrame:
+    """Audit rows for the versions in ``commits`` (version, committed_at) from the state
+    transitions of ``states``, which must hold each touched airline's state before
+    ``first_version`` (the seed) and its new rows.  ``live_rows`` continues from
+    ``base_live`` with a running sum over the new versions (one row per version, so the
+    global window is bounded by the version count)."""
+    t = transitions(states).where(F.col("valid_from") >= first_version).groupBy(
+        F.col("valid_from").alias("version")).agg(
         F.count_if("is_insert").alias("inserted"),
         F.count_if("is_update").alias("updated"),
         F.count_if("is_delete").alias("deleted"),
     )
-    out = commits.join(t, "version", "left").fillna(0, subset=["inserted", "updated", "deleted"])
+    out = commits.where(F.col("version") >= first_version).join(t, "version", "left") \
+        .fillna(0, subset=["inserted", "updated", "deleted"])
     run = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-    out = out.withColumn("live_rows", F.sum(F.col("inserted") - F.col("deleted")).over(run))
-    return out.where(F.col("version") >= first_version).select(
+    out = out.withColumn("live_rows", F.lit(base_live) + F.sum(F.col("inserted") - F.col("deleted")).over(run))
+    return out.select(
         F.col("version").cast("bigint"),
         "committed_at",
         F.when(F.col("version") == 0, F.lit("CONVERT")).otherwise(F.lit("MERGE")).alias("operation"),
@@ -285,9 +290,12 @@ def _checked(audit_rows: DataFrame, recount: DataFrame) -> DataFrame:
     return joined.where(guard).select(*audit_rows.columns)
 
 
-def _stored(spark: SparkSession, root: str, pending_token: str | None) -> DataFrame:
-    """Committed state rows plus those written under ``pending_token``."""
-    committed = read_states(spark, root) if committed_version(spark, root) is not None else None
+def _stored(spark: SparkSession, root: str, pending_token: str | None, last: int | None = -1) -> DataFrame:
+    """Committed state rows plus those written under ``pending_token``; ``last`` is the
+    committed version when the caller knows it (None: nothing committed yet)."""
+    if last == -1:
+        last = committed_version(spark, root)
+    committed = read_states(spark, root) if last is not None else None
     if pending_token is None:
         return committed
     pending = spark.read.parquet(states_path(root)).where(F.col("commit_token") == pending_token).select(
@@ -295,6 +303,11 @@ def _stored(spark: SparkSession, root: str, pending_token: str | None) -> DataFr
     return pending if committed is None else committed.unionByName(pending)
 
 
+def _live_at(spark: SparkSession, root: str, version: int) -> int:
+    row = read_audit(spark, root).where(F.col("version") == version).select("live_rows").first()
+    return 0 if row is None else row[0]
+
+
 def commit_batches(spark: SparkSession, root: str, airlines: DataFrame, feed: DataFrame, upto: int | None = None) -> int:
     """Merge every pending feed batch up to ``upto`` into the registry, one version per
     batch, and return the last committed version.
@@ -303,36 +316,37 @@ def commit_batches(spark: SparkSession, root: str, airlines: DataFrame, feed: Da
     a stopped run leaves nothing visible and a rerun starts from the last committed
     version.  Versions already committed are never recomputed.  Before the audit is
     written, the live rows recorded for each new version are checked against a
-    recount of the stored states, and any difference fails the run.
+    recount of the stored states, and any difference fails the run.  The work of a
+    run follows its batches and the state of the airlines they touch.
     """
     last = committed_version(spark, root)
     if last is None:
         token = _new_token()
         base = base_states(airlines)
         _write_versions(base, root, token)
-        stored = _stored(spark, root, token)
+        stored = _stored(spark, root, token, None)
         base_audit = version_counts(
             spark, stored, spark.createDataFrame([(0, None)], "version bigint, committed_at timestamp_ntz"), 0
         ).withColumn("commit_token", F.lit(token))
         recount = _recount(spark, root, base_audit.select("version"), token)
-        _checked(base_audit, recount).write.mode("append").parquet(audit_path(root))
+        _checked(base_audit, recount).coalesce(1).write.mode("append").parquet(audit_path(root))
         last = 0
     pending = feed.where(F.col("batch_no") > last)
     if upto is not None:
         pending = pending.where(F.col("batch_no") <= upto)
     commits = pending.groupBy(F.col("batch_no").cast("bigint").alias("version")).agg(
         F.max("delivered_at").alias("committed_at"))
-    if commits.limit(1).count() == 0:
-        return last
     token = _new_token()
     seed = state_at(spark, root, last, include_deleted=True)
     new_states = build_states(seed, messages(pending), last)
     _write_versions(new_states, root, token)
-    stored = _stored(spark, root, token)
-    prior = read_audit(spark, root).select("version", "committed_at")
-    audit = version_counts(spark, stored, prior.unionByName(commits), last + 1).withColumn("commit_token", F.lit(token))
+    written = spark.read.parquet(states_path(root)).where(F.col("commit_token") == token).select(*STATE, "valid_from")
+    touched = seed.join(written.select(KEY).distinct(), KEY, "left_semi").withColumn(
+        "valid_from", F.lit(last).cast("bigint"))
+    audit = version_counts(spark, touched.unionByName(written), commits, last + 1,
+                           _live_at(spark, root, last)).withColumn("commit_token", F.lit(token))
     recount = _recount(spark, root, audit.select("version"), token)
-    _checked(audit, recount).write.mode("append").parquet(audit_path(root))
+    _checked(audit, recount).coalesce(1).write.mode("append").parquet(audit_path(root))
     return committed_version(spark, root)
 
 
@@ -371,14 +385,14 @@ def restore(spark: SparkSession, root: str, version: int) -> int:
     )
     token = _new_token()
     _write_versions(rows, root, token)
-    stored = _stored(spark, root, token)
     commit = spark.createDataFrame([(new_version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                                    "version bigint, committed_at timestamp_ntz")
-    prior = read_audit(spark, root).select("version", "committed_at")
-    audit = version_counts(spark, stored, prior.unionByName(commit), new_version).withColumns(
+    states = now.withColumn("valid_from", F.lit(last).cast("bigint")).unionByName(
+        spark.read.parquet(states_path(root)).where(F.col("commit_token") == token).select(*STATE, "valid_from"))
+    audit = version_counts(spark, states, commit, new_version, _live_at(spark, root, last)).withColumns(
         {"operation": F.lit("RESTORE"), "commit_token": F.lit(token)})
     recount = _recount(spark, root, audit.select("version"), token)
-    _checked(audit, recount).write.mode("append").parquet(audit_path(root))
+    _checked(audit, recount).coalesce(1).write.mode("append").parquet(audit_path(root))
     return new_version
 
 

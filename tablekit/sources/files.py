@@ -69,9 +69,13 @@ def read_checked(
     mode: str = "permissive",
     corrupt_column: str = "corrupt_record",
     options: Mapping[str, str] | None = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Parse CSV against a schema and handle malformed records by mode.
 
+    With ``quarantine``, the malformed records are first written there (raw record and
+    source file) and the good ones are returned, as in ``drop`` mode.
+
     ``permissive`` keeps every record, with unparsable fields NULL and the raw record
     in ``corrupt_column``; ``drop`` keeps only good records; ``fail`` raises on the
     first bad record.  Spark prunes unread columns before parsing, so what counts as
@@ -88,6 +92,13 @@ def read_checked(
     if options:
         reader = reader.options(**options)
     parsed = reader.schema(full).csv(path)
+    if quarantine is not None:
+        bad_rows = parsed.where(
+            F.xxhash64(*[F.col(f"`{f.name}`") for f in full.fields]) >= F.lit(-(2**63))
+        ).where(F.col(f"`{corrupt_column}`").isNotNull())
+        bad_rows.select(F.col(f"`{corrupt_column}`").alias("record"),
+                        F.col("_metadata.file_path").alias("source")).write.mode("error").parquet(quarantine)
+        mode = "drop"
     if mode == "permissive":
         return parsed
     # Always true, but it reads every column and the optimizer cannot fold it away.

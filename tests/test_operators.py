@@ -119,3 +119,15 @@ def test_lookup_broadcast_only_when_small(spark):
     big = spark.range(10).withColumnRenamed("id", "k")
     plain = join_lookup(df, big, df["id"] == big["k"], "left", max_rows=5)
     assert plain.count() == 100
+
+
+def test_persisted_and_counters(spark, tmp_dir):
+    from tablekit.operators.reuse import persisted, with_counters
+
+    df = spark.range(100)
+    with persisted(df) as shared:
+        assert shared.is_cached and shared.count() == 100
+    assert not df.is_cached
+    observed, obs = with_counters(df, {"even": F.col("id") % 2 == 0, "big": F.col("id") > 89})
+    observed.write.parquet(tmp_dir + "/counted")
+    assert obs.get == {"rows": 100, "even": 50, "big": 10}

@@ -134,3 +134,14 @@ def test_file_layouts_and_inventories(spark, tmp_dir):
     assert spark.read.parquet(nested).count() == 10
     with pytest.raises(Exception):
         write(df, nested)
+
+
+def test_read_checked_quarantine(spark, tmp_dir):
+    p = os.path.join(tmp_dir, "q.csv")
+    with open(p, "w") as fh:
+        fh.write("1,10\n2,oops\n3,30\nx,1\n")
+    schema = spark.createDataFrame([], "k int, v int").schema
+    good = read_checked(spark, p, schema, quarantine=os.path.join(tmp_dir, "bad"))
+    assert rows_of(good) == [(1, 10), (3, 30)]
+    bad = spark.read.parquet(os.path.join(tmp_dir, "bad")).collect()
+    assert sorted(r.record for r in bad) == ["2,oops", "x,1"]
