@@ -59,8 +59,9 @@ def rank_by_value(
 
     rank = 1 + rows ordered strictly before; dense rank = 1 + distinct values before;
     row number = rank + position among the rows sharing the value.  The first two are
-    computed on the distinct ``(group, value)`` counts; only rows sharing one value in
-    one group meet in a window, which splits a hot group across many tasks.
+    computed on the distinct ``(group, value)`` counts; the position among tied rows
+    comes from ``grouped_positions``, so even one hot (group, value) pair is spread
+    over many tasks.
     """
     g = _group_cols(keys)
     v = col(value)
@@ -76,18 +77,49 @@ def rank_by_value(
         (F.coalesce(F.sum("_tk_cnt").over(before), F.lit(0)) + 1).alias("_tk_rank"),
         F.dense_rank().over(w).alias("_tk_dense"),
     )
-    cond = df[value].eqNullSafe(ranked["_tk_v"])
+    positioned = grouped_positions(df, list(keys) + [value], list(tiebreak), "_tk_within")
+    cond = positioned[value].eqNullSafe(ranked["_tk_v"])
     for i, k in enumerate(keys):
-        cond = cond & df[k].eqNullSafe(ranked[f"_tk_g{i}"])
-    joined = df.join(ranked, cond, "inner")
-    within = Window.partitionBy(*[col(k) for k in keys], col(value)).orderBy(
-        *[col(t).asc() for t in tiebreak]
-    )
+        cond = cond & positioned[k].eqNullSafe(ranked[f"_tk_g{i}"])
+    joined = positioned.join(ranked, cond, "inner")
     return joined.select(
-        *[df[c] for c in df.columns],
+        *[positioned[c] for c in df.columns],
         F.col("_tk_rank").cast("int").alias(rank_name),
         F.col("_tk_dense").cast("int").alias(dense_name),
-        (F.col("_tk_rank") + F.row_number().over(within) - 1).cast("int").alias(row_number_name),
+        (F.col("_tk_rank") + F.col("_tk_within") - 1).cast("int").alias(row_number_name),
+    )
+
+
+def grouped_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
+    """Number rows 1..n within each group in ``order`` (ascending, NULLs first; end it
+    with a unique column) without gathering a group in one task.
+
+    Rows are range-partitioned on ``keys + order``, so a large group spans many tasks.
+    Each task numbers its rows in order; a table with one row per (task, group) - at
+    most the number of groups plus the number of tasks - gives each task's offset
+    within the group, and a join on (task, group) turns local numbers into positions.
+    """
+    ordering = [col(k) for k in keys] + [col(o) for o in order]
+    ordered = (
+        df.repartitionByRange(*ordering)
+        .sortWithinPartitions(*ordering)
+        .withColumn("_tk_pid", F.spark_partition_id())
+        .withColumn("_tk_mid", F.monotonically_increasing_id())
+    )
+    group_cols = [col(k) for k in keys]
+    spans = ordered.groupBy("_tk_pid", *group_cols).agg(
+        F.count(F.lit(1)).alias("_tk_n"), F.min("_tk_mid").alias("_tk_first")
+    )
+    before = Window.partitionBy(*group_cols).orderBy("_tk_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_tk_offset", F.coalesce(F.sum("_tk_n").over(before), F.lit(0))).drop("_tk_n")
+    tagged = spans.select("_tk_pid", *[col(k).alias(f"_tk_g{i}") for i, k in enumerate(keys)], "_tk_first", "_tk_offset")
+    cond = ordered["_tk_pid"] == tagged["_tk_pid"]
+    for i, k in enumerate(keys):
+        cond = cond & ordered[k].eqNullSafe(tagged[f"_tk_g{i}"])
+    joined = ordered.join(tagged, cond)
+    return joined.select(
+        *[ordered[c] for c in df.columns],
+        (F.col("_tk_offset") + F.col("_tk_mid") - F.col("_tk_first") + 1).cast("bigint").alias(name),
     )
 
 

@@ -131,3 +131,15 @@ def test_persisted_and_counters(spark, tmp_dir):
     observed, obs = with_counters(df, {"even": F.col("id") % 2 == 0, "big": F.col("id") > 89})
     observed.write.parquet(tmp_dir + "/counted")
     assert obs.get == {"rows": 100, "even": 50, "big": 10}
+
+
+def test_grouped_positions_on_a_hot_group(spark):
+    from tablekit.operators.window import grouped_positions
+
+    hot = spark.range(3000).select(F.lit("hot").alias("g"), (F.col("id") * 7 % 3001).alias("o"))
+    cold = spark.range(10).select(F.lit(None).cast("string").alias("g"), F.col("id").alias("o"))
+    df = hot.unionByName(cold).repartition(6)
+    out = grouped_positions(df, ["g"], ["o"], "p").collect()
+    for group in ("hot", None):
+        rows = sorted((r.o, r.p) for r in out if r.g == group)
+        assert [p for _, p in rows] == list(range(1, len(rows) + 1))
