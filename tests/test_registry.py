@@ -143,3 +143,19 @@ def test_land_once_drops_redelivered_messages(spark, tables, tmp_dir):
         out = jobs.land_once(spark, landing, feed.schema, target, ckpt, "change_id", "batch_no")
     out = jobs.land_once(spark, landing, feed.schema, target, ckpt, "change_id", "batch_no")
     assert sorted(r.change_id for r in out.collect()) == list(range(1, 11))
+
+
+def test_daily_refresh_resumes_and_republishes(spark, tables, tmp_dir):
+    airlines, feed = tables
+    root = os.path.join(tmp_dir, "tables")
+    airlines.write.parquet(os.path.join(root, "airlines.parquet"))
+    feed.write.parquet(os.path.join(root, "airline_feed.parquet"))
+    store, published = os.path.join(tmp_dir, "store"), os.path.join(tmp_dir, "published")
+    for upto in (2, 2, 5, 5):
+        out = R.registry_daily_refresh(spark, root, upto, store=store, published=published)
+        assert registry_rows(out) == model(upto)
+    assert R.committed_version(spark, store) == 5
+    back = spark.read.parquet(published)
+    assert sorted(tuple(r) for r in back.select(*R.REGISTRY).collect()) == model(5)
+    landed = spark.read.parquet(os.path.join(store, "landed"))
+    assert landed.count() == 10 and landed.select("change_id").distinct().count() == 10
