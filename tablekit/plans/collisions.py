@@ -90,11 +90,14 @@ def with_crash_year(df: DataFrame) -> DataFrame:
 
 def collisions_by_district_year(spark, root, target=None):
     """Per district and crash year: reports, injury and death sums, injury extremes and
-    mean; the distinct reports are also written in folders nested by district then year."""
+    mean.  The distinct reports are written in folders nested by district then year,
+    and the summary is read from that folder, so the dedup runs once."""
     c = with_crash_year(_distinct(spark, root))
-    write(c, target or scratch_path(spark, "collisions-by-district"), partition_by=["borough", "crash_year"])
+    path = write(c, target or scratch_path(spark, "collisions-by-district"), partition_by=["borough", "crash_year"],
+                 files_per_partition=2)
+    written = read_parquet(spark, path, schema=c.schema)
     inj = F.col("number_of_persons_injured")
-    return aggregate.aggregate(c, ["borough", "crash_year"], {
+    return aggregate.aggregate(written, ["borough", "crash_year"], {
         "reports": F.count(F.lit(1)),
         "persons_injured": F.sum(inj).cast("bigint"),
         "persons_killed": F.sum("number_of_persons_killed").cast("bigint"),
