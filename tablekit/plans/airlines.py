@@ -230,7 +230,7 @@ def airlines_repartitioned_files(spark, root, files=3):
 
 def feed_partition_inventory(spark, root):
     f = _feed(spark, root)
-    path = write(f, scratch_path(spark, "feed-by-batch-op"), partition_by=["batch_no", "op"], files_per_partition=1)
+    path = write(f, scratch_path(spark, "feed-by-batch-op"), partition_by=["batch_no", "op"], cluster=True)
     return partition_inventory(spark, path, ["batch_no", "op"], schema=f.schema).select(
         "batch_no", "op", "files", "rows", "bytes")
 

@@ -94,7 +94,7 @@ def collisions_by_district_year(spark, root, target=None):
     and the summary is read from that folder, so the dedup runs once."""
     c = with_crash_year(_distinct(spark, root))
     path = write(c, target or scratch_path(spark, "collisions-by-district"), partition_by=["borough", "crash_year"],
-                 files_per_partition=2)
+                 cluster=True)
     written = read_parquet(spark, path, schema=c.schema)
     inj = F.col("number_of_persons_injured")
     return aggregate.aggregate(written, ["borough", "crash_year"], {

@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.session import read_table, scratch_path
+from tablekit.sinks.files import write
 
 KEY = "airline_id"
 VALUES = ["name", "alias", "iata", "icao", "callsign", "country", "active"]
@@ -416,11 +417,22 @@ def write_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Write the current registry partitioned by ``active`` (replacing what was there)."""
+    """Publish the current registry partitioned by ``active`` into
+    ``<target>/version=<v>``, a new folder per version, and return it as read back.
+    Publishing a version that is already published reuses that folder (writes are
+    atomic per job, so an existing folder is complete); nothing is deleted."""
     last = committed_version(spark, root)
+    folder = f"{target}/version={last}"
     current = state_at(spark, root, last).select(*REGISTRY)
-    current.write.mode("overwrite").partitionBy("active").parquet(target)
-    return current
+    if not _exists(spark, folder):
+        current.write.mode("error").partitionBy("active").parquet(folder)
+    return spark.read.schema(current.schema).parquet(folder).select(*REGISTRY)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 # ---------------------------------------------------------------- jobs
@@ -458,8 +470,8 @@ def airline_registry_write_audit(spark: SparkSession, root_dir: str) -> DataFram
 def registry_daily_refresh(spark: SparkSession, root_dir: str, upto: int = 182,
                            store: str | None = None, published: str | None = None) -> DataFrame:
     """The daily entry point: land pending feed batches (each once), merge each as a
-    new version, validate recorded against recounted rows, and republish the current
-    registry partitioned by ``active``.  Rerunning a finished day changes nothing; a
+    new version, validate recorded against recounted rows, and publish the current
+    registry partitioned by ``active`` under ``<published>/version=<v>``.  Rerunning a finished day changes nothing; a
     stopped run resumes from the last committed version."""
     store = store or scratch_path(spark, "registry")
     published = published or f"{store}/published"
@@ -472,11 +484,16 @@ def registry_daily_refresh(spark: SparkSession, root_dir: str, upto: int = 182,
 
 
 def land_batches(spark: SparkSession, feed: DataFrame, target: str, after: int, upto: int) -> None:
-    """Land the messages of batches ``after+1..upto`` once each (copies dropped);
-    partitions are overwritten, so landing a batch again does not duplicate it."""
-    batch = feed.where((F.col("batch_no") > after) & (F.col("batch_no") <= upto)).dropDuplicates(["change_id"])
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_no").parquet(target))
+    """Land the messages of batches ``after+1..upto`` once each (copies dropped).
+    Batches already in ``target`` are skipped: an append is committed atomically per
+    job, so a landed batch is complete, and nothing is ever rewritten or deleted."""
+    landed: set[int] = set()
+    if _exists(spark, target):
+        landed = {r[0] for r in spark.read.schema(feed.schema).parquet(target).select("batch_no").distinct().collect()}
+    batch = feed.where((F.col("batch_no") > after) & (F.col("batch_no") <= upto))
+    if landed:
+        batch = batch.where(~F.col("batch_no").isin(sorted(landed)))
+    write(batch.dropDuplicates(["change_id"]), target, mode="append", partition_by=["batch_no"], cluster=True)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -25,21 +25,20 @@ def write(
     files: int | None = None,
     max_records_per_file: int | None = None,
     options: Mapping[str, str] | None = None,
-    files_per_partition: int | None = None,
+    cluster: bool = False,
 ) -> str:
     """Write df and return the path.  ``files`` spreads rows evenly over exactly that
     many tasks (hence at most that many files per partition directory).
 
-    ``files_per_partition`` clusters rows by the partition columns before writing, so
-    each directory gets at most that many files instead of one per task.  Rows of one
-    directory are split by a hash of the whole row into that many buckets, which keeps
-    a large directory spread over several tasks and is deterministic under retries.
+    ``cluster`` (with ``partition_by``) gathers each directory's rows into few tasks
+    with Spark's ``rebalance`` hint: adaptive execution splits a directory that is
+    larger than the advisory partition size over several tasks and merges small ones,
+    so files are neither tiny nor one per huge directory.
     """
     if files is not None:
         df = df.repartition(files)
-    elif files_per_partition is not None and partition_by:
-        salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_partition))
-        df = df.repartition(*[F.col(f"`{c}`") for c in partition_by], salt)
+    elif cluster and partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_FIDELITY)

@@ -155,7 +155,7 @@ def test_daily_refresh_resumes_and_republishes(spark, tables, tmp_dir):
         out = R.registry_daily_refresh(spark, root, upto, store=store, published=published)
         assert registry_rows(out) == model(upto)
     assert R.committed_version(spark, store) == 5
-    back = spark.read.parquet(published)
+    back = spark.read.parquet(os.path.join(published, "version=5"))
     assert sorted(tuple(r) for r in back.select(*R.REGISTRY).collect()) == model(5)
     landed = spark.read.parquet(os.path.join(store, "landed"))
     assert landed.count() == 10 and landed.select("change_id").distinct().count() == 10
