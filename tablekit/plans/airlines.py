@@ -330,7 +330,7 @@ def generate_fake_prices(spark, root, seed: int = 7):
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 # Each statement restates a job over the raw tables, registered as views by name.
 
 AIRLINES_SQL = "SELECT * FROM airlines"

@@ -199,7 +199,7 @@ def collisions_approx_street_counts(spark, root, rsd: float = 0.01):
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 # Each statement restates a job over the raw tables, registered as views by name.
 
 COLLISIONS_SQL = "SELECT * FROM collisions"

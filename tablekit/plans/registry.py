@@ -496,7 +496,7 @@ def land_batches(spark: SparkSession, feed: DataFrame, target: str, after: int,
     write(batch.dropDuplicates(["change_id"]), target, mode="append", partition_by=["batch_no"], cluster=True)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 # The registry rules restated per version over the raw tables (views by name).
 
 _MESSAGES = """

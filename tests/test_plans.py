@@ -1,4 +1,4 @@
-"""Jobs over the shared tables compared with their DuckDB reference SQL at sf0.01,
+"""Jobs over the shared tables compared with their equivalent DuckDB SQL at sf0.01,
 and jobs without an exact SQL form checked against brute-force Python."""
 
 import json
@@ -85,7 +85,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_job_matches_reference_sql(spark, sf001, con, job, sql):
+def test_job_matches_equivalent_sql(spark, sf001, con, job, sql):
     df = job(spark, sf001)
     expected, names = duck_rows(con, sql, None)
     assert sorted(df.columns) == sorted(names)
