@@ -238,9 +238,11 @@ def state_at(spark: SparkSession, root: str, version: int, include_deleted: bool
     return out.select(*STATE)
 
 
-def registry_at(spark: SparkSession, root: str, version: int) -> DataFrame:
-    """The live registry at a version; an unknown version raises ``ValueError``."""
-    last = committed_version(spark, root)
+def registry_at(spark: SparkSession, root: str, version: int, last: int | None = None) -> DataFrame:
+    """The live registry at a version; an unknown version raises ``ValueError``.
+    ``last`` is the last committed version when the caller already knows it."""
+    if last is None:
+        last = committed_version(spark, root)
     if last is None or version < 0 or version > last:
         raise ValueError(f"unknown registry version {version} (last is {last})")
     return state_at(spark, root, version).select(*REGISTRY)
@@ -266,10 +268,11 @@ def _new_token() -> str:
     return uuid.uuid4().hex
 
 
-def _recount(spark: SparkSession, root: str, versions: DataFrame, pending_token: str | None = None) -> DataFrame:
+def _recount(spark: SparkSession, root: str, versions: DataFrame, pending_token: str | None = None,
+             last: int | None = -1) -> DataFrame:
     """Live rows per version recounted from the stored states (committed rows, plus
     those of the run being committed when ``pending_token`` is given)."""
-    h = with_valid_to(_stored(spark, root, pending_token)).where(~F.col("deleted"))
+    h = with_valid_to(_stored(spark, root, pending_token, last)).where(~F.col("deleted"))
     events = h.select(F.col("valid_from").alias("version"), F.lit(1).alias("d")).unionByName(
         h.where(F.col("valid_to").isNotNull()).select(F.col("valid_to").alias("version"), F.lit(-1).alias("d"))
     )
@@ -311,7 +314,8 @@ def _live_at(spark: SparkSession, root: str, version: int) -> int:
 
 def commit_batches(spark: SparkSession, root: str, airlines: DataFrame, feed: DataFrame, upto: int | None = None) -> int:
     """Merge every pending feed batch up to ``upto`` into the registry, one version per
-    batch, and return the last committed version.
+    batch, and return the last committed version.  The first run also commits the
+    snapshot as version 0.
 
     Resumable: the audit rows of a run are written last and name the run's token, so
     a stopped run leaves nothing visible and a rerun starts from the last committed
@@ -321,32 +325,30 @@ def commit_batches(spark: SparkSession, root: str, airlines: DataFrame, feed: Da
     run follows its batches and the state of the airlines they touch.
     """
     last = committed_version(spark, root)
-    if last is None:
-        token = _new_token()
-        base = base_states(airlines)
-        _write_versions(base, root, token)
-        stored = _stored(spark, root, token, None)
-        base_audit = version_counts(
-            spark, stored, spark.createDataFrame([(0, None)], "version bigint, committed_at timestamp_ntz"), 0
-        ).withColumn("commit_token", F.lit(token))
-        recount = _recount(spark, root, base_audit.select("version"), token)
-        _checked(base_audit, recount).coalesce(1).write.mode("append").parquet(audit_path(root))
-        last = 0
-    pending = feed.where(F.col("batch_no") > last)
+    pending = feed.where(F.col("batch_no") > (last or 0))
     if upto is not None:
         pending = pending.where(F.col("batch_no") <= upto)
     commits = pending.groupBy(F.col("batch_no").cast("bigint").alias("version")).agg(
         F.max("delivered_at").alias("committed_at"))
     token = _new_token()
-    seed = state_at(spark, root, last, include_deleted=True)
-    new_states = build_states(seed, messages(pending), last)
+    if last is None:
+        base = base_states(airlines)
+        new_states = base.unionByName(build_states(base.drop("valid_from"), messages(pending), 0))
+        commits = spark.createDataFrame([(0, None)], "version bigint, committed_at timestamp_ntz").unionByName(commits)
+        first, base_live = 0, 0
+    else:
+        seed = state_at(spark, root, last, include_deleted=True)
+        new_states = build_states(seed, messages(pending), last)
+        first, base_live = last + 1, _live_at(spark, root, last)
     _write_versions(new_states, root, token)
     written = spark.read.parquet(states_path(root)).where(F.col("commit_token") == token).select(*STATE, "valid_from")
-    touched = seed.join(written.select(KEY).distinct(), KEY, "left_semi").withColumn(
-        "valid_from", F.lit(last).cast("bigint"))
-    audit = version_counts(spark, touched.unionByName(written), commits, last + 1,
-                           _live_at(spark, root, last)).withColumn("commit_token", F.lit(token))
-    recount = _recount(spark, root, audit.select("version"), token)
+    states = written
+    if last is not None:
+        touched = seed.join(written.select(KEY).distinct(), KEY, "left_semi").withColumn(
+            "valid_from", F.lit(last).cast("bigint"))
+        states = touched.unionByName(written)
+    audit = version_counts(spark, states, commits, first, base_live).withColumn("commit_token", F.lit(token))
+    recount = _recount(spark, root, audit.select("version"), token, last)
     _checked(audit, recount).coalesce(1).write.mode("append").parquet(audit_path(root))
     return committed_version(spark, root)
 
@@ -440,8 +442,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def airline_registry_merge(spark: SparkSession, root_dir: str) -> DataFrame:
     """Apply all feed batches in order; the registry after the last version."""
-    store = build_registry(spark, root_dir)
-    return registry_at(spark, store, committed_version(spark, store))
+    store = scratch_path(spark, "registry")
+    last = commit_batches(spark, store, read_table(spark, root_dir, "airlines"),
+                          read_table(spark, root_dir, "airline_feed"))
+    return registry_at(spark, store, last, last)
 
 
 def airline_registry_change_log(spark: SparkSession, root_dir: str) -> DataFrame:
@@ -478,9 +482,9 @@ def registry_daily_refresh(spark: SparkSession, root_dir: str, upto: int = 182,
     feed = read_table(spark, root_dir, "airline_feed")
     land_batches(spark, feed, f"{store}/landed", committed_version(spark, store) or 0, upto)
     landed = spark.read.schema(feed.schema).parquet(f"{store}/landed")
-    commit_batches(spark, store, read_table(spark, root_dir, "airlines"), landed, upto)
+    last = commit_batches(spark, store, read_table(spark, root_dir, "airlines"), landed, upto)
     publish(spark, store, published)
-    return registry_at(spark, store, committed_version(spark, store))
+    return registry_at(spark, store, last, last)
 
 
 def land_batches(spark: SparkSession, feed: DataFrame, target: str, after: int, upto: int) -> None:
