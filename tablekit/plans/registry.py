@@ -228,9 +228,14 @@ def committed_version(spark: SparkSession, root: str) -> int | None:
         raise
 
 
-def state_at(spark: SparkSession, root: str, version: int, include_deleted: bool = False) -> DataFrame:
-    """Each airline's state at a version (its latest state row at or before it)."""
+def state_at(spark: SparkSession, root: str, version: int, include_deleted: bool = False,
+             only: DataFrame | None = None) -> DataFrame:
+    """Each airline's state at a version (its latest state row at or before it).
+    ``only`` (a frame of airline ids) restricts the airlines before the aggregation,
+    so a commit shuffles only the state of the airlines its batches touch."""
     s = read_states(spark, root).where(F.col("valid_from") <= version)
+    if only is not None:
+        s = s.join(only.select(KEY).distinct(), KEY, "left_semi")
     best = s.groupBy(KEY).agg(F.max(F.struct("valid_from", *[c for c in STATE if c != KEY])).alias("b"))
     out = best.select(KEY, *[F.col(f"b.{c}").alias(c) for c in STATE if c != KEY])
     if not include_deleted:
@@ -337,8 +342,9 @@ def commit_batches(spark: SparkSession, root: str, airlines: DataFrame, feed: Da
         commits = spark.createDataFrame([(0, None)], "version bigint, committed_at timestamp_ntz").unionByName(commits)
         first, base_live = 0, 0
     else:
-        seed = state_at(spark, root, last, include_deleted=True)
-        new_states = build_states(seed, messages(pending), last)
+        msgs = messages(pending)
+        seed = state_at(spark, root, last, include_deleted=True, only=msgs)
+        new_states = build_states(seed, msgs, last)
         first, base_live = last + 1, _live_at(spark, root, last)
     _write_versions(new_states, root, token)
     written = spark.read.parquet(states_path(root)).where(F.col("commit_token") == token).select(*STATE, "valid_from")
