@@ -19,7 +19,7 @@ from tablekit.operators import aggregate, relational as rel
 from tablekit.operators.joins import join, with_lookup_literal
 from tablekit.plans.registry import latest_message, latest_upserts
 from tablekit.session import read_table, scratch_database, scratch_path, unique_name
-from tablekit.sinks.files import file_inventory, partition_inventory, write, write_csv
+from tablekit.sinks.files import file_inventory, fingerprint, partition_inventory, write, write_csv
 from tablekit.sources.files import read_csv, sql_on_files, view_over_files
 
 REGISTRY_COLUMNS = ["airline_id", "name", "alias", "iata", "icao", "callsign", "country", "active", "updated_at"]
@@ -263,14 +263,14 @@ def airlines_insert_values(spark, root):
 
 def airline_registry_publish(spark, root):
     """Save the registry as a catalog table and as a folder partitioned by ``active``,
-    read both back, fail if they differ, and return the catalog table."""
+    read both back, fail if their row counts or row-hash sums differ, and return the
+    catalog table."""
     a = _airlines(spark, root)
     db = scratch_database(spark, "registry")
     table = tables.save_as_table(a, db, "airlines")
     folder = write(a, scratch_path(spark, "airlines-published"), partition_by=["active"])
     back = spark.read.schema(a.schema).parquet(folder).select(*REGISTRY_COLUMNS)
-    diff = table.exceptAll(back).limit(1).count() + back.exceptAll(table).limit(1).count()
-    if diff:
+    if fingerprint(table) != fingerprint(back):
         raise RuntimeError("published folder differs from the catalog table")
     return table
 

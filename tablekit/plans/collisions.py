@@ -15,7 +15,7 @@ from tablekit.functions.dates import hour_of, parse_day
 from tablekit.operators import aggregate, relational as rel
 from tablekit.operators.reuse import persisted, with_counters
 from tablekit.session import read_table, scratch_path
-from tablekit.sinks.files import write
+from tablekit.sinks.files import fingerprint, write
 from tablekit.sources.files import read_json, read_parquet, read_xml
 
 UNKNOWN = "Unknown"
@@ -38,13 +38,17 @@ def clean(df: DataFrame) -> DataFrame:
 
 
 def collisions_clean_publish(spark, root, targets=None):
-    """Clean, write two Parquet copies, and return the first copy read back."""
+    """Clean, write two Parquet copies, check that both hold the same rows (row count
+    and row-hash sum), and return the first copy read back."""
     c = _collisions(spark, root)
     targets = targets or [scratch_path(spark, "collisions-clean-a"), scratch_path(spark, "collisions-clean-b")]
     cleaned = clean(c)
     for t in targets:
         write(cleaned, t)
-    return read_parquet(spark, targets[0], schema=c.schema)
+    copies = [read_parquet(spark, t, schema=c.schema) for t in targets]
+    if len({fingerprint(copy) for copy in copies}) != 1:
+        raise RuntimeError("the written copies differ")
+    return copies[0]
 
 
 def collisions_read_without_location(spark, root):

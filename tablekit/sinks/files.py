@@ -93,3 +93,12 @@ def partition_inventory(
         F.sum("_rows").alias("rows"),
         F.sum("_bytes").cast("bigint").alias("bytes"),
     )
+
+
+def fingerprint(df: DataFrame) -> tuple[int, int]:
+    """(row count, sum of 64-bit row hashes) of a DataFrame: one aggregation that
+    combines on each task before the shuffle, so two copies of a large table can be
+    compared as a multiset without shuffling their rows."""
+    h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)), F.sum(h)).first()
+    return int(row[0]), int(row[1] or 0)

@@ -145,3 +145,12 @@ def test_read_checked_quarantine(spark, tmp_dir):
     assert rows_of(good) == [(1, 10), (3, 30)]
     bad = spark.read.parquet(os.path.join(tmp_dir, "bad")).collect()
     assert sorted(r.record for r in bad) == ["2,oops", "x,1"]
+
+
+def test_fingerprint_is_a_multiset_check(spark):
+    from tablekit.sinks.files import fingerprint
+
+    a = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k int, v string")
+    b = spark.createDataFrame([(2, None), (1, "x"), (2, None)], "k int, v string")
+    c = spark.createDataFrame([(1, "x"), (2, None)], "k int, v string")
+    assert fingerprint(a) == fingerprint(b) != fingerprint(c)
