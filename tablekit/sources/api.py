@@ -46,29 +46,35 @@ def http_get(url: str, timeout: float = 10.0) -> tuple[int | None, str | None, s
         return None, None, type(exc).__name__
 
 
-def fetch_json(df: DataFrame, url_column: str, fetch: Callable[[str], tuple] = http_get) -> DataFrame:
+def fetch_json(df: DataFrame, url_column: str, fetch: Callable[[str], tuple] = http_get,
+               concurrency: int = 8) -> DataFrame:
     """Add ``status_code, body, elapsed_ms, error`` by calling ``fetch(url)`` per row on
-    the executors.  ``fetch`` returns (status, body, error)."""
-    def run(batches):
+    the executors.  ``fetch`` returns (status, body, error).  Calls are I/O-bound, so
+    each Arrow batch runs up to ``concurrency`` of them at once; the per-call time is
+    measured around each call.  Spread the input over more partitions for more
+    parallelism across executors."""
+
+    def timed(url):
         import time
 
+        t0 = time.monotonic()
+        s, b, e = fetch(url)
+        return s, b, int((time.monotonic() - t0) * 1000), e
+
+    def run(batches):
+        from concurrent.futures import ThreadPoolExecutor
+
         import pandas as pd
 
-        for pdf in batches:
-            status, body, elapsed, error = [], [], [], []
-            for url in pdf[url_column]:
-                t0 = time.monotonic()
-                s, b, e = fetch(url)
-                status.append(s)
-                body.append(b)
-                elapsed.append(int((time.monotonic() - t0) * 1000))
-                error.append(e)
-            pdf = pdf.copy()
-            pdf["status_code"] = pd.array(status, dtype="Int32")
-            pdf["body"] = body
-            pdf["elapsed_ms"] = pd.array(elapsed, dtype="Int32")
-            pdf["error"] = error
-            yield pdf
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                results = list(pool.map(timed, pdf[url_column].tolist()))
+                pdf = pdf.copy()
+                pdf["status_code"] = pd.array([r[0] for r in results], dtype="Int32")
+                pdf["body"] = [r[1] for r in results]
+                pdf["elapsed_ms"] = pd.array([r[2] for r in results], dtype="Int32")
+                pdf["error"] = [r[3] for r in results]
+                yield pdf
 
     full = T.StructType(df.schema.fields + [
         T.StructField("status_code", T.IntegerType()), T.StructField("body", T.StringType()),

@@ -195,3 +195,24 @@ def test_swap_case_sql_and_names(spark, sf001):
         if r.active is not None:
             assert r.active_swapped == "".join(c.upper() if c.islower() else c.lower() for c in r.active)
     assert employees.employee_name_swap_case(spark, sf001).count() == 1800
+
+
+def test_fetch_json_keeps_each_call_result(spark):
+    from tablekit.sources.api import fetch_json, parse_status
+    from pyspark.sql import functions as F
+
+    def fake(url):
+        # Made-up service answers for the test: one timeout, one error page, one body.
+        if url.endswith("/1"):
+            return None, None, "timeout"
+        if url.endswith("/2"):
+            return 503, "<html>busy</html>", None
+        return 200, '{"airline_id": 3, "iata": "ZZ", "active": "Y", "fleet": {"size": 4}, "routes": ["a"]}', None
+
+    urls = spark.createDataFrame([(f"https://status.invalid/{i}",) for i in (1, 2, 3)], "url string")
+    out = fetch_json(urls, "url", fake, concurrency=2).select(
+        "url", "error", parse_status(F.col("status_code"), F.col("body")).alias("p")).collect()
+    got = {r.url[-1]: (r.error, r.p.error, r.p.iata, r.p.active, r.p.fleet_size, r.p.n_routes) for r in out}
+    assert got == {"1": ("timeout", "timeout", None, None, None, None),
+                   "2": (None, "http_503", None, None, None, None),
+                   "3": (None, None, "ZZ", True, 4, 1)}
