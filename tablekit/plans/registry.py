@@ -477,6 +477,35 @@ def airline_registry_write_audit(spark: SparkSession, root_dir: str) -> DataFram
     return write_audit(spark, build_registry(spark, root_dir))
 
 
+def changes_between(spark: SparkSession, root: str, before: int, after: int) -> DataFrame:
+    """Airlines whose registry row differs between two versions: ``change`` is
+    'inserted', 'deleted' or 'updated' (any column different, NULL equal to NULL), with
+    the name and last update on each side."""
+    last = committed_version(spark, root)
+    a = registry_at(spark, root, before, last).alias("a")
+    b = registry_at(spark, root, after, last).alias("b")
+    j = a.join(b, F.col(f"a.{KEY}") == F.col(f"b.{KEY}"), "full_outer")
+    same = None
+    for c in VALUES + ["updated_at"]:
+        part = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+        same = part if same is None else same & part
+    in_a, in_b = F.col(f"a.{KEY}").isNotNull(), F.col(f"b.{KEY}").isNotNull()
+    change = (F.when(in_a & ~in_b, F.lit("deleted")).when(~in_a & in_b, F.lit("inserted"))
+              .when(~same, F.lit("updated")))
+    return j.select(
+        F.coalesce(F.col(f"a.{KEY}"), F.col(f"b.{KEY}")).alias(KEY),
+        change.alias("change"),
+        F.col("a.name").alias("name_before"), F.col("b.name").alias("name_after"),
+        F.col("a.updated_at").alias("updated_before"), F.col("b.updated_at").alias("updated_after"),
+    ).where(F.col("change").isNotNull())
+
+
+def registry_changes_between_versions(spark: SparkSession, root_dir: str, before: int = 90,
+                                      after: int = 91) -> DataFrame:
+    """What one day's merge changed: the registry rows that differ between two versions."""
+    return changes_between(spark, build_registry(spark, root_dir), before, after)
+
+
 def registry_daily_refresh(spark: SparkSession, root_dir: str, upto: int = 182,
                            store: str | None = None, published: str | None = None) -> DataFrame:
     """The daily entry point: land pending feed batches (each once), merge each as a
@@ -568,3 +597,15 @@ SELECT CAST(l.version AS BIGINT) AS version, l.live_rows,
 FROM live l LEFT JOIN t USING (version)
 ORDER BY version DESC
 """
+
+CHANGES_BETWEEN_90_AND_91_SQL = """
+SELECT coalesce(a.airline_id, b.airline_id) AS airline_id,
+       CASE WHEN b.airline_id IS NULL THEN 'deleted' WHEN a.airline_id IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       a.name AS name_before, b.name AS name_after, a.updated_at AS updated_before, b.updated_at AS updated_after
+FROM (""" + _STATE_AT.format(version=90) + """) a
+FULL JOIN (""" + _STATE_AT.format(version=91) + """) b ON a.airline_id = b.airline_id
+WHERE a.airline_id IS NULL OR b.airline_id IS NULL
+   OR a.name IS DISTINCT FROM b.name OR a.alias IS DISTINCT FROM b.alias OR a.iata IS DISTINCT FROM b.iata
+   OR a.icao IS DISTINCT FROM b.icao OR a.callsign IS DISTINCT FROM b.callsign OR a.country IS DISTINCT FROM b.country
+   OR a.active IS DISTINCT FROM b.active OR a.updated_at IS DISTINCT FROM b.updated_at
+"""

@@ -216,3 +216,9 @@ def test_fetch_json_keeps_each_call_result(spark):
     assert got == {"1": ("timeout", "timeout", None, None, None, None),
                    "2": (None, "http_503", None, None, None, None),
                    "3": (None, None, "ZZ", True, 4, 1)}
+
+
+def test_registry_changes_between_versions(spark, sf001, con):
+    df = registry.registry_changes_between_versions(spark, sf001)
+    expected, _ = duck_rows(con, registry.CHANGES_BETWEEN_90_AND_91_SQL, df.columns)
+    assert rows_of(df) == expected

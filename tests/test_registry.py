@@ -159,3 +159,20 @@ def test_daily_refresh_resumes_and_republishes(spark, tables, tmp_dir):
     assert sorted(tuple(r) for r in back.select(*R.REGISTRY).collect()) == model(5)
     landed = spark.read.parquet(os.path.join(store, "landed"))
     assert landed.count() == 10 and landed.select("change_id").distinct().count() == 10
+
+
+def test_changes_between_versions(spark, tables, tmp_dir):
+    airlines, feed = tables
+    store = os.path.join(tmp_dir, "reg")
+    R.commit_batches(spark, store, airlines, feed)
+    before, after = {r[0]: r for r in model(1)}, {r[0]: r for r in model(2)}
+    expected = {}
+    for aid in set(before) | set(after):
+        if aid not in after:
+            expected[aid] = "deleted"
+        elif aid not in before:
+            expected[aid] = "inserted"
+        elif before[aid] != after[aid]:
+            expected[aid] = "updated"
+    got = {r.airline_id: r.change for r in R.changes_between(spark, store, 1, 2).collect()}
+    assert got == expected and got
