@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Invented given names and family names used for placeholder people.
@@ -40,3 +40,12 @@ def cents_between(key: Column, seed: int, salt: str, low: Column, high: Column)
     """A stable pseudo-random whole number in ``low..high`` (inclusive)."""
     span = high - low + 1
     return low + F.pmod(F.xxhash64(key, F.lit(seed), F.lit(salt)), span)
+
+
+def fake_rows(spark, n: int, seed: int, columns: dict) -> DataFrame:
+    """``n`` rows of seeded fake data: ``columns`` maps each output name to a function
+    from the row key (``id``, 0..n-1) to a Column, e.g.
+    ``{"first_name": lambda k: pick(k, seed, "first", FIRST_NAMES)}``.  Rows come from
+    ``spark.range``, so they are generated in parallel and identical on any cluster."""
+    ids = spark.range(n)
+    return ids.select("id", *[fn(F.col("id")).alias(name) for name, fn in columns.items()])

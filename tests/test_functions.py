@@ -75,3 +75,34 @@ def test_seeded_generators_are_stable(spark):
     cents = spark.range(1000).select(gen.cents_between(F.col("id"), 3, "p", F.lit(100), F.lit(250)).alias("c"))
     lo, hi = cents.agg(F.min("c"), F.max("c")).first()
     assert 100 <= lo and hi <= 250
+
+
+def test_fake_rows(spark):
+    rows = gen.fake_rows(spark, 100, 5, {
+        "first_name": lambda k: gen.pick(k, 5, "first", gen.FIRST_NAMES),
+        "last_name": lambda k: gen.pick(k, 5, "last", gen.LAST_NAMES),
+        "price_cents": lambda k: gen.cents_between(k, 5, "price", F.lit(100), F.lit(9999)),
+    })
+    got = rows.collect()
+    assert len(got) == 100 and all(r.first_name in gen.FIRST_NAMES and 100 <= r.price_cents <= 9999 for r in got)
+    assert got == gen.fake_rows(spark, 100, 5, {
+        "first_name": lambda k: gen.pick(k, 5, "first", gen.FIRST_NAMES),
+        "last_name": lambda k: gen.pick(k, 5, "last", gen.LAST_NAMES),
+        "price_cents": lambda k: gen.cents_between(k, 5, "price", F.lit(100), F.lit(9999)),
+    }).collect()
+
+
+def test_map_rows_both_paths(spark):
+    from tablekit.plans.employees import map_rows
+
+    df = spark.createDataFrame([(1, 30), (2, None)], "id bigint, age bigint")
+    expr = map_rows(df, {"id": F.col("id"), "age": F.col("age") + 5})
+    assert [tuple(r) for r in expr.orderBy("id").collect()] == [(1, 35), (2, None)]
+
+    def plus_five(pdf):
+        pdf = pdf.copy()
+        pdf["age"] = pdf["age"] + 5
+        return pdf
+
+    batch = map_rows(df, {}, "id bigint, age bigint", fn=plus_five)
+    assert [tuple(r) for r in batch.orderBy("id").collect()] == [(1, 35), (2, None)]

@@ -113,3 +113,12 @@ def test_random_change_scripts_match_a_list_model(spark, script):
     audit = _audit(spark, range(len(states)))
     for v, state in enumerate(states):
         assert {r.id: r.name for r in scd.as_of(h, audit, version=v).collect()} == state
+
+
+def test_validate_writes_recounts_opened_rows(spark):
+    h = scd.adopt(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA), 0)
+    h = scd.load(h, spark.createDataFrame([(3, "c")], SCHEMA), "append", 1)
+    base = dt.datetime(2024, 1, 1)
+    audit = scd.audit_rows(spark, [(0, base, "CONVERT", 2, 0), (1, base, "WRITE", 1, 0)])
+    out = [tuple(r) for r in scd.validate_writes(h, audit).collect()]
+    assert out == [(1, "WRITE", 1, 1), (0, "CONVERT", 2, 2)]
