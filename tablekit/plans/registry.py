@@ -263,7 +263,7 @@ def registry_at_time(spark: SparkSession, root: str, when: dt.datetime) -> DataF
 
 def _write_versions(states: DataFrame, root: str, token: str) -> None:
     """Append state rows under a run's commit token (visible once the audit names it)."""
-    states.select(*STATE, "valid_from", F.lit(token).alias("commit_token")) \
+    states.select(*STATE, "valid_from", F.lit(token).alias("commit_token")).hint("rebalance") \
         .write.mode("append").parquet(states_path(root))
 
 
