@@ -16,6 +16,7 @@ from tablekit.functions import generate as gen
 from tablekit.functions.cleaning import fill_subset, impute_mean, label
 from tablekit.functions.text import swap_case
 from tablekit.operators import aggregate, relational as rel
+from tablekit.operators.relational import map_rows
 from tablekit.operators.window import nth_highest, rank_by_value
 from tablekit.session import read_table, scratch_database, scratch_path
 from tablekit.sinks.files import file_inventory, write
@@ -91,15 +92,6 @@ def employee_name_swap_case(spark, root):
                     swap_case("department").alias("department_swapped"))
 
 
-def map_rows(df: DataFrame, mapping: dict, schema: str | None = None, fn=None) -> DataFrame:
-    """Map each row to one new row.  ``mapping`` gives ``{output: Column}`` and runs as
-    JVM expressions; ``fn`` (pandas DataFrame -> pandas DataFrame, with ``schema``) is
-    the Arrow-batched path for logic no expression can state."""
-    if fn is not None:
-        return df.mapInPandas(lambda batches: (fn(b) for b in batches), schema)
-    return df.select(*[c.alias(n) for n, c in mapping.items()])
-
-
 def employee_age_plus_five(spark, root):
     e = _employees(spark, root)
     return map_rows(e, {"employee_id": F.col("employee_id"), "employee_name": F.col("employee_name"),

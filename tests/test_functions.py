@@ -93,7 +93,7 @@ def test_fake_rows(spark):
 
 
 def test_map_rows_both_paths(spark):
-    from tablekit.plans.employees import map_rows
+    from tablekit.operators.relational import map_rows
 
     df = spark.createDataFrame([(1, 30), (2, None)], "id bigint, age bigint")
     expr = map_rows(df, {"id": F.col("id"), "age": F.col("age") + 5})

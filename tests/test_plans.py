@@ -96,20 +96,17 @@ def test_job_matches_equivalent_sql(spark, sf001, con, job, sql):
 def test_salary_pivot_matches_grouped_sums(spark, sf001):
     out = employees.employee_salary_pivot(spark, sf001).collect()
     e = pd.read_parquet(os.path.join(sf001, "employees.parquet")).drop_duplicates("employee_id")
-    e = e[e.state.notna()]
-    sums = e.groupby(["department", "state"], dropna=False)[["salary", "bonus"]].sum(min_count=1)
+    departments = {d if isinstance(d, str) else None for d in e.department}
+    assert {r.department for r in out} == departments and len(out) == len(departments)
+    states = sorted(s for s in e.state.dropna().unique())
     for row in out:
         d = row.asDict()
-        for state in e.state.unique():
-            key = (row.department if row.department is not None else float("nan"), state)
-            got = (d[f"{state}_salary"], d[f"{state}_bonus"])
-            sel = e[((e.department == row.department) if row.department is not None else e.department.isna())
-                    & (e.state == state)]
+        in_dept = e.department.isna() if row.department is None else e.department == row.department
+        for state in states:
+            sel = e[in_dept & (e.state == state)]
             exp = (None if sel.salary.isna().all() else int(sel.salary.sum()),
                    None if sel.bonus.isna().all() else int(sel.bonus.sum()))
-            assert got == exp, key
-    assert len(out) == e.department.nunique(dropna=False) or len(out) >= e.department.nunique()
-    del sums
+            assert (d[f"{state}_salary"], d[f"{state}_bonus"]) == exp, (row.department, state)
 
 
 def test_quantiles_are_within_rank_tolerance(spark, sf001):
@@ -156,8 +153,8 @@ def test_fake_data_is_stable_and_bounded(spark, sf001):
     b = employees.generate_fake_people(spark, sf001, seed=3)
     c = employees.generate_fake_people(spark, sf001, seed=4)
     assert rows_of(a) == rows_of(b) and rows_of(a) != rows_of(c)
-    names = pd.read_parquet(os.path.join(sf001, "employees.parquet")).employee_name.dropna()
-    assert a.count() == names.size or a.count() > 0
+    ids = pd.read_parquet(os.path.join(sf001, "employees.parquet")).employee_id.nunique()
+    assert a.count() == ids and a.where("first_name IS NULL OR last_name IS NULL").count() == 0
     prices = airlines.generate_fake_prices(spark, sf001, seed=3).collect()
     assert all(1.0 <= p.sale_price <= p.list_price <= 10000.0 for p in prices)
     assert all(round(p.list_price, 2) == p.list_price for p in prices)
