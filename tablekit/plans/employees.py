@@ -8,7 +8,6 @@ single long instead of every column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.catalog import tables
