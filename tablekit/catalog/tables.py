@@ -19,6 +19,7 @@ NAME_RULE = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def qualified(database: str, table: str) -> str:
+    """Quoted ``database.table`` name."""
     return f"`{database}`.`{table}`"
 
 

@@ -112,11 +112,13 @@ def audit_rows(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
 
 
 def live_at(h: DataFrame, version: int | Column) -> Column:
+    """Condition for rows live at a version."""
     v = version if isinstance(version, Column) else F.lit(version)
     return (F.col(FROM) <= v) & (F.col(TO).isNull() | (F.col(TO) > v))
 
 
 def business_columns(h: DataFrame) -> list[str]:
+    """The history's columns other than the validity range."""
     return [c for c in h.columns if c not in (FROM, TO)]
 
 

@@ -20,6 +20,7 @@ def quote(name: str) -> str:
 
 
 def col(name: str) -> Column:
+    """A column by name, quoted."""
     return F.col(quote(name))
 
 

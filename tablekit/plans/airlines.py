@@ -45,22 +45,27 @@ def _messages(spark, root):
 
 
 def airlines_filter_country_eq(spark, root, country="Valdoria"):
+    """Airlines whose country equals the given text exactly."""
     return rel.keep_equal(_airlines(spark, root), "country", country)
 
 
 def airlines_filter_country_ne(spark, root, country="Valdoria"):
+    """Airlines whose country is known and differs from the given text."""
     return rel.keep_not_equal(_airlines(spark, root), "country", country)
 
 
 def airlines_filter_name_or_country(spark, root, name="Nord Air", country="Valdoria"):
+    """Airlines matching the given name or the given country."""
     return rel.keep_any(_airlines(spark, root), {"name": name, "country": country})
 
 
 def airlines_filter_name_and_country(spark, root, name="Sky Airways", country="Valdoria"):
+    """Airlines matching both the given name and the given country."""
     return rel.keep_all(_airlines(spark, root), {"name": name, "country": country})
 
 
 def airlines_renamed_projection(spark, root):
+    """Registry columns under display names, a constant source and an IATA/ICAO pair."""
     a = _airlines(spark, root)
     return rel.select_renamed(a, {
         "airline_id": "airline_id",
@@ -73,16 +78,19 @@ def airlines_renamed_projection(spark, root):
 
 
 def airlines_sorted_by_country_name(spark, root):
+    """Airlines numbered by country (NULL first), name descending (NULL last), id."""
     a = _airlines(spark, root).select("airline_id", "country", "name")
     order = [F.col("country").asc_nulls_first(), F.col("name").desc_nulls_last(), F.col("airline_id").asc()]
     return rel.with_position(a, order, "position").select("position", "airline_id", "country", "name")
 
 
 def airlines_any_rows(spark, root, n=20):
+    """Any n registry rows, for inspection."""
     return rel.head(_airlines(spark, root), n)
 
 
 def airlines_count_columns(spark, root):
+    """Each airline with n - 1 and (n - 1) div 2 for the registry's row count n."""
     a = _airlines(spark, root).select("airline_id", "name")
     return aggregate.with_row_count_constants(a, "n_minus_one", "half")
 
@@ -96,10 +104,12 @@ def _feed_upserts_as_registry(spark, root):
 
 
 def airlines_union_feed(spark, root):
+    """Registry rows stacked with feed upserts by position, repeats kept."""
     return rel.union_all(_airlines(spark, root), _feed_upserts_as_registry(spark, root))
 
 
 def airlines_union_distinct(spark, root):
+    """Registry rows and feed upserts stacked by position, each distinct row once."""
     return rel.union_distinct(_airlines(spark, root), _feed_upserts_as_registry(spark, root))
 
 
@@ -108,18 +118,21 @@ def _registry_names(spark, root):
 
 
 def feed_join_registry_inner(spark, root):
+    """Each feed message of a known airline with the feed and registry names."""
     m = _messages(spark, root).select("change_id", "airline_id", "op", F.col("name").alias("feed_name"))
     return join(m, _registry_names(spark, root), "airline_id", "inner").select(
         "change_id", "airline_id", "op", "feed_name", "registry_name")
 
 
 def feed_join_registry_left(spark, root):
+    """Each feed message with the registry name, NULL for unknown airlines."""
     m = _messages(spark, root).select("change_id", "airline_id", "op", F.col("name").alias("feed_name"))
     return join(m, _registry_names(spark, root), "airline_id", "left").select(
         "change_id", "airline_id", "op", "feed_name", "registry_name")
 
 
 def registry_join_first_batch_right(spark, root, batch_no=1):
+    """Every registry airline with its first-batch messages, or one row without."""
     m = _messages(spark, root).where(F.col("batch_no") == batch_no).select("change_id", "airline_id", "op")
     return join(m, _registry_names(spark, root), "airline_id", "right").select(
         "change_id", "airline_id", "op", "registry_name")
@@ -130,6 +143,7 @@ STATUS_LABELS = [("Y", "active"), ("N", "inactive")]
 
 
 def feed_status_labels(spark, root):
+    """Each feed message's active flag labelled from a small literal lookup."""
     m = _messages(spark, root).select("change_id", "active")
     out = with_lookup_literal(m, STATUS_LABELS, ["code", "label"], "active", "left")
     return out.select("change_id", "active", "label")
@@ -153,10 +167,12 @@ def feed_batch_sizes(spark, root, first: int | None = None, last: int | None = N
 
 
 def airline_feed_latest_per_airline(spark, root):
+    """The latest feed message of each airline, unchanged."""
     return latest_message(_feed(spark, root))
 
 
 def airline_feed_schema_report(spark, root):
+    """The feed's column positions, names, types and nullability."""
     return tables.schema_report(_feed(spark, root))
 
 
@@ -164,6 +180,7 @@ def airline_feed_schema_report(spark, root):
 
 
 def airlines_swap_case_sql(spark, root):
+    """Registry flags and names case-swapped by a SQL-registered function."""
     view = unique_name("airlines")
     _airlines(spark, root).createOrReplaceTempView(view)
     fn = register_swap_case(spark, "swap_case")
@@ -173,6 +190,7 @@ def airlines_swap_case_sql(spark, root):
 
 
 def airlines_temp_view_sql(spark, root):
+    """Per country: airlines, active ones and the last update, in SQL over a view."""
     view = unique_name("airlines")
     _airlines(spark, root).createOrReplaceTempView(view)
     return spark.sql(f"""
@@ -184,12 +202,14 @@ def airlines_temp_view_sql(spark, root):
 
 
 def airlines_sql_on_files(spark, root):
+    """Airlines per active flag, in SQL over the Parquet path itself."""
     path = write(_airlines(spark, root), scratch_path(spark, "airlines-parquet"))
     return sql_on_files(spark, "parquet", path,
                         "SELECT active, count(*) AS airlines FROM {files} GROUP BY active")
 
 
 def airlines_csv_header_roundtrip(spark, root):
+    """The registry written as CSV with a header and read back exactly."""
     a = _airlines(spark, root)
     path = write_csv(a, scratch_path(spark, "airlines-csv"), header=True)
     return read_csv(spark, path, schema=a.schema, header=True, multiline=True, keep_empty=True)
@@ -202,6 +222,7 @@ def airlines_json_view(spark, json_path, schema):
 
 
 def airlines_partition_dir_read(spark, root, value="Y"):
+    """One partition folder of the registry written by active flag, read alone."""
     a = _airlines(spark, root)
     path = write(a, scratch_path(spark, "airlines-by-active"), partition_by=["active"])
     schema = a.drop("active").schema
@@ -209,6 +230,7 @@ def airlines_partition_dir_read(spark, root, value="Y"):
 
 
 def airlines_append_twice(spark, root):
+    """The registry written to a folder and appended again; every row twice."""
     a = _airlines(spark, root)
     path = write(a, scratch_path(spark, "airlines-append"))
     write(a, path, mode="append")
@@ -216,6 +238,7 @@ def airlines_append_twice(spark, root):
 
 
 def airlines_overwrite(spark, root):
+    """A folder holding the feed overwritten by the registry, layout included."""
     a = _airlines(spark, root)
     path = write(_feed(spark, root), scratch_path(spark, "airlines-overwrite"), partition_by=["batch_no"])
     write(a, path, mode="overwrite")
@@ -223,11 +246,13 @@ def airlines_overwrite(spark, root):
 
 
 def airlines_repartitioned_files(spark, root, files=3):
+    """The registry written as exactly three files, listed with rows and bytes."""
     path = write(_airlines(spark, root), scratch_path(spark, "airlines-3"), files=files)
     return file_inventory(spark, path)
 
 
 def feed_partition_inventory(spark, root):
+    """The feed written by batch and operation; files, rows and bytes per folder."""
     f = _feed(spark, root)
     path = write(f, scratch_path(spark, "feed-by-batch-op"), partition_by=["batch_no", "op"], cluster=True)
     return partition_inventory(spark, path, ["batch_no", "op"], schema=f.schema).select(
@@ -238,6 +263,7 @@ def feed_partition_inventory(spark, root):
 
 
 def airlines_describe_table(spark, root):
+    """Column positions, names and types of the registry saved as a catalog table."""
     db = scratch_database(spark, "registry")
     tables.save_as_table(_airlines(spark, root), db, "airlines")
     return tables.describe(spark, db, "airlines")
@@ -251,6 +277,7 @@ PROBE_ROWS = [
 
 
 def airlines_insert_values(spark, root):
+    """A typed registry table loaded from the registry plus two literal rows."""
     a = _airlines(spark, root)
     db = scratch_database(spark, "registry")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in a.schema.fields)
@@ -278,21 +305,25 @@ def airline_registry_publish(spark, root):
 
 
 def registry_delete_inactive(spark, root):
+    """The registry without airlines whose active flag is exactly 'N'."""
     return scd.delete(_airlines(spark, root), F.col("active") == "N")
 
 
 def registry_update_flags(spark, root):
+    """The registry with active flags trimmed and upper-cased where that gives Y or N."""
     a = _airlines(spark, root)
     cleaned = F.upper(F.trim(F.col("active")))
     return scd.update(a, cleaned.isin("Y", "N"), {"active": normalized_flag(F.col("active"))})
 
 
 def registry_merge_names(spark, root):
+    """The registry with names taken from each airline's latest feed upsert."""
     source = latest_upserts(_feed(spark, root)).select("airline_id", "name")
     return scd.update_from(_airlines(spark, root), source, ["airline_id"], ["name"])
 
 
 def registry_upsert_latest(spark, root):
+    """The registry with each airline's latest feed upsert replacing or adding its row."""
     source = latest_upserts(_feed(spark, root))
     return scd.upsert(_airlines(spark, root), source, ["airline_id"])
 

@@ -14,11 +14,13 @@ PARSED_COLUMNS = ["error", "iata", "active", "fleet_size", "n_routes"]
 
 
 def parse_calls(calls: DataFrame) -> DataFrame:
+    """Parsed status fields and an error reason for each stored call."""
     p = calls.withColumn("_p", parse_status(F.col("status_code"), F.col("body")))
     return p.select("call_id", "airline_id", *[F.col(f"_p.{c}").alias(c) for c in PARSED_COLUMNS])
 
 
 def api_calls_parse(spark: SparkSession, root: str) -> DataFrame:
+    """The stored status calls parsed into typed columns."""
     return parse_calls(read_table(spark, root, "api_calls"))
 
 

@@ -52,6 +52,7 @@ def collisions_clean_publish(spark, root, targets=None):
 
 
 def collisions_read_without_location(spark, root):
+    """The reports read with their own schema minus the nested location."""
     source = f"{root.rstrip('/')}/collisions.parquet"
     schema = derive_schema(read_parquet(spark, source).schema, drop=["location"])
     return read_parquet(spark, source, schema=schema)
@@ -89,6 +90,7 @@ def load_xml(spark, path: str, schema: T.StructType, row_tag: str = "collision")
 
 
 def with_crash_year(df: DataFrame) -> DataFrame:
+    """Add the crash year read from either date form."""
     return df.withColumn("crash_year", F.year(parse_day(F.col("crash_date"))))
 
 
@@ -125,6 +127,7 @@ def collision_factor_counts(spark, root):
 
 
 def collisions_top_injuries(spark, root, k: int = 50):
+    """The 50 distinct reports with the most persons injured, numbered."""
     c = _distinct(spark, root).select("collision_id", "crash_date", "borough",
                                       "number_of_persons_injured", "number_of_persons_killed")
     order = [
@@ -158,10 +161,12 @@ def collisions_write_with_counters(spark, root, target=None):
 
 
 def collisions_distinct_reports(spark, root):
+    """Each distinct report once."""
     return rel.distinct_rows(_collisions(spark, root))
 
 
 def collision_location_fields(spark, root):
+    """Each report's nested location fields as text columns."""
     c = _collisions(spark, root)
     return c.select("collision_id",
                     F.col("location.latitude").alias("loc_latitude"),
@@ -170,6 +175,7 @@ def collision_location_fields(spark, root):
 
 
 def collisions_crash_hour(spark, root):
+    """Each report's crash day and hour as typed values."""
     c = _collisions(spark, root)
     return c.select("collision_id", parse_day(F.col("crash_date")).alias("crash_day"),
                     hour_of(F.col("crash_time")).alias("crash_hour"))
@@ -194,6 +200,7 @@ def collisions_shared_summary(spark, root):
 
 
 def collisions_approx_street_counts(spark, root, rsd: float = 0.01):
+    """Per district: reports and an estimate of distinct streets."""
     c = _collisions(spark, root)
     street = F.trim(F.col("on_street_name"))
     street = F.when(street != "", street)

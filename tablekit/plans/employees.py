@@ -30,6 +30,7 @@ def _distinct(spark, root):
 
 
 def employee_salary_totals(spark, root):
+    """Headcount, salary and bonus totals per department and state."""
     e = _distinct(spark, root)
     return aggregate.aggregate(e, ["department", "state"], {
         "headcount": F.count(F.lit(1)),
@@ -39,6 +40,7 @@ def employee_salary_totals(spark, root):
 
 
 def employee_salary_stats(spark, root):
+    """Highest, lowest and mean salary and mean age per department."""
     e = _distinct(spark, root)
     return aggregate.aggregate(e, ["department"], {
         "max_salary": F.max("salary"),
@@ -49,17 +51,20 @@ def employee_salary_stats(spark, root):
 
 
 def employee_second_highest_salary(spark, root, n: int = 2):
+    """Every employee earning the second-highest distinct salary of their state."""
     e = _distinct(spark, root)
     return nth_highest(e, ["state"], "salary", n).select("state", "employee_id", "employee_name", "department", "salary")
 
 
 def employee_salary_ranks(spark, root):
+    """Rank, dense rank and row number by salary within each state."""
     e = _distinct(spark, root).select("employee_id", "state", "salary")
     return rank_by_value(e, ["state"], "salary", ["employee_id"], descending=True,
                          rank_name="salary_rank", dense_name="dense_salary_rank", row_number_name="row_number")
 
 
 def employee_salary_pivot(spark, root):
+    """Salary and bonus totals with one column pair per state, a row per department."""
     e = _distinct(spark, root)
     states = aggregate.distinct_values(e, "state")
     return aggregate.pivot_sum(e, "department", "state", states, {"salary": "salary", "bonus": "bonus"})
@@ -70,21 +75,25 @@ STATE_NAMES = [("NY", "New York"), ("CA", "California")]
 
 
 def employee_state_names(spark, root):
+    """Each employee's state with its full name, 'Unknown' otherwise."""
     e = _employees(spark, root)
     return e.select("employee_id", "employee_name", "state",
                     label(F.col("state"), STATE_NAMES, "Unknown").alias("state_full_name"))
 
 
 def employee_fill_mean_salary(spark, root):
+    """Missing salaries replaced by the truncated mean salary."""
     return impute_mean(_employees(spark, root), ["salary"])
 
 
 def employee_fill_missing(spark, root, bonus: int = 0, age: int = 23):
+    """Missing bonus and age filled with fixed values, and age plus five."""
     filled = fill_subset(_employees(spark, root), {"bonus": bonus, "age": age})
     return filled.withColumn("age_plus_five", F.col("age") + 5)
 
 
 def employee_name_swap_case(spark, root):
+    """Employee names and departments with their case swapped per character."""
     e = _employees(spark, root)
     return e.select("employee_id", "employee_name",
                     swap_case("employee_name").alias("name_swapped"),
@@ -92,6 +101,7 @@ def employee_name_swap_case(spark, root):
 
 
 def employee_age_plus_five(spark, root):
+    """Each employee row mapped to id, name and age plus five."""
     e = _employees(spark, root)
     return map_rows(e, {"employee_id": F.col("employee_id"), "employee_name": F.col("employee_name"),
                         "age": F.col("age") + 5})
@@ -115,6 +125,7 @@ def employee_duplicate_pairs(spark, root):
 
 
 def employee_distinct_rows(spark, root):
+    """Each distinct employee row once."""
     return rel.distinct_rows(_employees(spark, root))
 
 
@@ -125,6 +136,7 @@ def employee_coerced_filter(spark, root, age_text: str = "40"):
 
 
 def employee_salary_quantiles(spark, root):
+    """Per state: salaries counted and median and 90th-percentile estimates."""
     e = _employees(spark, root)
     q = aggregate.approx_quantiles(e, ["state"], "salary", {"p50_salary": 0.5, "p90_salary": 0.9})
     return q.select("state", F.col("_tk_n").alias("employees"), "p50_salary", "p90_salary")
@@ -134,6 +146,7 @@ STAFF_COLUMNS = "employee_id bigint, name varchar(40), state char(2), salary int
 
 
 def employee_typed_insert(spark, root):
+    """Employees inserted by position into a typed staff table and read back."""
     db = scratch_database(spark, "staff")
     tables.create_table(spark, db, "staff", STAFF_COLUMNS)
     src = _employees(spark, root).select("employee_id", "employee_name", "state", "salary")
@@ -141,11 +154,13 @@ def employee_typed_insert(spark, root):
 
 
 def employees_capped_files(spark, root, cap: int = 1000):
+    """Employees written with a per-file row cap, listed per file."""
     path = write(_employees(spark, root), scratch_path(spark, "employees-capped"), max_records_per_file=cap)
     return file_inventory(spark, path).select("file_name", "rows")
 
 
 def generate_fake_people(spark, root, seed: int = 7):
+    """Seeded invented first and last names for each employee id."""
     ids = _employees(spark, root).select(F.col("employee_id").alias("id")).distinct()
     return ids.select(
         "id",

@@ -191,10 +191,12 @@ def version_counts(spark: SparkSession, states: DataFrame, commits: DataFrame, f
 
 
 def states_path(root: str) -> str:
+    """Folder of the registry's state rows."""
     return f"{root}/states"
 
 
 def audit_path(root: str) -> str:
+    """Folder of the registry's audit log."""
     return f"{root}/audit"
 
 
@@ -210,6 +212,7 @@ def read_states(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The registry's audit log, one row per committed version."""
     return spark.read.schema(AUDIT_SCHEMA).parquet(audit_path(root))
 
 
@@ -455,25 +458,30 @@ def airline_registry_merge(spark: SparkSession, root_dir: str) -> DataFrame:
 
 
 def airline_registry_change_log(spark: SparkSession, root_dir: str) -> DataFrame:
+    """Every registry version with its counts, newest first."""
     return change_log(spark, build_registry(spark, root_dir))
 
 
 def airline_registry_as_of_version(spark: SparkSession, root_dir: str, version: int = 91) -> DataFrame:
+    """The registry as it stood at a version."""
     return registry_at(spark, build_registry(spark, root_dir), version)
 
 
 def airline_registry_as_of_time(spark: SparkSession, root_dir: str,
                                 when: dt.datetime = DEFAULT_AS_OF_TIME) -> DataFrame:
+    """The registry at the last version committed at or before a time."""
     return registry_at_time(spark, build_registry(spark, root_dir), when)
 
 
 def airline_registry_restore(spark: SparkSession, root_dir: str, version: int = 30) -> DataFrame:
+    """The registry restored to an earlier version as a new version."""
     store = build_registry(spark, root_dir)
     new_version = restore(spark, store, version)
     return registry_at(spark, store, new_version)
 
 
 def airline_registry_write_audit(spark: SparkSession, root_dir: str) -> DataFrame:
+    """Recorded and recounted rows of every registry version, newest first."""
     return write_audit(spark, build_registry(spark, root_dir))
 
 

@@ -29,6 +29,7 @@ CSV_FIDELITY = {
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Parquet with its stored schema, or a declared one."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
