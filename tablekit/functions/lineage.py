@@ -36,3 +36,12 @@ def with_lineage(df: DataFrame, keys: dict[str, str] | None = None) -> DataFrame
     for name, key in (keys or {}).items():
         cols[name] = path_key(path, key)
     return df.withColumns(cols)
+
+
+def split_part(text: Column, pattern: str, index: int) -> Column:
+    """The ``index``-th piece (zero-based; negative counts from the end) of text split
+    on a regular expression, or NULL when there are fewer pieces."""
+    parts = F.split(text, pattern)
+    if index >= 0:
+        return F.get(parts, index)
+    return F.get(parts, F.size(parts) + index)

@@ -106,3 +106,12 @@ def test_map_rows_both_paths(spark):
 
     batch = map_rows(df, {}, "id bigint, age bigint", fn=plus_five)
     assert [tuple(r) for r in batch.orderBy("id").collect()] == [(1, 35), (2, None)]
+
+
+def test_split_part(spark):
+    from tablekit.functions.lineage import split_part
+
+    df = spark.createDataFrame([("https://host.example/a/b",), ("x",), (None,)], "u string")
+    got = [tuple(r) for r in df.select(split_part(F.col("u"), "/", 2), split_part(F.col("u"), "/", -1),
+                                       split_part(F.col("u"), "/", -5)).collect()]
+    assert got == [("host.example", "b", "https:"), (None, "x", None), (None, None, None)]
