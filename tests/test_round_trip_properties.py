@@ -1,4 +1,4 @@
-"""Round trips keep rows: random text through the CSV and JSON writers and readers."""
+"""Round trips keep rows: random text through the CSV, JSON and XML writers and readers."""
 
 import os
 import uuid
@@ -35,3 +35,14 @@ def test_json_round_trip_keeps_rows(spark, tmp_path_factory, data):
     path = os.path.join(str(tmp_path_factory.mktemp("json")), uuid.uuid4().hex)
     write(df, path, fmt="json")
     assert rows_of(read_json(spark, path, schema=df.schema)) == rows_of(df)
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows)
+def test_xml_round_trip_keeps_rows(spark, tmp_path_factory, data):
+    from tablekit.sources.files import read_xml
+
+    df = spark.createDataFrame(data, SCHEMA)
+    path = os.path.join(str(tmp_path_factory.mktemp("xml")), uuid.uuid4().hex)
+    df.write.option("rowTag", "r").xml(path)
+    assert rows_of(read_xml(spark, path, "r", schema=df.schema)) == rows_of(df)
