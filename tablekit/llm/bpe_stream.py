@@ -39,7 +39,7 @@ WIDE_GAP = regex.compile(rf"[{BLANK}] [{BLANK}]")
 BEFORE_WORD = regex.compile(rf"(?= [^{BLANK}])")
 LONG_PIECE = 200
 EMIT_EVERY = 4096
-REMEMBERED = 800_000
+REMEMBERED = 250_000
 
 
 def byte_alphabet() -> dict[str, int]:
