@@ -32,7 +32,7 @@ from tablekit.llm.stored import stored
 from tablekit.llm.vocabulary import shared_text, tokenizer_path
 from tablekit.session import read_table, scratch_path
 
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 # How the word tokenizer cuts an ASCII word: endings after an apostrophe, letters, single digits, signs.
 ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
