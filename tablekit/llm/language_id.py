@@ -23,6 +23,8 @@ from tablekit.session import read_table
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
+# Texts of fewer n-grams (about 15 letters) are too short to be rejected by their distance.
+TELLING_NGRAMS = 60
 
 # Digits, punctuation and control characters count as blanks.
 _LETTERS = np.arange(256, dtype=np.uint32)
@@ -65,7 +67,7 @@ def _cluster(x: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.nd
 @dataclass(frozen=True)
 class LanguageModel:
     """Centroids with their languages, weights of the dimensions, and for every centroid the
-    cosine below which a text is rejected."""
+    cosine below which a text is rejected: a third of what its least typical example reaches."""
 
     languages: list[str]
     weights: np.ndarray
@@ -85,8 +87,7 @@ class LanguageModel:
             near = (own * centres[cluster]).sum(axis=1)
             names += [name] * len(centres)
             centroids.append(centres)
-            # Half of what the least typical example reaches: short texts of the language pass.
-            limits += [near.min() / 2] * len(centres)
+            limits += [near.min() / 3] * len(centres)
         return cls(names, weights, np.vstack(centroids).astype(np.float32), np.array(limits, dtype=np.float32))
 
     def predict(self, counts: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -96,7 +97,7 @@ class LanguageModel:
         near = _unit(np.sqrt(counts) * self.weights) @ self.centroids.T
         best = near.argmax(axis=1)
         score = near[np.arange(len(best)), best]
-        return [self.languages[b] for b in best], np.clip(score, 0, 1).astype(float), score < self.limits[best]
+        return [self.languages[b] for b in best], np.clip(score, 0, 1).astype(float), (score < self.limits[best]) & (counts.sum(axis=1) >= TELLING_NGRAMS)
 
 
 def _sampled_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
