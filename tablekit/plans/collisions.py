@@ -14,7 +14,7 @@ from tablekit.functions.cleaning import fill_strings
 from tablekit.functions.dates import hour_of, parse_day
 from tablekit.operators import aggregate, relational as rel
 from tablekit.operators.reuse import persisted, with_counters
-from tablekit.session import read_table, scratch_path
+from tablekit.session import checkpoint_root, read_table, scratch_path
 from tablekit.sinks.files import fingerprint, write
 from tablekit.sources.files import read_json, read_parquet, read_xml
 
@@ -188,6 +188,7 @@ def collisions_shared_summary(spark, root):
     checkpointed to the shared checkpoint folder (which also cuts the lineage) before
     the cleaned set is released.
     """
+    checkpoint_root(spark)
     cleaned = _distinct(spark, root).select("borough", "vehicle_type_code1", "number_of_persons_injured")
     with persisted(cleaned) as shared:
         def summary(dim, column):

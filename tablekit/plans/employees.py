@@ -8,6 +8,8 @@ single long instead of every column.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tablekit.catalog import tables
@@ -64,10 +66,18 @@ def employee_salary_ranks(spark, root):
 
 
 def employee_salary_pivot(spark, root):
-    """Salary and bonus totals with one column pair per state, a row per department."""
-    e = _distinct(spark, root)
+    """Salary and bonus totals with one column pair per state, a row per department.  Rows
+    without a state are left out.  Spark ignores the case of column names, so of
+    states that differ only in case the later ones get a number behind their names."""
+    e = _distinct(spark, root).where("state IS NOT NULL")
     states = aggregate.distinct_values(e, "state")
-    return aggregate.pivot_sum(e, "department", "state", states, {"salary": "salary", "bonus": "bonus"})
+    table = aggregate.pivot_sum(e, "department", "state", states, {"salary": "salary", "bonus": "bonus"})
+    seen = Counter()
+    names = []
+    for name in table.columns:
+        seen[name.lower()] += 1
+        names.append(name if seen[name.lower()] == 1 else f"{name}_{seen[name.lower()]}")
+    return table.toDF(*names)
 
 
 # Two-letter state codes with their full names; any other code is 'Unknown'.

@@ -51,32 +51,34 @@ def _audit(spark, versions):
     return scd.audit_rows(spark, [(v, base + dt.timedelta(days=v), "WRITE", 0, 0) for v in versions])
 
 
-def test_change_script_versions(spark):
-    """Create, insert 1-4, delete 1, rename 2, upsert 4-7, restore 1 (one version each)."""
-    h = scd.adopt(spark.createDataFrame([], SCHEMA), 0)
-    rows = [(1, "one"), (2, "two"), (3, "three"), (4, "four")]
-    h = scd.load(h, spark.createDataFrame(rows, SCHEMA), "append", 1)
-    h = scd.apply_state(h, scd.delete(scd.current(h), F.col("id") == 1), ["id"], 2).checkpoint()
-    h = scd.apply_state(h, scd.update(scd.current(h), F.col("id") == 2, {"name": F.lit("TWO")}), ["id"], 3).checkpoint()
-    src = spark.createDataFrame([(4, "FOUR"), (5, "five"), (6, "six"), (7, "seven")], SCHEMA)
-    h = scd.apply_state(h, scd.upsert(scd.current(h), src, ["id"]), ["id"], 4).checkpoint()
+def test_renames_and_withdrawals_keep_every_version_readable(spark):
+    """A carrier is renamed twice and withdrawn while another returns under its old id."""
+    states = [
+        {10: "Aurora", 20: "Borealis", 30: None},
+        {10: "Aurora Air", 20: "Borealis", 30: None},
+        {10: "Aurora Air", 30: "Cirrus"},
+        {30: "Cirrus", 40: "Dune"},
+        {10: "Aurora Jet", 20: "Borealis", 30: "Cirrus", 40: "Dune"},
+    ]
+    h = scd.adopt(spark.createDataFrame(list(states[0].items()), SCHEMA), 0)
+    for version, state in enumerate(states[1:], start=1):
+        h = scd.apply_state(h, spark.createDataFrame(list(state.items()), SCHEMA), ["id"], version).checkpoint()
     audit = _audit(spark, range(5))
-    live = {v: sorted(r.id for r in scd.as_of(h, audit, version=v).collect()) for v in range(5)}
-    assert live == {0: [], 1: [1, 2, 3, 4], 2: [2, 3, 4], 3: [2, 3, 4], 4: [2, 3, 4, 5, 6, 7]}
-    h = scd.restore(h, audit, 1, 5, ["id"])
-    audit = _audit(spark, range(6))
-    assert rows_of(scd.as_of(h, audit, version=5)) == sorted(rows)
-    assert sorted(r.id for r in scd.as_of(h, audit, version=4).collect()) == [2, 3, 4, 5, 6, 7]
-    assert scd.as_of(h, audit, timestamp=dt.datetime(2024, 1, 3, 12)).count() == 3
+    for version, state in enumerate(states):
+        assert {r.id: r.name for r in scd.as_of(h, audit, version=version).collect()} == state
+    assert {r.version: r.live_rows for r in scd.live_counts(h, audit).collect()} == {v: len(s) for v, s in enumerate(states)}
+    assert {r.version: (r.rows_opened, r.rows_closed) for r in scd.change_log(h, audit).collect()}[3] == (1, 1)
+    back = scd.restore(h, audit, 2, 5, ["id"])
+    assert {r.id: r.name for r in scd.current(back).collect()} == states[2]
+    assert {r.id: r.name for r in scd.as_of(back, _audit(spark, range(6)), version=4).collect()} == states[4]
+
+
+def test_unknown_versions_and_times_are_errors(spark):
+    h, audit = scd.adopt(spark.createDataFrame([(1, "a")], SCHEMA), 0), _audit(spark, [0])
     with pytest.raises(ValueError):
-        scd.as_of(h, audit, version=9)
+        scd.as_of(h, audit, version=1)
     with pytest.raises(ValueError):
-        scd.as_of(h, audit, timestamp=dt.datetime(2020, 1, 1))
-    log = scd.change_log(h, audit).collect()
-    assert [r.version for r in log] == [5, 4, 3, 2, 1, 0]
-    assert {r.version: (r.rows_opened, r.rows_closed) for r in log}[4] == (4, 1)
-    counts = {r.version: r.live_rows for r in scd.live_counts(h, audit).collect()}
-    assert counts == {0: 0, 1: 4, 2: 3, 3: 3, 4: 6, 5: 4}
+        scd.as_of(h, audit, timestamp=dt.datetime(2023, 12, 31))
 
 
 def test_overwrite_load_rejects_mismatched_schema(spark):

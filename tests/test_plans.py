@@ -96,9 +96,12 @@ def test_job_matches_equivalent_sql(spark, sf001, con, job, sql):
 def test_salary_pivot_matches_grouped_sums(spark, sf001):
     out = employees.employee_salary_pivot(spark, sf001).collect()
     e = pd.read_parquet(os.path.join(sf001, "employees.parquet")).drop_duplicates("employee_id")
+    e = e[e.state.notna()]
     departments = {d if isinstance(d, str) else None for d in e.department}
     assert {r.department for r in out} == departments and len(out) == len(departments)
-    states = sorted(s for s in e.state.dropna().unique())
+    states = sorted(e.state.unique())
+    earlier = {s: sum(x.lower() == s.lower() for x in states[: i + 1]) for i, s in enumerate(states)}
+    suffix = {s: "" if n == 1 else f"_{n}" for s, n in earlier.items()}
     for row in out:
         d = row.asDict()
         in_dept = e.department.isna() if row.department is None else e.department == row.department
@@ -106,7 +109,7 @@ def test_salary_pivot_matches_grouped_sums(spark, sf001):
             sel = e[in_dept & (e.state == state)]
             exp = (None if sel.salary.isna().all() else int(sel.salary.sum()),
                    None if sel.bonus.isna().all() else int(sel.bonus.sum()))
-            assert (d[f"{state}_salary"], d[f"{state}_bonus"]) == exp, (row.department, state)
+            assert (d[f"{state}_salary{suffix[state]}"], d[f"{state}_bonus{suffix[state]}"]) == exp, (row.department, state)
 
 
 def test_quantiles_are_within_rank_tolerance(spark, sf001):
