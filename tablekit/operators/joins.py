@@ -1,7 +1,7 @@
 """Joins.  Spark chooses the strategy; AQE turns a side into a broadcast at run time
 when its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and splits
-skewed partitions of sort-merge joins.  The explicit broadcast here is gated by a
-row-count check with a regular shuffle join beyond it."""
+skewed partitions of sort-merge joins.  Only lookups written in the code are broadcast
+outright."""
 
 from __future__ import annotations
 
@@ -16,25 +16,6 @@ def join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame
     return left.join(right, on, how)
 
 
-def join_lookup(
-    df: DataFrame,
-    lookup: DataFrame,
-    on,
-    how: str = "left",
-    max_rows: int = 1_000_000,
-    known_rows: int | None = None,
-) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its size is proven small.
-
-    ``known_rows`` is for lookups whose size is fixed by construction (literal rows);
-    otherwise the lookup is counted first.  Above ``max_rows`` the join is an ordinary
-    shuffle join, so a lookup that grows with the data never floods executor memory.
-    """
-    rows = known_rows if known_rows is not None else lookup.count()
-    side = F.broadcast(lookup) if rows <= max_rows else lookup
-    return df.join(side, on, how)
-
-
 def with_lookup_literal(
     df: DataFrame,
     rows: Sequence[tuple],
@@ -46,4 +27,4 @@ def with_lookup_literal(
     spark = df.sparkSession
     lookup = spark.createDataFrame(list(rows), list(columns))
     cond = df[left_on] == lookup[columns[0]]
-    return join_lookup(df, lookup, cond, how, known_rows=len(rows))
+    return df.join(F.broadcast(lookup), cond, how)

@@ -13,6 +13,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.operators.reuse import pinned
+
 
 def quote(name: str) -> str:
     """Backquote an identifier so names with spaces or dots resolve literally."""
@@ -102,10 +104,10 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     The data is range-partitioned and sorted; each task's rows get a per-partition
     index, and a tiny table of per-partition counts (one row per partition, so its
     size is bounded by the partition count, not the data) turns those into global
-    offsets.  ``order`` must be total (end it with a unique key) so that a recomputed
-    partition yields the same numbering.
+    offsets.  The numbered rows are computed once, since the partitions of a second sort
+    could begin elsewhere.  ``order`` must be total (end it with a unique key).
     """
-    ordered = (
+    ordered = pinned(
         df.orderBy(*order)
         .withColumn("_tk_pid", F.spark_partition_id())
         .withColumn("_tk_mid", F.monotonically_increasing_id())

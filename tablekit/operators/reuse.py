@@ -9,6 +9,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tablekit.session import checkpoint_root
+
 
 @contextmanager
 def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
@@ -22,6 +24,14 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
         df.unpersist()
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """df as computed once, written to the shared checkpoint folder.  Everything derived
+    from it sees the same rows in the same partitions and order, also after an executor
+    is lost; sampled range boundaries, for one, may differ each time they are computed."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def with_counters(df: DataFrame, rules: Mapping[str, Column], name: str = "counters") -> tuple[DataFrame, Observation]:
     """Attach counters to df: ``rows`` plus, per rule, the rows where it is true.  The
     counts are gathered by whatever action runs next (a write, say) without a second

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.relational import col
+from tablekit.operators.reuse import pinned
 
 
 def _group_cols(keys: Sequence[str]):
@@ -98,9 +99,10 @@ def grouped_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     Each task numbers its rows in order; a table with one row per (task, group) - at
     most the number of groups plus the number of tasks - gives each task's offset
     within the group, and a join on (task, group) turns local numbers into positions.
+    The locally numbered rows are computed once, so both sides of that join agree.
     """
     ordering = [col(k) for k in keys] + [col(o) for o in order]
-    ordered = (
+    ordered = pinned(
         df.repartitionByRange(*ordering)
         .sortWithinPartitions(*ordering)
         .withColumn("_tk_pid", F.spark_partition_id())

@@ -134,7 +134,10 @@ def feed_join_registry_left(spark, root):
 def registry_join_first_batch_right(spark, root, batch_no=1):
     """Every registry airline with its first-batch messages, or one row without."""
     m = _messages(spark, root).where(F.col("batch_no") == batch_no).select("change_id", "airline_id", "op")
-    return join(m, _registry_names(spark, root), "airline_id", "right").select(
+    names = _registry_names(spark, root)
+    # An outer join can't split the messages of a hot airline; an inner join can.
+    matched = join(m, names, "airline_id", "inner")
+    return matched.unionByName(join(names, m, "airline_id", "left_anti"), allowMissingColumns=True).select(
         "change_id", "airline_id", "op", "registry_name")
 
 

@@ -9,12 +9,16 @@ never overrides a newer change, and replaying a batch changes nothing.
 
 Storage.  The registry lives under one root folder:
 
-* ``states/`` - append-only state rows: the airline's columns, the deciding
-  ``change_id``, ``deleted`` (a tombstone keeps the deciding key of a delete, so an
-  older message delivered later cannot bring the airline back), ``valid_from`` (the
-  version that produced the row) and the ``commit_token`` of the run that wrote it;
-* ``audit/`` - the log: one row per committed version with its commit time, counts
-  and the token of the run that wrote its states.  It is written last, so a run that
+* ``states/`` - append-only state rows: the airline's columns, the deciding key
+  ``(decided_at, change_id)``, ``deleted`` (a tombstone keeps the deciding key of a
+  delete, so an older message delivered later cannot bring the airline back),
+  ``valid_from`` (the version that produced the row) and the ``commit_token`` of the run
+  that wrote it;
+* ``audit/`` - the log: one row per committed version with its commit time, counts,
+  the last feed batch merged so far (``feed_batch``), the stream input it came from
+  (``source``, if any) and the token of the run that wrote its states.  Versions and
+  batches are counted apart, because a restore adds a version without a batch.  The
+  log is written last, so a run that
   stops early leaves only rows that no audit entry names, which readers ignore, and a
   rerun writes its own rows under a new token;
 * ``landed/`` - the feed messages taken in, partitioned by ``batch_no``.
@@ -41,10 +45,10 @@ from tablekit.sinks.files import write
 KEY = "airline_id"
 VALUES = ["name", "alias", "iata", "icao", "callsign", "country", "active"]
 REGISTRY = [KEY] + VALUES + ["updated_at"]
-STATE = REGISTRY + ["change_id", "deleted"]
+STATE = REGISTRY + ["decided_at", "change_id", "deleted"]
 AUDIT_SCHEMA = (
     "version bigint, committed_at timestamp_ntz, operation string, inserted bigint, updated bigint, "
-    "deleted bigint, live_rows bigint, written_rows bigint, commit_token string"
+    "deleted bigint, live_rows bigint, written_rows bigint, feed_batch bigint, source string, commit_token string"
 )
 DEFAULT_AS_OF_TIME = dt.datetime(2024, 3, 15, 12, 0, 0)
 
@@ -106,19 +110,21 @@ def build_states(seed: DataFrame, msgs: DataFrame, seed_version: int) -> DataFra
         KEY,
         F.lit(seed_version).cast("bigint").alias("version"),
         F.struct(
-            F.when(F.col("change_id").isNotNull(), F.col("updated_at")).alias("changed_at"),
+            F.col("decided_at").alias("changed_at"),
             F.col("change_id"), F.col("deleted"), *[F.col(c) for c in VALUES],
         ).alias("m"),
     )
     both = per_batch.unionByName(seeded)
     w = Window.partitionBy(KEY).orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
     ranked = both.withColumn("_prev", F.max("m").over(w))
-    winners = ranked.where((F.col("version") > seed_version) & (F.col("_prev").isNull() | (F.col("m") > F.col("_prev"))))
+    newer = F.struct("m.changed_at", "m.change_id") > F.struct("_prev.changed_at", "_prev.change_id")
+    winners = ranked.where((F.col("version") > seed_version) & (F.col("_prev").isNull() | newer))
     deleted = F.col("m.deleted")
     return winners.select(
         KEY,
         *[F.when(~deleted, F.col(f"m.{c}")).alias(c) for c in VALUES],
         F.col("m.changed_at").alias("updated_at"),
+        F.col("m.changed_at").alias("decided_at"),
         F.col("m.change_id").alias("change_id"),
         deleted.alias("deleted"),
         F.col("version").alias("valid_from"),
@@ -128,7 +134,7 @@ def build_states(seed: DataFrame, msgs: DataFrame, seed_version: int) -> DataFra
 def base_states(airlines: DataFrame) -> DataFrame:
     """Version 0: the snapshot rows, live, with no deciding message."""
     return airlines.select(
-        *REGISTRY, F.lit(None).cast("bigint").alias("change_id"), F.lit(False).alias("deleted"),
+        *REGISTRY, F.lit(None).cast("timestamp_ntz").alias("decided_at"), F.lit(None).cast("bigint").alias("change_id"), F.lit(False).alias("deleted"),
         F.lit(0).cast("bigint").alias("valid_from"),
     )
 
@@ -201,14 +207,12 @@ def audit_path(root: str) -> str:
 
 
 def read_states(spark: SparkSession, root: str) -> DataFrame:
-    """Committed state rows: those whose (valid_from, commit_token) the audit names.
-    The audit has one row per version, so broadcasting it is bounded by the version
-    count, not the data."""
+    """Committed state rows: those whose (valid_from, commit_token) the audit names."""
     states = spark.read.parquet(states_path(root))
     log = read_audit(spark, root).select(
         F.col("version").alias("_v"), F.col("commit_token").alias("_t"))
     cond = (states["valid_from"] == log["_v"]) & (states["commit_token"] == log["_t"])
-    return states.join(F.broadcast(log), cond, "left_semi").select(*STATE, "valid_from")
+    return states.join(log, cond, "left_semi").select(*STATE, "valid_from")
 
 
 def read_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -231,6 +235,14 @@ def committed_version(spark: SparkSession, root: str) -> int | None:
         raise
 
 
+def progress(spark: SparkSession, root: str) -> tuple[int | None, int]:
+    """The last committed version (None for an empty store) and the last feed batch merged."""
+    last = committed_version(spark, root)
+    if last is None:
+        return None, 0
+    return last, read_audit(spark, root).agg(F.max("feed_batch")).first()[0] or 0
+
+
 def state_at(spark: SparkSession, root: str, version: int, include_deleted: bool = False,
              only: DataFrame | None = None) -> DataFrame:
     """Each airline's state at a version (its latest state row at or before it).
@@ -332,10 +344,29 @@ def commit_batches(spark: SparkSession, root: str, airlines: DataFrame, feed: Da
     recount of the stored states, and any difference fails the run.  The work of a
     run follows its batches and the state of the airlines they touch.
     """
-    last = committed_version(spark, root)
-    pending = feed.where(F.col("batch_no") > (last or 0))
+    last, merged = progress(spark, root)
+    pending = feed.where(F.col("batch_no") > merged)
     if upto is not None:
         pending = pending.where(F.col("batch_no") <= upto)
+    ahead = (last or 0) - merged
+    return _commit(spark, root, airlines, pending.withColumn("batch_no", F.col("batch_no") + ahead), last,
+                   F.col("version") - ahead, None)
+
+
+def commit_messages(spark: SparkSession, root: str, airlines: DataFrame, feed: DataFrame, source: str) -> int:
+    """Merge feed rows, whatever their batch, as one new version and return the last
+    version.  ``source`` names this input for good: one that is committed already is
+    skipped, so a repeated delivery adds no version."""
+    last, merged = progress(spark, root)
+    if last is not None and not read_audit(spark, root).where(F.col("source") == source).isEmpty():
+        return last
+    return _commit(spark, root, airlines, feed.withColumn("batch_no", F.lit((last or 0) + 1)), last,
+                   F.lit(merged), source)
+
+
+def _commit(spark: SparkSession, root: str, airlines: DataFrame, pending: DataFrame, last: int | None,
+            feed_batch: Column, source: str | None) -> int:
+    """Merge ``pending``, whose ``batch_no`` is the version that each row goes to."""
     commits = pending.groupBy(F.col("batch_no").cast("bigint").alias("version")).agg(
         F.max("delivered_at").alias("committed_at"))
     token = _new_token()
@@ -356,7 +387,8 @@ def commit_batches(spark: SparkSession, root: str, airlines: DataFrame, feed: Da
         touched = seed.join(written.select(KEY).distinct(), KEY, "left_semi").withColumn(
             "valid_from", F.lit(last).cast("bigint"))
         states = touched.unionByName(written)
-    audit = version_counts(spark, states, commits, first, base_live).withColumn("commit_token", F.lit(token))
+    audit = version_counts(spark, states, commits, first, base_live).withColumns({
+        "feed_batch": feed_batch.cast("bigint"), "source": F.lit(source).cast("string"), "commit_token": F.lit(token)})
     recount = _recount(spark, root, audit.select("version"), token, last)
     _checked(audit, recount).coalesce(1).write.mode("append").parquet(audit_path(root))
     return committed_version(spark, root)
@@ -373,8 +405,10 @@ def build_registry(spark: SparkSession, root_dir: str, store: str | None = None,
 
 def restore(spark: SparkSession, root: str, version: int) -> int:
     """Make the state at ``version`` current as a new version; return the new number.
-    Only airlines whose state differs get a state row; earlier versions are untouched."""
-    last = committed_version(spark, root)
+    Only airlines whose state differs get a state row; earlier versions are untouched.
+    Such a row keeps the airline's newest deciding key: messages merged before the restore
+    don't undo it when they are delivered again, and newer ones apply as usual."""
+    last, merged = progress(spark, root)
     if last is None or version < 0 or version > last:
         raise ValueError(f"unknown registry version {version}")
     new_version = last + 1
@@ -391,7 +425,8 @@ def restore(spark: SparkSession, root: str, version: int) -> int:
     rows = changed.select(
         F.coalesce(F.col(f"o.{KEY}"), F.col(f"n.{KEY}")).alias(KEY),
         *[F.when(in_old, F.col(f"o.{c}")).alias(c) for c in VALUES + ["updated_at"]],
-        F.coalesce(F.col("o.change_id"), F.col("n.change_id")).alias("change_id"),
+        F.col("n.decided_at").alias("decided_at"),
+        F.col("n.change_id").alias("change_id"),
         F.when(in_old, F.col("o.deleted")).otherwise(F.lit(True)).alias("deleted"),
         F.lit(new_version).cast("bigint").alias("valid_from"),
     )
@@ -402,7 +437,8 @@ def restore(spark: SparkSession, root: str, version: int) -> int:
     states = now.withColumn("valid_from", F.lit(last).cast("bigint")).unionByName(
         spark.read.parquet(states_path(root)).where(F.col("commit_token") == token).select(*STATE, "valid_from"))
     audit = version_counts(spark, states, commit, new_version, _live_at(spark, root, last)).withColumns(
-        {"operation": F.lit("RESTORE"), "commit_token": F.lit(token)})
+        {"operation": F.lit("RESTORE"), "feed_batch": F.lit(merged).cast("bigint"),
+         "source": F.lit(None).cast("string"), "commit_token": F.lit(token)})
     recount = _recount(spark, root, audit.select("version"), token)
     _checked(audit, recount).coalesce(1).write.mode("append").parquet(audit_path(root))
     return new_version
@@ -523,7 +559,7 @@ def registry_daily_refresh(spark: SparkSession, root_dir: str, upto: int = 182,
     store = store or scratch_path(spark, "registry")
     published = published or f"{store}/published"
     feed = read_table(spark, root_dir, "airline_feed")
-    land_batches(spark, feed, f"{store}/landed", committed_version(spark, store) or 0, upto)
+    land_batches(spark, feed, f"{store}/landed", progress(spark, store)[1], upto)
     landed = spark.read.schema(feed.schema).parquet(f"{store}/landed")
     last = commit_batches(spark, store, read_table(spark, root_dir, "airlines"), landed, upto)
     publish(spark, store, published)
@@ -532,14 +568,13 @@ def registry_daily_refresh(spark: SparkSession, root_dir: str, upto: int = 182,
 
 def land_batches(spark: SparkSession, feed: DataFrame, target: str, after: int, upto: int) -> None:
     """Land the messages of batches ``after+1..upto`` once each (copies dropped).
-    Batches already in ``target`` are skipped: an append is committed atomically per
-    job, so a landed batch is complete, and nothing is ever rewritten or deleted."""
-    landed: set[int] = set()
+    Messages already in ``target`` are skipped one by one, so rows that reach a batch late
+    still land; nothing is ever rewritten or deleted."""
+    inside = (F.col("batch_no") > after) & (F.col("batch_no") <= upto)
+    batch = feed.where(inside)
     if _exists(spark, target):
-        landed = {r[0] for r in spark.read.schema(feed.schema).parquet(target).select("batch_no").distinct().collect()}
-    batch = feed.where((F.col("batch_no") > after) & (F.col("batch_no") <= upto))
-    if landed:
-        batch = batch.where(~F.col("batch_no").isin(sorted(landed)))
+        landed = spark.read.schema(feed.schema).parquet(target).where(inside)
+        batch = batch.join(landed.select("change_id"), "change_id", "left_anti").select(feed.columns)
     write(batch.dropDuplicates(["change_id"]), target, mode="append", partition_by=["batch_no"], cluster=True)
 
 

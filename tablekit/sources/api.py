@@ -16,20 +16,10 @@ from pyspark.sql import types as T
 
 FETCH_SCHEMA = "status_code int, body string, elapsed_ms int, error string"
 
-# Fields read from a status response.
-STATUS_SCHEMA = T.StructType([
-    T.StructField("airline_id", T.LongType()),
-    T.StructField("iata", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("active", T.StringType()),
-    T.StructField("fleet", T.StructType([
-        T.StructField("size", T.IntegerType()),
-        T.StructField("avg_age_years", T.DoubleType()),
-    ])),
-    T.StructField("routes", T.ArrayType(T.StringType())),
-    T.StructField("as_of", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
-])
+# Fields read from a status response.  The last one stands only in the element that
+# parse_status puts behind the response.
+STATUS_SCHEMA = """array<struct<
+    airline_id: bigint, iata: string, active: variant, fleet: struct<size: int>, routes: array<string>, after_body: int>>"""
 
 
 def http_get(url: str, timeout: float = 10.0) -> tuple[int | None, str | None, str | None]:
@@ -83,10 +73,11 @@ def fetch_json(df: DataFrame, url_column: str, fetch: Callable[[str], tuple] = h
     return df.mapInPandas(run, full)
 
 
-def flag(text: Column) -> Column:
+def flag(value: Column) -> Column:
     """JSON true/false, or text Y/N, as a boolean; anything else NULL."""
-    return (F.when(text.isin("true", "Y"), F.lit(True))
-            .when(text.isin("false", "N"), F.lit(False)))
+    json = F.to_json(value)
+    return (F.when(json.isin("true", '"Y"'), F.lit(True))
+            .when(json.isin("false", '"N"'), F.lit(False)))
 
 
 def parse_status(status: Column, body: Column) -> Column:
@@ -95,19 +86,26 @@ def parse_status(status: Column, body: Column) -> Column:
     error: 'timeout' when there is no status, 'http_<code>' when it is not 200,
     'parse' when the body is not a JSON object (single quotes are accepted, Python
     literals are not) or has no airline_id; otherwise NULL, and the fields are filled.
+
+    Spark's parser stops behind the first value of a text.  The body is therefore read as
+    the first of two array elements: with anything behind the object, the second isn't found.
     """
-    parsed = F.from_json(body, STATUS_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-                                               "allowSingleQuotes": "true"})
-    is_object = F.ltrim(body).startswith("{")
-    ok_json = is_object & parsed.isNotNull() & parsed["_corrupt"].isNull() & parsed["airline_id"].isNotNull()
-    error = (F.when(status.isNull(), F.lit("timeout"))
-             .when(status != 200, F.concat(F.lit("http_"), status.cast("string")))
-             .when(~F.coalesce(ok_json, F.lit(False)), F.lit("parse")))
-    good = error.isNull()
-    return F.struct(
-        error.alias("error"),
-        F.when(good, parsed["iata"]).alias("iata"),
-        F.when(good, flag(parsed["active"])).alias("active"),
-        F.when(good, parsed["fleet"]["size"]).alias("fleet_size"),
-        F.when(good, F.coalesce(F.size(parsed["routes"]), F.lit(0))).cast("int").alias("n_routes"),
-    )
+    wrapped = F.concat(F.lit("["), body, F.lit(', {"after_body": 1}]'))
+
+    def fields(parsed: Column) -> Column:
+        answer = parsed[0]
+        is_object = (F.size(parsed) == 2) & (parsed[1]["after_body"] == 1) & answer["airline_id"].isNotNull()
+        error = (F.when(status.isNull(), F.lit("timeout"))
+                 .when(status != 200, F.concat(F.lit("http_"), status.cast("string")))
+                 .when(~F.coalesce(is_object, F.lit(False)), F.lit("parse")))
+        good = error.isNull()
+        return F.struct(
+            error.alias("error"),
+            F.when(good, answer["iata"]).alias("iata"),
+            F.when(good, flag(answer["active"])).alias("active"),
+            F.when(good, answer["fleet"]["size"]).alias("fleet_size"),
+            F.when(good, F.coalesce(F.size(answer["routes"]), F.lit(0))).cast("int").alias("n_routes"),
+        )
+
+    # As a lambda's argument the parsed body is computed once for all fields.
+    return F.transform(F.array(F.from_json(wrapped, STATUS_SCHEMA, {"allowSingleQuotes": "true"})), fields)[0]

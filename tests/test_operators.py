@@ -2,7 +2,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablekit.operators import aggregate, relational as rel
-from tablekit.operators.joins import join_lookup, with_lookup_literal
+from tablekit.operators.joins import with_lookup_literal
 from tablekit.operators.window import nth_highest, rank_by_value
 from tests.conftest import rows_of
 
@@ -111,14 +111,11 @@ def test_approx_quantiles_are_actual_values(spark):
         assert r.p50 % 3 == 0 and abs(r.p50 / 3 - 500) <= 2
 
 
-def test_lookup_broadcast_only_when_small(spark):
+def test_literal_lookup_is_broadcast(spark):
     df = spark.range(100).withColumn("code", (F.col("id") % 3).cast("string"))
     out = with_lookup_literal(df, [("0", "zero"), ("1", "one")], ["code_key", "label"], "code")
     assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
     assert out.where("label IS NULL").count() == 33
-    big = spark.range(10).withColumnRenamed("id", "k")
-    plain = join_lookup(df, big, df["id"] == big["k"], "left", max_rows=5)
-    assert plain.count() == 100
 
 
 def test_persisted_and_counters(spark, tmp_dir):
@@ -143,3 +140,22 @@ def test_grouped_positions_on_a_hot_group(spark):
     for group in ("hot", None):
         rows = sorted((r.o, r.p) for r in out if r.g == group)
         assert [p for _, p in rows] == list(range(1, len(rows) + 1))
+
+
+def test_positions_of_millions_of_rows(spark):
+    from tablekit.operators.window import grouped_positions
+
+    n = 3_000_000
+    df = spark.range(n).select("id", (F.col("id") % 3).alias("g"), F.hash("id").alias("o"), F.uuid().alias("extra"))
+    reuse = "spark.sql.exchange.reuse"
+    before = spark.conf.get(reuse)
+    spark.conf.set(reuse, "false")
+    try:
+        whole = rel.with_position(df, [F.col("o"), F.col("id")], "p").agg(
+            F.count("extra"), F.count_distinct("p"), F.min("p"), F.max("p")).first()
+        assert tuple(whole) == (n, n, 1, n)
+        groups = grouped_positions(df, ["g"], ["o", "id"], "p").groupBy("g").agg(
+            F.count("extra"), F.count_distinct("p"), F.min("p"), F.max("p")).collect()
+        assert sorted(tuple(r) for r in groups) == [(g, n // 3, n // 3, 1, n // 3) for g in range(3)]
+    finally:
+        spark.conf.set(reuse, before)

@@ -218,6 +218,28 @@ def test_fetch_json_keeps_each_call_result(spark):
                    "3": (None, None, "ZZ", True, 4, 1)}
 
 
+def test_status_answers_are_read_strictly(spark):
+    from tablekit.sources.api import parse_status
+    from pyspark.sql import functions as F
+
+    # Made-up answers with the error and active flag that they give.
+    answers = [
+        ('{"airline_id": 1} trailing', "parse", None),
+        ('{"airline_id": 1}{"airline_id": 2}', "parse", None),
+        ('{"airline_id": 1, "active": "true"}', None, None),
+        ('{"airline_id": 1, "active": true}', None, True),
+        ("{'airline_id': 1, 'active': 'N'}", None, False),
+        ('{"airline_id": 1, "active": False}', "parse", None),
+        ('{"airline_id": 1, "fleet": {"size": 2, "avg_age_years": "new"}}', None, None),
+        ("[1]", "parse", None),
+        ("", "parse", None),
+        (None, "parse", None),
+    ]
+    df = spark.createDataFrame([(i, a[0]) for i, a in enumerate(answers)], "i int, body string")
+    out = df.select("i", parse_status(F.lit(200), F.col("body")).alias("p")).orderBy("i").collect()
+    assert [(r.p.error, r.p.active) for r in out] == [a[1:] for a in answers]
+
+
 def test_registry_changes_between_versions(spark, sf001, con):
     df = registry.registry_changes_between_versions(spark, sf001)
     expected, _ = duck_rows(con, registry.CHANGES_BETWEEN_90_AND_91_SQL, df.columns)

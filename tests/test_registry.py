@@ -124,6 +124,36 @@ def test_restore_is_a_new_version(spark, tables, tmp_dir):
     assert registry_rows(R.registry_at(spark, store, 4)) == model(4)
 
 
+def test_batches_after_a_restore_are_merged(spark, tables, tmp_dir):
+    airlines, feed = tables
+    store = os.path.join(tmp_dir, "reg")
+    R.commit_batches(spark, store, airlines, feed)
+    R.restore(spark, store, 0)
+    new = msg(50, 6, 1, "upsert", "One anew", t(6, 10))
+    redelivered = [(m[0], 6, *m[2:]) for m in MESSAGES]
+    later = spark.createDataFrame([*MESSAGES, *redelivered, new], FEED)
+    assert R.commit_batches(spark, store, airlines, later) == 7
+    assert registry_rows(R.registry_at(spark, store, 7)) == [(1, *new[4:11], new[11]), *model(0)[1:]]
+
+
+def test_stream_continues_an_existing_registry(spark, tables, tmp_dir):
+    airlines, feed = tables
+    landing, store, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "store", "ckpt"))
+    R.commit_batches(spark, store, airlines, feed, 3)
+    feed.where("batch_no > 3").write.parquet(landing)
+    out = jobs.registry_stream(spark, landing, feed.schema, airlines, store, ckpt)
+    assert registry_rows(out) == model(5)
+    assert R.committed_version(spark, store) == 4
+
+
+def test_late_rows_of_a_landed_batch_arrive(spark, tables, tmp_dir):
+    _, feed = tables
+    target = os.path.join(tmp_dir, "landed")
+    R.land_batches(spark, feed.where("change_id % 2 = 0"), target, 0, 5)
+    R.land_batches(spark, feed, target, 0, 5)
+    assert sorted(r.change_id for r in spark.read.parquet(target).collect()) == list(range(1, 11))
+
+
 def test_stream_with_restarts_and_redelivery(spark, tables, tmp_dir):
     airlines, feed = tables
     landing, store, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "store", "ckpt"))
