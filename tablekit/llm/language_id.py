@@ -23,6 +23,8 @@ from tablekit.session import read_table
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
+# Each text takes a row of DIMENSIONS counts, however short it is.
+COUNTED_TOGETHER = 256
 # Texts of fewer n-grams (about 15 letters) are too short to be rejected by their distance.
 TELLING_NGRAMS = 60
 
@@ -102,7 +104,7 @@ class LanguageModel:
 
 def _sampled_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, texts in words.slices(batch.column("text").to_pylist()):
+        for at, texts in words.slices(batch.column("text").to_pylist(), COUNTED_TOGETHER):
             vectors = [v.tobytes() for v in ngram_counts(texts)]
             yield pa.RecordBatch.from_arrays([batch.column("lang").slice(at, len(texts)), pa.array(vectors, pa.binary())], ["lang", "counts"])
 
@@ -136,7 +138,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("lang string, score double, rejected boolean")
     def nearest(column: pa.Array) -> pa.Array:
         names, scores, rejected = [], [np.zeros(0)], [np.zeros(0, dtype=bool)]
-        for _, texts in words.slices(column.to_pylist()):
+        for _, texts in words.slices(column.to_pylist(), COUNTED_TOGETHER):
             n, s, r = model.predict(ngram_counts(texts))
             names += n
             scores.append(s)

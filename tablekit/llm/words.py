@@ -32,14 +32,15 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def slices(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive groups of lower-cased texts of about SLICE_BYTES, with the position
-    of each group's first text.  NULL counts as the empty text."""
+def slices(texts: Sequence[str | None], most: int | None = None) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive groups of lower-cased texts of about SLICE_BYTES, and of at most ``most``
+    texts if given, with the position of each group's first text.  NULL counts as the empty
+    text."""
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
         held.append((text or "").lower().encode("utf-8", "surrogatepass"))
         size += len(held[-1])
-        if size >= SLICE_BYTES:
+        if size >= SLICE_BYTES or len(held) == most:
             yield first, held
             first, held, size = i + 1, [], 0
     if held:

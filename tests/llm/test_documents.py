@@ -150,3 +150,13 @@ def test_urls(spark):
     assert got[2][2:] == ("www.example.com/en/", "allow") and got[3][2:] == ("net/es/", "block")
     assert got[4][:3] == got[5][:3] == ("", "", None)
     assert got[6][:3] == ("x.org", "", None) and got[7][2] is None and got[8][2] is None
+
+
+def test_slices_hold_every_text_once():
+    from tablekit.llm import words
+
+    texts = [None, "", "A b"] * 200 + ["x" * 3_000_000, "end"]
+    parts = list(words.slices(texts, 256))
+    assert max(len(held) for _, held in parts) == 256
+    assert [first for first, _ in parts] == [0, 256, 512, 601]
+    assert [t for _, held in parts for t in held] == [(t or "").lower().encode() for t in texts]
