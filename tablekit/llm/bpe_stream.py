@@ -192,6 +192,11 @@ class Encoder:
         made = (b"".join([self.opening[c[0]], *map(self.known.__getitem__, c[1:])]) for c in cells)
         return [b"".join([next(made) if isinstance(part, str) else part for part in some]) for some in parts]
 
+    def forget(self) -> None:
+        """Free the remembered words."""
+        self.known.clear()
+        self.opening.clear()
+
     def _around_special(self, text: str) -> list[str | bytes]:
         out, at = [], 0
         for found in self.special.finditer(text):
@@ -267,6 +272,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast[str]) -> I
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
             yield pa.RecordBatch.from_arrays([batch.column("row"), tokens], ["row", "tokens"])
+    # The worker process goes on to other tasks, which need the memory for their own work.
+    encoder.forget()
 
 
 def encode_texts(docs: DataFrame, vocabulary: Broadcast[str], text_column: str = "text") -> DataFrame:
