@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import words
+from tablekit.llm.batches import parts, use_small_batches
 from tablekit.session import read_table
 
 DIMENSIONS = 4096
@@ -103,7 +104,7 @@ class LanguageModel:
 
 
 def _sampled_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts(batches):
         for at, texts in words.slices(batch.column("text").to_pylist(), COUNTED_TOGETHER):
             vectors = [v.tobytes() for v in ngram_counts(texts)]
             yield pa.RecordBatch.from_arrays([batch.column("lang").slice(at, len(texts)), pa.array(vectors, pa.binary())], ["lang", "counts"])
@@ -118,6 +119,7 @@ def train(docs: DataFrame, text_column: str = "text", label_column: str = "lang"
     every run.  Rows with a NULL label or without a letter teach nothing; without labelled
     rows the model rejects every text.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(F.col(text_column).alias("text"), F.col(label_column).alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
     # One row per language.
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -30,6 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.llm.batches import parts, use_small_batches
 from tablekit.llm.cuckoo import CuckooFilter, contains
 from tablekit.llm.stored import stored
 from tablekit.session import read_table, scratch_path
@@ -47,7 +48,7 @@ def line_key(line: bytes, min_chars: int) -> bytes | None:
 
 
 def _references(batches: Iterator[pa.RecordBatch], min_chars: int, shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts(batches):
         rows, keys = [], []
         for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
             own = {line_key(line, min_chars) for line in (text or b"").split(b"\n")} - {None}
@@ -101,7 +102,7 @@ def _may_repeat(batches: Iterator[pa.RecordBatch], filters: str) -> Iterator[pa.
 
 
 def _without(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts(batches):
         texts, n_lines, n_dropped = [], [], []
         for text, drop in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("drop").to_pylist()):
             lines = (text or b"").split(b"\n")
@@ -141,6 +142,7 @@ class LineIndex:
         """Index the lines of all docs.  More shards give smaller filters: one takes about
         three bytes for each repeating line."""
         spark = docs.sparkSession
+        use_small_batches(spark)
         id_type = docs.schema[id_column].dataType.simpleString()
         none = spark.createDataFrame([], f"id {id_type}, key binary, shard int")
         counts = spark.createDataFrame([], f"shard int, key binary, n_docs long, keeper {id_type}")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import words
+from tablekit.llm.batches import parts, use_small_batches
 from tablekit.llm.components import connected_components
 from tablekit.llm.stored import stored
 from tablekit.session import read_table
@@ -61,7 +62,7 @@ def _band_keys(grams: np.ndarray, counts: np.ndarray, bands: int, rows: int) ->
 
 
 def _sign(batches: Iterator[pa.RecordBatch], n: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts(batches):
         for at, texts in words.slices(batch.column("text").to_pylist()):
             hashes, lengths = words.word_hashes(texts)
             grams, counts = words.ngram_hashes(hashes, lengths, n)
@@ -78,7 +79,7 @@ def _sign(batches: Iterator[pa.RecordBatch], n: int, bands: int, rows: int) -> I
 
 
 def _gram_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts(batches):
         for at, texts in words.slices(batch.column("text").to_pylist()):
             grams, counts = words.ngram_hashes(*words.word_hashes(texts), n)
             sets = [np.unique(x).tobytes() for x in np.split(grams, np.cumsum(counts)[:-1])]
@@ -173,6 +174,7 @@ def similar_texts(
     without words are similar to nothing and are classes of their own.  Rows with a NULL or
     repeated id take part like others.  Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     bands, rows = choose_bands(threshold, recall)
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
     id_type = source.schema["id"].dataType.simpleString()

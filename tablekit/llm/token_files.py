@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablekit.llm.batches import parts, use_small_batches
 from tablekit.llm.stored import stored
 from tablekit.llm.vocabulary import shared_text, tokenizer_path
 from tablekit.session import read_table, scratch_path
@@ -90,15 +91,13 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, vocabulary: Broadcast
     ids, offsets = [], [np.zeros(1, dtype="<i8")]
     total = 0
     with store.open_output_stream(f"{path}/{name}.tokens") as out:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                made = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
-                lengths = np.array([len(m) // 4 + 1 for m in made], dtype="<i8")
-                offsets.append(total + np.cumsum(lengths))
-                total += int(lengths.sum())
-                ids.append(batch.column("id"))
-                out.write(np.frombuffer(b"".join(x for m in made for x in (m, end)), dtype="<u4").astype(kind).tobytes())
+        for batch in parts(batches):
+            made = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+            lengths = np.array([len(m) // 4 + 1 for m in made], dtype="<i8")
+            offsets.append(total + np.cumsum(lengths))
+            total += int(lengths.sum())
+            ids.append(batch.column("id"))
+            out.write(np.frombuffer(b"".join(x for m in made for x in (m, end)), dtype="<u4").astype(kind).tobytes())
     if ids:
         with store.open_output_stream(f"{path}/{name}.offsets") as out:
             out.write(np.concatenate(offsets).tobytes())
@@ -118,6 +117,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Broadcast[str],
     alone; rows with a NULL id come first; rows with equal ids follow each other.  No rows give
     an empty manifest.
     """
+    use_small_batches(docs.sparkSession)
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1])
     id_type = source.schema["id"].dataType.simpleString()
@@ -125,14 +125,14 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Broadcast[str],
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _write(batches, folder, vocabulary, end_id)
 
-    parts = stored(
+    written = stored(
         source.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(
             write, f"name string, width int, first_id {id_type}, n_tokens long, ids array<{id_type}>"),
         "token-parts")
     # One small row per part.
     before = Window.orderBy(F.col("first_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    bases = parts.select("name", "first_id", "n_tokens").select("name", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
-    return parts.join(bases, "name").select("name", "width", "ids", "n_tokens", "base")
+    bases = written.select("name", "first_id", "n_tokens").select("name", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
+    return written.join(bases, "name").select("name", "width", "ids", "n_tokens", "base")
 
 
 def _mapped(store: fs.FileSystem, path: str, kind: str) -> np.ndarray:
@@ -163,8 +163,7 @@ def read_token_files(manifest: DataFrame, folder: str, id_column: str = "doc_id"
     """One row per document: id, start (tokens of all documents before it), n_tokens and tokens
     (the ids as unsigned little-endian 32-bit integers)."""
     id_type = manifest.schema["ids"].dataType.elementType.simpleString()
-    parts = manifest.repartition("name")
-    return parts.mapInArrow(partial(_read, folder=folder), f"id {id_type}, start long, n_tokens long, tokens binary").withColumnRenamed("id", id_column)
+    return manifest.repartition("name").mapInArrow(partial(_read, folder=folder), f"id {id_type}, start long, n_tokens long, tokens binary").withColumnRenamed("id", id_column)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
