@@ -27,6 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.llm.batches import parts, use_small_batches
 from tablekit.llm.vocabulary import shared_text, tokenizer_path
 from tablekit.session import read_table
 
@@ -263,31 +264,41 @@ def _encoder(file_text: str) -> Encoder:
     return Encoder(MergeList(file_text))
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast[str]) -> Iterator[pa.RecordBatch]:
+def _decode(merges: MergeList, ids: np.ndarray) -> str:
+    decoder = Decoder(merges)
+    pieces = [decoder.push(ids[at : at + EMIT_EVERY].tolist()) for at in range(0, len(ids), EMIT_EVERY)]
+    return "".join([*pieces, decoder.finish()])
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast[str], decoded: bool) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(vocabulary.value)
-    for whole in batches:
-        for start in range(0, whole.num_rows, 500):
-            batch = whole.slice(start, 500)
-            ids = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), tokens], ["row", "tokens"])
+    for batch in parts(batches):
+        ids = [np.frombuffer(made, dtype="<i4") for made in encoder.encode([text or "" for text in batch.column("text").to_pylist()])]
+        tokens = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+        texts = pa.array([_decode(encoder.merges, own) for own in ids] if decoded else [None] * len(ids), pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column("row"), tokens, texts], ["row", "tokens", "decoded"])
     # The worker process goes on to other tasks, which need the memory for their own work.
     encoder.forget()
 
 
-def encode_texts(docs: DataFrame, vocabulary: Broadcast[str], text_column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Broadcast[str], text_column: str = "text", decoded_column: str | None = None) -> DataFrame:
     """docs with the text replaced by ``tokens``, an array of token ids; a NULL text counts as
-    empty and an empty text has no tokens.  Other columns stay; one named tokens is replaced."""
-    rest = [c for c in docs.columns if c not in (text_column, "tokens")]
+    empty and an empty text has no tokens.  Other columns stay; one named tokens is replaced.
+
+    ``decoded_column`` names a column for the text that the tokens decode to.  That takes the
+    same pass, so each task needs one Python process instead of two.
+    """
+    use_small_batches(docs.sparkSession)
+    rest = [c for c in docs.columns if c not in (text_column, "tokens", decoded_column)]
     row = F.struct(*rest) if rest else F.struct(F.lit(0).alias("none"))
     rows = docs.select(F.col(text_column).alias("text"), row.alias("row"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encoded(batches, vocabulary)
+        return _encoded(batches, vocabulary, decoded_column is not None)
 
-    done = rows.mapInArrow(encoded, f"row {rows.schema['row'].dataType.simpleString()}, tokens array<int>")
-    return done.select(*(F.col("row").getField(c).alias(c) for c in rest), "tokens")
+    done = rows.mapInArrow(encoded, f"row {rows.schema['row'].dataType.simpleString()}, tokens array<int>, decoded string")
+    texts = [F.col("decoded").alias(decoded_column)] if decoded_column else []
+    return done.select(*(F.col("row").getField(c).alias(c) for c in rest), "tokens", *texts)
 
 
 def decoded_text(tokens: Column, vocabulary: Broadcast[str]) -> Column:
@@ -296,16 +307,8 @@ def decoded_text(tokens: Column, vocabulary: Broadcast[str]) -> Column:
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         merges = _encoder(vocabulary.value).merges
-        out = []
-        for i in range(len(column)):
-            ids = column[i].values
-            if ids is None:
-                out.append(None)
-                continue
-            decoder = Decoder(merges)
-            parts = [decoder.push(ids[at : at + EMIT_EVERY].to_numpy().tolist()) for at in range(0, len(ids), EMIT_EVERY)]
-            out.append("".join([*parts, decoder.finish()]))
-        return pa.array(out, pa.string())
+        arrays = (column[i].values for i in range(len(column)))
+        return pa.array([None if ids is None else _decode(merges, ids.to_numpy()) for ids in arrays], pa.string())
 
     return decode(tokens)
 
@@ -313,9 +316,9 @@ def decoded_text(tokens: Column, vocabulary: Broadcast[str]) -> Column:
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and checksums of every document's tokens and of the text decoded from them."""
     vocabulary = shared_text(spark, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
-    tokens = encode_texts(read_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
+    tokens = encode_texts(read_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary, decoded_column="decoded")
     return tokens.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("tokens", ","), 256).alias("ids_sha256"),
-        F.sha2(decoded_text(F.col("tokens"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -1,7 +1,7 @@
 """Words and word n-grams of whole texts as 64-bit hashes, computed for many texts at once.
 
 A word is a run of ASCII letters, digits and non-ASCII characters of the lower-cased
-text; everything else separates words.  Texts are hashed in slices of a few megabytes,
+text; everything else separates words.  Texts are hashed in slices of half a megabyte,
 so memory follows the slice (or the longest single text), not the batch.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[:128] = [chr(b).isalnum() for b in range(128)]

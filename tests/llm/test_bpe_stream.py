@@ -59,4 +59,7 @@ def test_tables_with_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (1, "", "y"), (None, "hello hello", None)], "doc_id long, text string, tokens string")
     rows = encode_texts(docs, vocabulary).withColumn("back", decoded_text(F.col("tokens"), vocabulary)).collect()
     assert sorted((r.doc_id or 0, len(r.tokens), r.back) for r in rows) == [(0, 2, "hello hello"), (1, 0, ""), (1, 0, "")]
+    same = encode_texts(docs, vocabulary, decoded_column="text")
+    assert same.columns == ["doc_id", "tokens", "text"]
+    assert sorted((r.doc_id or 0, len(r.tokens), r.text) for r in same.collect()) == [(0, 2, "hello hello"), (1, 0, ""), (1, 0, "")]
     assert encode_texts(docs.limit(0), vocabulary).count() == 0
