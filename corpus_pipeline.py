@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.bpe_stream import decoded_text, encode_texts
+from tablekit.llm.bpe_stream import encode_texts
 from tablekit.llm.decontaminate import without_leaks
 from tablekit.llm.language_id import language_of, train
 from tablekit.llm.line_dedup import drop_repeated_lines
@@ -43,8 +43,7 @@ def unseen_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     vocabulary = shared_text(spark, tokenizer_path("byte_bpe_50k.json"))
-    encoded = encode_texts(docs, vocabulary)
-    return encoded.withColumn("n_tokens", F.size("tokens").cast("long")).withColumn("text", decoded_text(F.col("tokens"), vocabulary))
+    return encode_texts(docs, vocabulary, decoded_column="text").withColumn("n_tokens", F.size("tokens").cast("long"))
 
 
 STAGES = [
