@@ -163,7 +163,9 @@ def read_token_files(manifest: DataFrame, folder: str, id_column: str = "doc_id"
     """One row per document: id, start (tokens of all documents before it), n_tokens and tokens
     (the ids as unsigned little-endian 32-bit integers)."""
     id_type = manifest.schema["ids"].dataType.elementType.simpleString()
-    return manifest.repartition("name").mapInArrow(partial(_read, folder=folder), f"id {id_type}, start long, n_tokens long, tokens binary").withColumnRenamed("id", id_column)
+    # The manifest is small but its files are not: a given number keeps Spark from joining the tasks.
+    tasks = max(1, manifest.count())
+    return manifest.repartition(tasks, "name").mapInArrow(partial(_read, folder=folder), f"id {id_type}, start long, n_tokens long, tokens binary").withColumnRenamed("id", id_column)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
