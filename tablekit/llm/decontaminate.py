@@ -4,7 +4,8 @@ Texts become templates: every number, name and unit of measure is replaced by a
 of its type.  Windows of template words of the benchmark are joined with those of the
 documents by hash.  Where a window holds placeholders, the values behind them are compared
 too: a question asked anew gives equal values where the original has equal values, and other
-values where it has others; text that merely has the same shape does not.
+values where it has others; text that merely has the same shape does not.  Windows that are
+mostly placeholders count only with the benchmark's own values.
 
 A passage of 13 words holds six windows of eight.  The benchmark gives all its windows, so
 every sixth window of a document is enough to notice the passage; only documents noticed that
@@ -75,22 +76,48 @@ def _slots(words: Column, codes: Column, at: Column) -> Column:
 
 
 def _all_windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, window, slots) of the windows at every word."""
+    """(key, words, at, shape, slots, window) of the windows at every word.  ``shape`` is the hash
+    of the template; ``window`` is the same, or a hash of the values too where the window is mostly
+    placeholders: by its shape alone it would match any table or list."""
     words = texts.select(key, F.array_remove(template_words(F.col("text")), "").alias("words"))
 
     def with_slots(codes: Column) -> Column:
-        return F.transform(_windows(codes, 1), lambda x: F.struct(x["window"], _slots(F.col("words"), codes, x["at"]).alias("slots")))
+        return F.transform(_windows(codes, 1), lambda x: F.struct(
+            x["at"], x["window"].alias("shape"), _slots(F.col("words"), codes, x["at"]).alias("slots")))
 
-    return words.select(key, F.inline(bind(_codes(F.col("words")), with_slots)))
+    literal = F.size(F.filter("slots", lambda s: s.isNull()))
+    return words.select(key, "words", F.inline(bind(_codes(F.col("words")), with_slots))).withColumn(
+        "window", F.when(literal * 2 >= WINDOW, F.col("shape")).otherwise(F.xxhash64("shape", "slots")))
 
 
 def _benchmark_windows(items: DataFrame) -> DataFrame:
-    """(item, window, item_slots, n_windows) of the items of at least MIN_WORDS words.  Windows
-    that are mostly placeholders would match any table or list and are left out."""
-    literal = F.size(F.filter("slots", lambda s: s.isNull()))
-    windows = _all_windows(items, "item").where(literal * 2 >= WINDOW)
+    """(item, shape, window, item_slots, n_windows) of the items of at least six different windows."""
+    windows = _all_windows(items, "item").select("item", "shape", "window", F.col("slots").alias("item_slots"))
     sizes = windows.groupBy("item").agg(F.countDistinct("window").alias("n_windows")).where(F.col("n_windows") > MIN_WORDS - WINDOW)
-    return windows.join(sizes, "item").withColumnRenamed("slots", "item_slots")
+    return windows.join(sizes, "item")
+
+
+def _held_whole(source: DataFrame, items: DataFrame) -> DataFrame | None:
+    """(id, item) of the texts that hold all words of an item in a row; None if no item has words."""
+    def hashes(text: Column) -> Column:
+        return F.transform(F.array_remove(template_words(F.lower(text)), ""), lambda w: F.xxhash64(w))
+
+    whole = stored(items.select("item", hashes(F.col("text")).alias("words")).where(F.size("words") > 0).select(
+        "item", F.size("words").alias("n_words"), F.xxhash64("words").alias("whole")), "whole-items")
+    lengths = [r.n_words for r in whole.select("n_words").distinct().collect()]
+    if not lengths:
+        return None
+
+    def runs(words: Column) -> Column:
+        def of_length(n: int) -> Column:
+            starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - n + 1)).otherwise(F.array().cast("array<int>"))
+            return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, n)))
+
+        return F.concat(*[of_length(n) for n in lengths])
+
+    held = source.select("id", F.explode(F.array_distinct(bind(hashes(F.col("text")), runs))).alias("whole"))
+    small = whole.count() <= MAX_BROADCAST_WINDOWS
+    return held.join(F.broadcast(whole) if small else whole, "whole").select("id", "item").distinct()
 
 
 def _same_question(item_slots: Column, slots: Column) -> Column:
@@ -108,13 +135,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     Returns one row per document and item: the two ids, ``n_matched`` and ``n_windows`` (the
     item's distinct eight-word windows that were found, and all of them) and ``changed``
     (true if no copy with the benchmark's own numbers, names and units was found).  An item
-    is held if at least six of its windows are, which 13 words in a row give.
+    is held if at least six of its windows are, which 13 words in a row give.  An item without
+    six different windows, such as one of under 13 words, is held where all its words stand in a
+    row, and counts as one window; a benchmark item of one common word is thus held by many texts.
 
-    NULL texts and shorter ones match nothing, nor do items of under 13 words.  Rows that share
-    an id count as one document.  Other columns are ignored.
+    NULL texts and ids match nothing.  Rows that share an id count as one document.  Other
+    columns are ignored.
     """
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
+    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
+    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text")).where("item IS NOT NULL")
     sought = stored(_benchmark_windows(items), "benchmark-windows")
     small = sought.count() <= MAX_BROADCAST_WINDOWS
 
@@ -122,9 +151,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         return F.broadcast(side) if small else side
 
     codes = bind(template_words(F.col("text")), _codes)
-    sampled = source.select("id", F.explode(bind(codes, lambda c: _windows(c, MIN_WORDS - WINDOW + 1)["window"])).alias("window"))
-    noticed = stored(sampled.join(bounded(sought.select("window").distinct()), "window", "left_semi").select("id").distinct(), "noticed")
-    hits = _all_windows(source.join(noticed, "id", "left_semi"), "id").join(bounded(sought), "window")
+    sampled = source.select("id", F.explode(bind(codes, lambda c: _windows(c, MIN_WORDS - WINDOW + 1)["window"])).alias("shape"))
+    noticed = stored(sampled.join(bounded(sought.select("shape").distinct()), "shape", "left_semi").select("id").distinct(), "noticed")
+    hits = _all_windows(source.join(noticed, "id", "left_semi"), "id").select("id", "window", "slots").join(bounded(sought.drop("shape")), "window")
     found = (
         hits.where(_same_question(F.col("item_slots"), F.col("slots")))
         .groupBy("id", "item", "n_windows")
@@ -132,8 +161,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
              F.countDistinct(F.when(F.col("item_slots") == F.col("slots"), F.col("window"))).alias("n_equal"))
     )
     enough = MIN_WORDS - WINDOW + 1
-    return found.where(F.col("n_matched") >= enough).select(
-        F.col("id").alias(id_column), F.col("item").alias(item_column), "n_matched", "n_windows", (F.col("n_equal") < enough).alias("changed"))
+    leaks = found.where(F.col("n_matched") >= enough).select("id", "item", "n_matched", "n_windows", (F.col("n_equal") < enough).alias("changed"))
+    whole = _held_whole(source, items.join(sought.select("item").distinct(), "item", "left_anti"))
+    if whole is not None:
+        one = F.lit(1).cast("long")
+        leaks = leaks.union(whole.select("id", "item", one, one, F.lit(False)))
+    return leaks.withColumnsRenamed({"id": id_column, "item": item_column})
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -104,6 +104,22 @@ def test_reparameterized_questions_are_found(spark):
     assert decontaminate.find_leaks(made(spark, rows).limit(0), items).count() == 0
 
 
+def leaks_of(spark, texts, questions):
+    """{(number of the text, number of the question): changed}"""
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.changed for r in decontaminate.find_leaks(made(spark, list(enumerate(texts))), items).collect()}
+
+
+def test_questions_full_of_numbers_and_short_ones_are_found(spark):
+    questions = ["add 12 7 9 31 4 18 25 6 11 3 8 14 together",
+                 "what is the next number in this series 2 4 8 16 32 64 128 256 and why do you think that it grows",
+                 "Who wrote Faust?"]
+    rng = random.Random(5)
+    texts = [f"{prose(rng, before)} {q} {prose(rng, 20)}" for q in questions for before in range(6)]
+    texts += ["count 5 1 2 8 9 3 4 7 6 5 4 3 2 1 9 8 7 slowly", "who wrote a faust"]
+    assert leaks_of(spark, texts, questions) == {(i, i // 6): False for i in range(18)}
+
+
 def test_languages_of_held_out_texts_and_odd_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     known = docs.where(~language_id.held_out("doc_id"))
