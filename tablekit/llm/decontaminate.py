@@ -7,9 +7,13 @@ too: a question asked anew gives equal values where the original has equal value
 values where it has others; text that merely has the same shape does not.  Windows that are
 mostly placeholders count only with the benchmark's own values.
 
-A passage of 13 words holds six windows of eight.  The benchmark gives all its windows, so
-every sixth window of a document is enough to notice the passage; only documents noticed that
-way are compared at every word.  All of it is built from Spark's own functions.
+Names are known by their capital letters, which change with case and with the words before.
+So windows are also compared with names as plain words, and count if either form matches.
+
+A passage of 13 words holds six windows of eight, and its first word may be taken for a name in
+one text only.  The benchmark gives all its windows, so every fifth window of a document is
+enough to notice the passage; only documents noticed that way are compared at every word.  All
+of it is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -37,11 +41,14 @@ _MARK = "\x01"
 _NUMBER_CODE, _NAME_CODE, _UNIT_CODE = 1, 2, 3
 
 
+def plain_words(text: Column) -> Column:
+    """Lower-cased words of a text, with an empty one at an end that isn't a word."""
+    return F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{_MARK}]+")
+
+
 def template_words(text: Column) -> Column:
-    """Lower-cased words of a text, with an empty one at an end that isn't a word.  Names
-    (capitalized words inside a sentence) begin with a mark."""
-    marked = F.regexp_replace(text, r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )", f" {_MARK}")
-    return F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}{_MARK}]+")
+    """The same, but names (capitalized words inside a sentence) begin with a mark."""
+    return plain_words(F.regexp_replace(text, r"\s+(?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;]\s{1,9})", f" {_MARK}"))
 
 
 def _is_number(word: Column) -> Column:
@@ -76,31 +83,36 @@ def _slots(words: Column, codes: Column, at: Column) -> Column:
 
 
 def _all_windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, words, at, shape, slots, window) of the windows at every word.  ``shape`` is the hash
-    of the template; ``window`` is the same, or a hash of the values too where the window is mostly
-    placeholders: by its shape alone it would match any table or list."""
-    words = texts.select(key, F.array_remove(template_words(F.col("text")), "").alias("words"))
+    """(key, named, words, at, shape, slots, window) of the windows at every word, with names as
+    placeholders (``named``) and without.  ``shape`` is the hash of the template; ``window`` is the
+    same, or a hash of the values too where the window is mostly placeholders: by its shape alone
+    it would match any table or list."""
+    forms = [F.struct(F.lit(named).alias("named"), F.array_remove(words(F.col("text")), "").alias("words"))
+             for named, words in ((False, plain_words), (True, template_words))]
+    words = texts.select(key, F.inline(F.array(*forms)))
 
     def with_slots(codes: Column) -> Column:
         return F.transform(_windows(codes, 1), lambda x: F.struct(
             x["at"], x["window"].alias("shape"), _slots(F.col("words"), codes, x["at"]).alias("slots")))
 
     literal = F.size(F.filter("slots", lambda s: s.isNull()))
-    return words.select(key, "words", F.inline(bind(_codes(F.col("words")), with_slots))).withColumn(
+    return words.select(key, "named", "words", F.inline(bind(_codes(F.col("words")), with_slots))).withColumn(
         "window", F.when(literal * 2 >= WINDOW, F.col("shape")).otherwise(F.xxhash64("shape", "slots")))
 
 
 def _benchmark_windows(items: DataFrame) -> DataFrame:
-    """(item, shape, window, item_slots, n_windows) of the items of at least six different windows."""
-    windows = _all_windows(items, "item").select("item", "shape", "window", F.col("slots").alias("item_slots"))
-    sizes = windows.groupBy("item").agg(F.countDistinct("window").alias("n_windows")).where(F.col("n_windows") > MIN_WORDS - WINDOW)
-    return windows.join(sizes, "item")
+    """(item, named, shape, window, item_slots, part, n_windows) of the items of at least six
+    different windows.  Both forms of the same words share a ``part``."""
+    windows = _all_windows(items, "item").select("item", "named", "at", "shape", "window", F.col("slots").alias("item_slots"))
+    parts = windows.where("NOT named").groupBy("item", "at").agg(F.min("window").alias("part"))
+    sizes = parts.groupBy("item").agg(F.countDistinct("part").alias("n_windows")).where(F.col("n_windows") > MIN_WORDS - WINDOW)
+    return windows.join(parts, ["item", "at"]).join(sizes, "item").drop("at")
 
 
 def _held_whole(source: DataFrame, items: DataFrame) -> DataFrame | None:
     """(id, item) of the texts that hold all words of an item in a row; None if no item has words."""
     def hashes(text: Column) -> Column:
-        return F.transform(F.array_remove(template_words(F.lower(text)), ""), lambda w: F.xxhash64(w))
+        return F.transform(F.array_remove(plain_words(text), ""), lambda w: F.xxhash64(w))
 
     whole = stored(items.select("item", hashes(F.col("text")).alias("words")).where(F.size("words") > 0).select(
         "item", F.size("words").alias("n_words"), F.xxhash64("words").alias("whole")), "whole-items")
@@ -150,15 +162,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     def bounded(side: DataFrame) -> DataFrame:
         return F.broadcast(side) if small else side
 
-    codes = bind(template_words(F.col("text")), _codes)
-    sampled = source.select("id", F.explode(bind(codes, lambda c: _windows(c, MIN_WORDS - WINDOW + 1)["window"])).alias("shape"))
+    def samples(words: Column) -> Column:
+        found = bind(bind(words, _codes), lambda c: _windows(c, MIN_WORDS - WINDOW)["window"])
+        return F.coalesce(found, F.array().cast("array<bigint>"))
+
+    sampled = source.select("id", F.explode(F.concat(samples(plain_words(F.col("text"))), samples(template_words(F.col("text"))))).alias("shape"))
     noticed = stored(sampled.join(bounded(sought.select("shape").distinct()), "shape", "left_semi").select("id").distinct(), "noticed")
-    hits = _all_windows(source.join(noticed, "id", "left_semi"), "id").select("id", "window", "slots").join(bounded(sought.drop("shape")), "window")
+    hits = _all_windows(source.join(noticed, "id", "left_semi"), "id").select("id", "named", "window", "slots").join(bounded(sought.drop("shape")), ["named", "window"])
     found = (
         hits.where(_same_question(F.col("item_slots"), F.col("slots")))
         .groupBy("id", "item", "n_windows")
-        .agg(F.countDistinct("window").alias("n_matched"),
-             F.countDistinct(F.when(F.col("item_slots") == F.col("slots"), F.col("window"))).alias("n_equal"))
+        .agg(F.countDistinct("part").alias("n_matched"),
+             F.countDistinct(F.when(F.col("item_slots") == F.col("slots"), F.col("part"))).alias("n_equal"))
     )
     enough = MIN_WORDS - WINDOW + 1
     leaks = found.where(F.col("n_matched") >= enough).select("id", "item", "n_matched", "n_windows", (F.col("n_equal") < enough).alias("changed"))

@@ -120,6 +120,17 @@ def test_questions_full_of_numbers_and_short_ones_are_found(spark):
     assert leaks_of(spark, texts, questions) == {(i, i // 6): False for i in range(18)}
 
 
+def test_names_are_found_in_any_case(spark):
+    question = "In which year did Albert Einstein receive the Nobel Prize in Physics for his work"
+    short = "Every child in the village knows that the old mill stands still today"
+    rng = random.Random(6)
+    texts = [f"{prose(rng, before)} {q} {prose(rng, 20)}" for before in range(5) for q in (question.lower(), question.replace(" ", "\n"), question.upper())]
+    found = leaks_of(spark, texts + [f"he said, {short}"], [question, short])
+    assert found == {(i, 0): False for i in range(15)} | {(15, 1): False}
+    anew = question.replace("Albert Einstein", "Marie Curie")
+    assert leaks_of(spark, [f"{prose(rng, 7)} {anew} {prose(rng, 9)}"], [question]) == {(0, 0): True}
+
+
 def test_languages_of_held_out_texts_and_odd_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     known = docs.where(~language_id.held_out("doc_id"))
