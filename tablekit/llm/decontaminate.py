@@ -36,19 +36,28 @@ UNITS = (
     "week weeks month months year years mph kmh percent dollar dollars cent cents euro euros degrees"
 ).split()
 
-# An ASCII control character, so that plain text stays cheap to process.
-_MARK = "\x01"
+# ASCII control characters, so that plain text stays cheap to process.  The first begins a name,
+# the second joins the parts of a number or name.
+_MARK, _JOINT = "\x01", "\x02"
 _NUMBER_CODE, _NAME_CODE, _UNIT_CODE = 1, 2, 3
 
 
 def plain_words(text: Column) -> Column:
-    """Lower-cased words of a text, with an empty one at an end that isn't a word."""
-    return F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{_MARK}]+")
+    """Lower-cased words of a text, with an empty one at an end that isn't a word.  A number with
+    separators or decimals is one word."""
+    joined = F.regexp_replace(text, r"[.,](?<=\p{N}[.,])(?=\p{N})", _JOINT)
+    return F.split(F.lower(joined), rf"[^\p{{L}}\p{{N}}{_MARK}{_JOINT}]+")
 
 
 def template_words(text: Column) -> Column:
-    """The same, but names (capitalized words inside a sentence) begin with a mark."""
-    return plain_words(F.regexp_replace(text, r"\s+(?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;]\s{1,9})", f" {_MARK}"))
+    """The same, but a name (capitalized words in a row inside a sentence, with all that hyphens add) is one word that begins with a mark."""
+    marked = F.regexp_replace(text, r"\s+(?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;]\s{1,9})", f" {_MARK}")
+    return plain_words(F.regexp_replace(marked, rf"(?:-(?=\p{{L}})| {_MARK}?(?=\p{{Lu}}))(?<={_MARK}[\p{{L}}-]{{1,60}}[ -]{_MARK}?)", _JOINT))
+
+
+def _n_plain_words(word: Column) -> Column:
+    """How many plain words a template word stands for."""
+    return F.when(word.startswith(_MARK), F.size(F.split(word, _JOINT))).otherwise(1)
 
 
 def _is_number(word: Column) -> Column:
@@ -103,7 +112,8 @@ def _all_windows(texts: DataFrame, key: str) -> DataFrame:
 def _benchmark_windows(items: DataFrame) -> DataFrame:
     """(item, named, shape, window, item_slots, part, n_windows) of the items of at least six
     different windows.  Both forms of the same words share a ``part``."""
-    windows = _all_windows(items, "item").select("item", "named", "at", "shape", "window", F.col("slots").alias("item_slots"))
+    before = F.aggregate(F.slice("words", 1, F.col("at") - 1), F.lit(1), lambda n, word: n + _n_plain_words(word))
+    windows = _all_windows(items, "item").select("item", "named", before.alias("at"), "shape", "window", F.col("slots").alias("item_slots"))
     parts = windows.where("NOT named").groupBy("item", "at").agg(F.min("window").alias("part"))
     sizes = parts.groupBy("item").agg(F.countDistinct("part").alias("n_windows")).where(F.col("n_windows") > MIN_WORDS - WINDOW)
     return windows.join(parts, ["item", "at"]).join(sizes, "item").drop("at")

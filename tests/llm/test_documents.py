@@ -131,6 +131,19 @@ def test_names_are_found_in_any_case(spark):
     assert leaks_of(spark, [f"{prose(rng, 7)} {anew} {prose(rng, 9)}"], [question]) == {(0, 0): True}
 
 
+def test_values_of_several_words_are_one_placeholder(spark):
+    question = "a merchant from Paris buys 850 sacks of grain and sells 40 of them in Rome for 3 coins each before winter"
+    anew = question.replace("850", "1,200").replace("40", "2.5").replace("Paris", "New York City").replace("Rome", "Stratford-upon-Avon")
+    other = question.replace("850", "1,250,000.75").replace("Paris", "Baden-Baden").replace("Rome", "San Marino")
+    rng = random.Random(7)
+    texts = [f"{prose(rng, n)} {q} {prose(rng, 20)}" for n in range(5) for q in (other, question)]
+    assert leaks_of(spark, texts, [question]) == {(i, 0): i % 2 == 0 for i in range(10)}
+    assert leaks_of(spark, [question], [other]) == {(0, 0): True}
+    assert leaks_of(spark, [anew], [question]) == {(0, 0): True}
+    words = spark.range(1).select(decontaminate.template_words(F.lit(anew)).alias("w")).first().w
+    assert words[3] == "\x01new\x02york\x02city" and words[5] == "1\x02200" and len(words) == len(question.split())
+
+
 def test_languages_of_held_out_texts_and_odd_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     known = docs.where(~language_id.held_out("doc_id"))
