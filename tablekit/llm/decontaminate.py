@@ -4,8 +4,8 @@ Texts become templates: every number, name and unit of measure is replaced by a
 of its type.  Windows of template words of the benchmark are joined with those of the
 documents by hash.  Where a window holds placeholders, the values behind them are compared
 too: a question asked anew gives equal values where the original has equal values, and other
-values where it has others; text that merely has the same shape does not.  Windows that are
-mostly placeholders count only with the benchmark's own values.
+values where it has others, over the whole passage; text that merely has the same shape does
+not.  Windows that are mostly placeholders count only with the benchmark's own values.
 
 Names are known by their capital letters, which change with case and with the words before.
 So windows are also compared with names as plain words, and count if either form matches.
@@ -92,31 +92,33 @@ def _slots(words: Column, codes: Column, at: Column) -> Column:
 
 
 def _all_windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, named, words, at, shape, slots, window) of the windows at every word, with names as
-    placeholders (``named``) and without.  ``shape`` is the hash of the template; ``window`` is the
+    """(key, version, named, words, at, shape, slots, window) of the windows at every word, with
+    names as placeholders (``named``) and without.  ``version`` tells texts that share a key apart.  ``shape`` is the hash of the template; ``window`` is the
     same, or a hash of the values too where the window is mostly placeholders: by its shape alone
     it would match any table or list."""
     forms = [F.struct(F.lit(named).alias("named"), F.array_remove(words(F.col("text")), "").alias("words"))
              for named, words in ((False, plain_words), (True, template_words))]
-    words = texts.select(key, F.inline(F.array(*forms)))
+    words = texts.select(key, F.xxhash64("text").alias("version"), F.inline(F.array(*forms)))
 
     def with_slots(codes: Column) -> Column:
         return F.transform(_windows(codes, 1), lambda x: F.struct(
             x["at"], x["window"].alias("shape"), _slots(F.col("words"), codes, x["at"]).alias("slots")))
 
     literal = F.size(F.filter("slots", lambda s: s.isNull()))
-    return words.select(key, "named", "words", F.inline(bind(_codes(F.col("words")), with_slots))).withColumn(
+    return words.select(key, "version", "named", "words", F.inline(bind(_codes(F.col("words")), with_slots))).withColumn(
         "window", F.when(literal * 2 >= WINDOW, F.col("shape")).otherwise(F.xxhash64("shape", "slots")))
 
 
 def _benchmark_windows(items: DataFrame) -> DataFrame:
-    """(item, named, shape, window, item_slots, part, n_windows) of the items of at least six
-    different windows.  Both forms of the same words share a ``part``."""
-    before = F.aggregate(F.slice("words", 1, F.col("at") - 1), F.lit(1), lambda n, word: n + _n_plain_words(word))
-    windows = _all_windows(items, "item").select("item", "named", before.alias("at"), "shape", "window", F.col("slots").alias("item_slots"))
-    parts = windows.where("NOT named").groupBy("item", "at").agg(F.min("window").alias("part"))
+    """(item, item_version, named, item_at, shape, window, item_slots, part, n_windows) of the items
+    of at least six different windows.  Both forms of the same words share a ``part``."""
+    start = F.aggregate(F.slice("words", 1, F.col("at") - 1), F.lit(1), lambda n, word: n + _n_plain_words(word))
+    windows = _all_windows(items, "item").select(
+        "item", F.col("version").alias("item_version"), "named", F.col("at").alias("item_at"), start.alias("start"),
+        "shape", "window", F.col("slots").alias("item_slots"))
+    parts = windows.where("NOT named").groupBy("item", "item_version", "start").agg(F.min("window").alias("part"))
     sizes = parts.groupBy("item").agg(F.countDistinct("part").alias("n_windows")).where(F.col("n_windows") > MIN_WORDS - WINDOW)
-    return windows.join(parts, ["item", "at"]).join(sizes, "item").drop("at")
+    return windows.join(parts, ["item", "item_version", "start"]).join(sizes, "item").drop("start")
 
 
 def _held_whole(source: DataFrame, items: DataFrame) -> DataFrame | None:
@@ -142,12 +144,18 @@ def _held_whole(source: DataFrame, items: DataFrame) -> DataFrame | None:
     return held.join(F.broadcast(whole) if small else whole, "whole").select("id", "item").distinct()
 
 
-def _same_question(item_slots: Column, slots: Column) -> Column:
+def _values(item_slots: Column, slots: Column) -> Column:
+    """The item's values in a window, each with the value that stands in its place."""
+    return F.filter(F.arrays_zip(item_slots.alias("old"), slots.alias("new")), lambda p: p["old"].isNotNull())
+
+
+def _same_question(values: Column) -> Column:
     """Whether equal values of the item stand for equal values here, and others for others."""
-    filled = F.filter(F.arrays_zip(item_slots.alias("old"), slots.alias("new")), lambda p: p["old"].isNotNull())
-    pairs = F.size(F.array_distinct(filled))
-    return (F.size(F.array_distinct(F.transform(filled, lambda p: p["old"]))) == pairs) & (
-        F.size(F.array_distinct(F.transform(filled, lambda p: p["new"]))) == pairs)
+    def different(side: str) -> Column:
+        return F.size(F.array_distinct(F.transform(values, lambda p: p[side])))
+
+    pairs = F.size(F.array_distinct(values))
+    return (different("old") == pairs) & (different("new") == pairs)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -178,12 +186,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     sampled = source.select("id", F.explode(F.concat(samples(plain_words(F.col("text"))), samples(template_words(F.col("text"))))).alias("shape"))
     noticed = stored(sampled.join(bounded(sought.select("shape").distinct()), "shape", "left_semi").select("id").distinct(), "noticed")
-    hits = _all_windows(source.join(noticed, "id", "left_semi"), "id").select("id", "named", "window", "slots").join(bounded(sought.drop("shape")), ["named", "window"])
+    windows = _all_windows(source.join(noticed, "id", "left_semi"), "id").select("id", "version", "named", "at", "window", "slots")
+    hits = windows.join(bounded(sought.drop("shape")), ["named", "window"])
+    # The windows of one passage lie as far from each other here as in the item.
+    passages = hits.groupBy("id", "version", "item", "item_version", "n_windows", "named", (F.col("at") - F.col("item_at")).alias("place")).agg(
+        F.collect_set(F.struct("part", (F.col("item_slots") == F.col("slots")).alias("equal"))).alias("parts"),
+        F.flatten(F.collect_set(_values(F.col("item_slots"), F.col("slots")))).alias("values"))
     found = (
-        hits.where(_same_question(F.col("item_slots"), F.col("slots")))
+        passages.select("id", "item", "n_windows", _same_question(F.col("values")).alias("same"), F.inline("parts"))
+        .where("equal OR same")
         .groupBy("id", "item", "n_windows")
-        .agg(F.countDistinct("part").alias("n_matched"),
-             F.countDistinct(F.when(F.col("item_slots") == F.col("slots"), F.col("part"))).alias("n_equal"))
+        .agg(F.countDistinct("part").alias("n_matched"), F.countDistinct(F.when(F.col("equal"), F.col("part"))).alias("n_equal"))
     )
     enough = MIN_WORDS - WINDOW + 1
     leaks = found.where(F.col("n_matched") >= enough).select("id", "item", "n_matched", "n_windows", (F.col("n_equal") < enough).alias("changed"))

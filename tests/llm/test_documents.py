@@ -100,7 +100,7 @@ def test_reparameterized_questions_are_found(spark):
             (6, question[:40]), (7, other_shape)]
     items = spark.createDataFrame([(9, question), (8, None), (7, "too short")], "item_id long, text string")
     got = {r.doc_id: r.changed for r in decontaminate.find_leaks(made(spark, rows), items).collect()}
-    assert got.get(1) is False and got.get(2) is True and not {3, 4, 5, 6} & set(got)
+    assert got.get(1) is False and got.get(2) is True and not {3, 4, 5, 6, 7} & set(got)
     assert decontaminate.find_leaks(made(spark, rows).limit(0), items).count() == 0
 
 
