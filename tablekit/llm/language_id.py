@@ -4,7 +4,7 @@ A text is a vector of character n-gram frequencies (one to four bytes of the low
 text, hashed to a fixed number of dimensions), weighted by inverse document frequency and
 scaled to length one.  Each language is described by several centroids, found by clustering
 its examples, since texts of one language come in several kinds.  The closest centroid by
-cosine decides; a text that is much farther from it than that centroid's examples are is
+cosine decides; a text that is much farther from it than examples of similar length are is
 rejected as belonging to none of the languages.
 """
 
@@ -26,8 +26,10 @@ DIMENSIONS = 4096
 UNKNOWN = "und"
 # Each text takes a row of DIMENSIONS counts, however short it is.
 COUNTED_TOGETHER = 256
-# Texts of fewer n-grams (about 15 letters) are too short to be rejected by their distance.
-TELLING_NGRAMS = 60
+# The cosine grows with the length of a text, so what is usual is measured at these numbers of n-grams.
+LENGTHS = (40, 80, 160, 320, 640, 1280, 2560, 5120)
+# A text is rejected below this share of what all but a twentieth of the examples reach at its length.
+LEAST_SHARE = 0.6
 
 # Digits, punctuation and control characters count as blanks.
 _LETTERS = np.arange(256, dtype=np.uint32)
@@ -56,25 +58,36 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-9)
 
 
-def _cluster(x: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
-    """(unit centroids, cluster of each row) of unit vectors, started from far-apart rows."""
+def _cluster(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
+    """Unit centroids of unit vectors, started from far-apart rows."""
     centres = _unit(x.mean(axis=0, keepdims=True))
     while len(centres) < min(k, len(x)):
         centres = np.vstack([centres, x[(x @ centres.T).max(axis=1).argmin()]])
     for _ in range(rounds):
         own = (x @ centres.T).argmax(axis=1)
         centres = np.array([_unit(x[own == c].mean(axis=0)) if (own == c).any() else centres[c] for c in range(len(centres))])
-    return centres, (x @ centres.T).argmax(axis=1)
+    return centres
+
+
+def _shortened(counts: np.ndarray, length: int, rng: np.random.Generator) -> np.ndarray:
+    """Counts like those of texts of at most ``length`` n-grams, drawn from the given ones."""
+    share = np.minimum(1, length / np.maximum(counts.sum(axis=1), 1))
+    row, column = np.nonzero(counts)
+    out = np.zeros_like(counts)
+    out[row, column] = rng.binomial(counts[row, column].astype(np.int64), share[row])
+    return out
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """Centroids with their languages, weights of the dimensions, and for every centroid the
-    cosine below which a text is rejected: a third of what its least typical example reaches."""
+    cosines below which a text is rejected (``limits``), by its number of different n-grams
+    (``sizes``).  Between these the limit is interpolated."""
 
     languages: list[str]
     weights: np.ndarray
     centroids: np.ndarray
+    sizes: np.ndarray
     limits: np.ndarray
 
     @classmethod
@@ -82,16 +95,21 @@ class LanguageModel:
         """Learn from n-gram counts of labelled texts."""
         weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
         x = _unit(np.sqrt(counts) * weights)
-        names, centroids, limits = [], [np.zeros((0, DIMENSIONS), dtype=np.float32)], []
+        names, centroids, sizes, limits = [], [np.zeros((0, DIMENSIONS), dtype=np.float32)], [], []
         labels = np.array(languages, dtype=object)
+        rng = np.random.default_rng(0)
         for name in sorted(set(languages)):
-            own = x[labels == name]
-            centres, cluster = _cluster(own, clusters)
-            near = (own * centres[cluster]).sum(axis=1)
+            centres = _cluster(x[labels == name], clusters)
+            usual = [(0.0, 0.0)]
+            for length in LENGTHS:
+                short = _shortened(counts[labels == name], length, rng)
+                near = (_unit(np.sqrt(short) * weights) @ centres.T).max(axis=1)
+                usual.append((np.median((short > 0).sum(axis=1)), np.quantile(near, 0.05)))
             names += [name] * len(centres)
             centroids.append(centres)
-            limits += [near.min() / 3] * len(centres)
-        return cls(names, weights, np.vstack(centroids).astype(np.float32), np.array(limits, dtype=np.float32))
+            sizes += [[size for size, _ in usual]] * len(centres)
+            limits += [[LEAST_SHARE * cosine for _, cosine in usual]] * len(centres)
+        return cls(names, weights, np.vstack(centroids).astype(np.float32), np.array(sizes), np.array(limits))
 
     def predict(self, counts: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
         """(language, cosine from 0 to 1, rejected) of every row of counts."""
@@ -100,7 +118,8 @@ class LanguageModel:
         near = _unit(np.sqrt(counts) * self.weights) @ self.centroids.T
         best = near.argmax(axis=1)
         score = near[np.arange(len(best)), best]
-        return [self.languages[b] for b in best], np.clip(score, 0, 1).astype(float), (score < self.limits[best]) & (counts.sum(axis=1) >= TELLING_NGRAMS)
+        limit = np.array([np.interp(n, self.sizes[b], self.limits[b]) for n, b in zip((counts > 0).sum(axis=1), best, strict=True)])
+        return [self.languages[b] for b in best], np.clip(score, 0, 1).astype(float), score < limit
 
 
 def _sampled_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +148,7 @@ def train(docs: DataFrame, text_column: str = "text", label_column: str = "lang"
     # Copies share a hash, so each text counts once.
     sample = labelled.where(F.col("text").rlike(r"\p{L}")).join(F.broadcast(share), "lang").where(draw < F.col("share"))
     rows = sample.select("text", "lang").distinct().mapInArrow(_sampled_counts, "lang string, counts binary").limit(2 * examples).collect()
+    rows.sort()
     counts = np.array([np.frombuffer(r.counts, dtype=np.float32) for r in rows]).reshape(-1, DIMENSIONS)
     return LanguageModel.fit(counts, [r.lang for r in rows], clusters)
 

@@ -154,6 +154,17 @@ def test_languages_of_held_out_texts_and_odd_rows(spark, sf001):
     rows = {r.doc_id: r.f for r in odd.select("doc_id", language_id.language_of(F.col("text"), model).alias("f")).collect()}
     assert all(r.rejected for r in rows.values())
     assert all(rows[i].lang == "und" and rows[i].score == 0 for i in (1, 2, 3, 5))
+    # Sentences in other languages and random letters, made up for the test.
+    foreign = ["La mattina dopo il vecchio pescatore uscì di casa prima dell'alba e camminò lungo la spiaggia fino alla sua barca",
+               "Następnego ranka stary rybak wyszedł z domu przed świtem i poszedł wzdłuż plaży do swojej łodzi",
+               "Seuraavana aamuna vanha kalastaja lähti kotoa ennen aamunkoittoa ja käveli rantaa pitkin veneelleen",
+               "stary rybak wyszedł z domu",
+               "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz ", k=150))]
+    rejected = lambda df: [r.f.rejected for r in df.select(language_id.language_of(F.col("text"), model).alias("f")).collect()]
+    assert all(rejected(made(spark, list(enumerate(foreign)))))
+    for length in (8, 30, 120, 500):
+        starts = docs.where(language_id.held_out("doc_id")).select(F.substring("text", 1, length).alias("text")).where(r"text RLIKE '\\p{L}'")
+        assert sum(rejected(starts)) <= 0.01 * starts.count()
     empty = language_id.train(known.limit(0))
     assert odd.select(language_id.language_of(F.lit("text"), empty).alias("f")).first().f.rejected
 
