@@ -132,6 +132,12 @@ def _new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _one_by_one(archives: DataFrame) -> DataFrame:
+    """The list of archives dealt to as many tasks.  The list is small but its archives are not: a
+    given number keeps Spark from joining the tasks."""
+    return archives.repartition(max(1, archives.count()), "name")
+
+
 def normalize_archives(archives: DataFrame) -> DataFrame:
     """Rewrite archives so that each record is a gzip member, with an index file beside them.
 
@@ -140,12 +146,12 @@ def normalize_archives(archives: DataFrame) -> DataFrame:
     the records before the damage are kept.
     """
     folder = _new_folder(archives.sparkSession, "archive-records")
-    return stored(archives.repartition("name").mapInArrow(partial(_normalize, folder=folder), MANIFEST), "archives")
+    return stored(_one_by_one(archives).mapInArrow(partial(_normalize, folder=folder), MANIFEST), "archives")
 
 
 def read_records(archives: DataFrame) -> DataFrame:
     """type, fields (a map with lower-case names) and block of every record of normalized archives."""
-    return archives.repartition("name").mapInArrow(_read, "type string, fields map<string,string>, block binary")
+    return _one_by_one(archives).mapInArrow(_read, "type string, fields map<string,string>, block binary")
 
 
 def write_pages(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html", least_bytes: int = 1000) -> DataFrame:

@@ -6,6 +6,7 @@ import io
 import random
 
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from tablekit.llm.web_archive import normalize_archives, read_record, read_records, record_bytes, write_pages
 
@@ -31,6 +32,13 @@ def test_round_trip_with_copies_and_odd_rows(spark):
         assert r.fields.get("warc-refers-to") == ("<urn:page:3>" if i in (1, 2) else None)
 
 
+def test_archives_are_dealt_to_several_tasks(spark):
+    pages = spark.range(80).selectExpr("id page_id", "'u' url", "string(id) html").repartition(8)
+    archives = normalize_archives(write_pages(pages))
+    assert len(archives.inputFiles()) > 1
+    assert read_records(archives).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_records(normalize_archives(write_pages(pages))).count() == 0
