@@ -17,6 +17,12 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(ISO_DAY), iso).when(text.rlike(US_DAY), us)
 
 
+def year_of(text: Column) -> Column:
+    """The year of ``YYYY-MM-DD...`` or ``MM/DD/YYYY`` text; NULL when neither form fits."""
+    iso, us = F.regexp_extract(text, ISO_DAY, 1), F.regexp_extract(text, US_DAY, 3)
+    return F.when(iso != "", iso).when(us != "", us).cast("int")
+
+
 def hour_of(text: Column) -> Column:
     """The whole number before ':' in ``H:MM`` text when it is an hour 0..23, else NULL."""
     h = (F.regexp_extract(text, r"^\s*([0-9]{1,2}):", 1)).try_cast("int")

@@ -91,6 +91,37 @@ def rank_by_value(
     )
 
 
+def rank_by_measures(df: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str = "rank") -> DataFrame:
+    """Rank rows within each group by several numeric measures, the greatest first: 1 plus the
+    number of rows that are ahead in the first measure in which two rows differ.  Ties share a
+    rank; NULL measures come last.
+
+    Rows are first counted per group and combination of measures, which combines equal rows on each
+    task.  The combinations are sorted by range, so a group of any size spans many tasks, and what
+    the tasks before counted for a group is added to each task's own running count.
+    """
+    by = list(keys) + list(measures)
+    order = [col(k) for k in keys] + [col(m).desc_nulls_last() for m in measures]
+    counts = df.groupBy(*[col(c) for c in by]).agg(F.count(F.lit(1)).alias("_tk_n"))
+    sliced = pinned(counts.repartitionByRange(*order).withColumn("_tk_pid", F.spark_partition_id()))
+    groups = [col(k) for k in keys]
+    totals = sliced.groupBy("_tk_pid", *groups).agg(F.sum("_tk_n").alias("_tk_total"))
+    earlier = Window.partitionBy(*groups).orderBy("_tk_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_tk_pid", *[col(k).alias(f"_tk_g{i}") for i, k in enumerate(keys)],
+                            F.coalesce(F.sum("_tk_total").over(earlier), F.lit(0)).alias("_tk_offset"))
+    ahead = Window.partitionBy("_tk_pid", *groups).orderBy(*order[len(keys):]).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_tk_ahead", F.coalesce(F.sum("_tk_n").over(ahead), F.lit(0)))
+    same_task = local["_tk_pid"] == offsets["_tk_pid"]
+    for i, k in enumerate(keys):
+        same_task = same_task & local[k].eqNullSafe(offsets[f"_tk_g{i}"])
+    ranks = local.join(offsets, same_task).select(
+        *[local[c].alias(f"_tk_r{i}") for i, c in enumerate(by)], (1 + F.col("_tk_ahead") + F.col("_tk_offset")).cast("int").alias(name))
+    same = F.lit(True)
+    for i, c in enumerate(by):
+        same = same & df[c].eqNullSafe(ranks[f"_tk_r{i}"])
+    return df.join(ranks, same).select(*[df[c] for c in df.columns], name)
+
+
 def grouped_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
     """Number rows 1..n within each group in ``order`` (ascending, NULLs first; end it
     with a unique column) without gathering a group in one task.

@@ -11,9 +11,11 @@ from pyspark.sql import types as T
 
 from tablekit.catalog.tables import derive_schema
 from tablekit.functions.cleaning import fill_strings
-from tablekit.functions.dates import hour_of, parse_day
+from tablekit.functions.dates import hour_of, parse_day, year_of
+from tablekit.history import loads
 from tablekit.operators import aggregate, relational as rel
 from tablekit.operators.reuse import persisted, with_counters
+from tablekit.operators.window import rank_by_measures
 from tablekit.session import checkpoint_root, read_table, scratch_path
 from tablekit.sinks.files import fingerprint, write
 from tablekit.sources.files import read_json, read_parquet, read_xml
@@ -211,6 +213,44 @@ def collisions_approx_street_counts(spark, root, rsd: float = 0.01):
     )
 
 
+def collisions_history_load(spark, root, store=None):
+    """Append each crash year's reports to a versioned table, then replace its contents with the
+    distinct reports.  Returns every loaded row with the versions between which it was live."""
+    store = store or scratch_path(spark, "collisions-history")
+    c = _collisions(spark, root)
+    loads.create(spark, store, c.schema)
+    loads.append(spark, store, c, each=year_of(F.col("crash_date")))
+    loads.replace(spark, store, c.distinct())
+    return loads.history(spark, store)
+
+
+def publish_by_year(spark, reports: DataFrame, store: str) -> None:
+    """Publish reports in a versioned table with a directory per crash year."""
+    dated = reports.withColumn("crash_year", year_of(F.col("crash_date")))
+    loads.create(spark, store, dated.schema, partition_by="crash_year")
+    loads.append(spark, store, dated)
+
+
+def reload_year(spark, store: str, delivery: DataFrame, year: int) -> DataFrame:
+    """Load a corrected delivery of one year into the published table, replacing that year only,
+    and return the table.  The files of all other years stay as they are."""
+    loads.replace_partitions(spark, store, delivery.withColumn("crash_year", year_of(F.col("crash_date"))), [year])
+    return loads.as_of(spark, store)
+
+
+def collision_crossing_ranking(spark, root):
+    """Street crossings per district, ranked by persons injured, then killed.  The two streets of a
+    crossing count in either order, and republished reports count once, at their highest."""
+    on, cross = (F.upper(F.trim(c)) for c in ("on_street_name", "cross_street_name"))
+    reports = _collisions(spark, root).where((on != "") & (cross != "")).groupBy(
+        "borough", F.least(on, cross).alias("street_1"), F.greatest(on, cross).alias("street_2"), "collision_id").agg(
+        F.max(F.coalesce("number_of_persons_injured", F.lit(0))).alias("injured"),
+        F.max(F.coalesce("number_of_persons_killed", F.lit(0))).alias("killed"))
+    crossings = reports.groupBy("borough", "street_1", "street_2").agg(
+        F.count(F.lit(1)).alias("collisions"), F.sum("injured").alias("injured"), F.sum("killed").alias("killed"))
+    return rank_by_measures(crossings, ["borough"], ["injured", "killed"], "danger_rank")
+
+
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)
 # Each statement restates a job over the raw tables, registered as views by name.
 
@@ -290,3 +330,24 @@ UNION ALL
 SELECT 'vehicle', vehicle_type_code1, count(*), CAST(sum(number_of_persons_injured) AS BIGINT) FROM c
 GROUP BY vehicle_type_code1
 """
+
+CRASH_YEAR = r"""CAST(coalesce(nullif(regexp_extract(crash_date, '^(\d{4})-\d{2}-\d{2}', 1), ''),
+  nullif(regexp_extract(crash_date, '^\d{2}/\d{2}/(\d{4})$', 1), '')) AS INTEGER)"""
+HISTORY_LOAD_SQL = f"""
+WITH years AS (SELECT y, row_number() OVER (ORDER BY y NULLS LAST) AS version
+               FROM (SELECT DISTINCT {CRASH_YEAR} AS y FROM collisions)),
+last AS (SELECT count(*) + 1 AS version FROM years)
+SELECT c.*, years.version AS valid_from, last.version AS valid_to
+FROM collisions c JOIN years ON years.y IS NOT DISTINCT FROM {CRASH_YEAR}, last
+UNION ALL
+SELECT d.*, last.version, NULL FROM (SELECT DISTINCT * FROM collisions) d, last
+"""
+CROSSING_RANKING_SQL = """
+WITH r AS (SELECT borough, least(a, b) AS street_1, greatest(a, b) AS street_2, collision_id,
+             max(coalesce(number_of_persons_injured, 0)) AS injured, max(coalesce(number_of_persons_killed, 0)) AS killed
+           FROM (SELECT *, upper(trim(on_street_name)) AS a, upper(trim(cross_street_name)) AS b FROM collisions)
+           WHERE a <> '' AND b <> '' GROUP BY ALL),
+c AS (SELECT borough, street_1, street_2, count(*) AS collisions, CAST(sum(injured) AS BIGINT) AS injured,
+             CAST(sum(killed) AS BIGINT) AS killed FROM r GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY borough ORDER BY injured DESC, killed DESC) AS INTEGER) AS danger_rank FROM c
+"""
