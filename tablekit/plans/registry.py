@@ -9,7 +9,7 @@ never overrides a newer change, and replaying a batch changes nothing.
 
 Storage.  The registry lives under one root folder:
 
-* ``states/`` - append-only state rows: the airline's columns, the deciding key
+* ``states*/`` - append-only state rows: the airline's columns, the deciding key
   ``(decided_at, change_id)``, ``deleted`` (a tombstone keeps the deciding key of a
   delete, so an older message delivered later cannot bring the airline back),
   ``valid_from`` (the version that produced the row) and the ``commit_token`` of the run
@@ -21,6 +21,12 @@ Storage.  The registry lives under one root folder:
   log is written last, so a run that
   stops early leaves only rows that no audit entry names, which readers ignore, and a
   rerun writes its own rows under a new token;
+* ``current/`` - snapshots of every airline's last state, each named by the log entry of the
+  version it belongs to.  A commit reads the newest one and the states since, never older versions.
+  It writes a new one once the changes since outnumber the airlines, so all snapshots together
+  take about as much room as the states;
+* ``generations/`` - which folder holds the states, one row per compaction.  A compaction copies
+  the committed rows into few files of a new folder and then names that folder here;
 * ``landed/`` - the feed messages taken in, partitioned by ``batch_no``.
 
 ``valid_to`` is derived when reading (the next state of the same airline), so adding a
@@ -48,7 +54,8 @@ REGISTRY = [KEY] + VALUES + ["updated_at"]
 STATE = REGISTRY + ["decided_at", "change_id", "deleted"]
 AUDIT_SCHEMA = (
     "version bigint, committed_at timestamp_ntz, operation string, inserted bigint, updated bigint, "
-    "deleted bigint, live_rows bigint, written_rows bigint, feed_batch bigint, source string, commit_token string"
+    "deleted bigint, live_rows bigint, written_rows bigint, feed_batch bigint, source string, commit_token string, "
+    "snapshot string"
 )
 DEFAULT_AS_OF_TIME = dt.datetime(2024, 3, 15, 12, 0, 0)
 
@@ -196,9 +203,12 @@ def version_counts(spark: SparkSession, states: DataFrame, commits: DataFrame, f
 # ---------------------------------------------------------------- stored registry
 
 
-def states_path(root: str) -> str:
-    """Folder of the registry's state rows."""
-    return f"{root}/states"
+def states_path(spark: SparkSession, root: str) -> str:
+    """Folder of the registry's state rows: that of the last compaction, if there was one."""
+    if not _exists(spark, f"{root}/generations"):
+        return f"{root}/states"
+    last = spark.read.parquet(f"{root}/generations").orderBy(F.col("number").desc()).first()
+    return f"{root}/{last.folder}"
 
 
 def audit_path(root: str) -> str:
@@ -208,7 +218,7 @@ def audit_path(root: str) -> str:
 
 def read_states(spark: SparkSession, root: str) -> DataFrame:
     """Committed state rows: those whose (valid_from, commit_token) the audit names."""
-    states = spark.read.parquet(states_path(root))
+    states = spark.read.parquet(states_path(spark, root))
     log = read_audit(spark, root).select(
         F.col("version").alias("_v"), F.col("commit_token").alias("_t"))
     cond = (states["valid_from"] == log["_v"]) & (states["commit_token"] == log["_t"])
@@ -258,6 +268,36 @@ def state_at(spark: SparkSession, root: str, version: int, include_deleted: bool
     return out.select(*STATE)
 
 
+def current_states(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
+    """Each airline's last state, deleted airlines included, with the version that produced it.
+    Read from the newest snapshot and the states committed since."""
+    newest = read_audit(spark, root).where(F.col("snapshot").isNotNull()).orderBy(F.col("version").desc()).first()
+    s = read_states(spark, root)
+    if newest is not None:
+        snapshot = spark.read.parquet(f"{root}/current/{newest.snapshot}")
+        s = s.where(F.col("valid_from") > newest.version).unionByName(snapshot)
+    if only is not None:
+        s = s.join(only.select(KEY).distinct(), KEY, "left_semi")
+    return _latest(s)
+
+
+def _latest(states: DataFrame) -> DataFrame:
+    """Each airline's last row of ``states``."""
+    others = [c for c in STATE if c != KEY]
+    best = states.groupBy(KEY).agg(F.max(F.struct("valid_from", *others)).alias("b"))
+    return best.select(KEY, *[F.col(f"b.{c}").alias(c) for c in others], F.col("b.valid_from").alias("valid_from"))
+
+
+def _snapshot_due(spark: SparkSession, root: str, new_rows: int) -> bool:
+    """Whether the changes since the newest snapshot outnumber the airlines in it."""
+    log = read_audit(spark, root)
+    newest = log.where(F.col("snapshot").isNotNull()).orderBy(F.col("version").desc()).first()
+    if newest is None:
+        return True
+    since = log.where(F.col("version") > newest.version).agg(F.sum(F.expr("inserted + updated + deleted"))).first()[0] or 0
+    return since + new_rows > newest.live_rows
+
+
 def registry_at(spark: SparkSession, root: str, version: int, last: int | None = None) -> DataFrame:
     """The live registry at a version; an unknown version raises ``ValueError``.
     ``last`` is the last committed version when the caller already knows it."""
@@ -265,6 +305,8 @@ def registry_at(spark: SparkSession, root: str, version: int, last: int | None =
         last = committed_version(spark, root)
     if last is None or version < 0 or version > last:
         raise ValueError(f"unknown registry version {version} (last is {last})")
+    if version == last:
+        return current_states(spark, root).where(~F.col("deleted")).select(*REGISTRY)
     return state_at(spark, root, version).select(*REGISTRY)
 
 
@@ -276,10 +318,14 @@ def registry_at_time(spark: SparkSession, root: str, when: dt.datetime) -> DataF
     return registry_at(spark, root, 0 if version is None else version)
 
 
-def _write_versions(states: DataFrame, root: str, token: str) -> None:
-    """Append state rows under a run's commit token (visible once the audit names it)."""
+def _write_versions(states: DataFrame, root: str, token: str) -> DataFrame:
+    """Append state rows under a run's commit token (visible once the audit names it) and
+    return them as stored."""
+    spark = states.sparkSession
+    folder = states_path(spark, root)
     states.select(*STATE, "valid_from", F.lit(token).alias("commit_token")).hint("rebalance") \
-        .write.mode("append").parquet(states_path(root))
+        .write.mode("append").parquet(folder)
+    return spark.read.parquet(folder).where(F.col("commit_token") == token).select(*STATE, "valid_from")
 
 
 def _new_token() -> str:
@@ -288,18 +334,18 @@ def _new_token() -> str:
     return uuid.uuid4().hex
 
 
-def _recount(spark: SparkSession, root: str, versions: DataFrame, pending_token: str | None = None,
-             last: int | None = -1) -> DataFrame:
-    """Live rows per version recounted from the stored states (committed rows, plus
-    those of the run being committed when ``pending_token`` is given)."""
-    h = with_valid_to(_stored(spark, root, pending_token, last)).where(~F.col("deleted"))
+def _recount(states: DataFrame, versions: DataFrame, first: int = 0, base_live: int = 0) -> DataFrame:
+    """Live rows per version from ``first`` on, recounted from stored states.  These may be of some
+    airlines only, if they include each one's state before ``first``: the others don't change, and
+    ``base_live`` counts all that were live then."""
+    h = with_valid_to(states).where(~F.col("deleted"))
     events = h.select(F.col("valid_from").alias("version"), F.lit(1).alias("d")).unionByName(
         h.where(F.col("valid_to").isNotNull()).select(F.col("valid_to").alias("version"), F.lit(-1).alias("d"))
-    )
+    ).where(F.col("version") >= first)
     deltas = events.groupBy("version").agg(F.sum("d").alias("d"))
     allv = versions.select("version").unionByName(deltas.select("version")).distinct()
     run = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-    counted = allv.join(deltas, "version", "left").withColumn("live", F.sum(F.coalesce("d", F.lit(0))).over(run))
+    counted = allv.join(deltas, "version", "left").withColumn("live", base_live + F.sum(F.coalesce("d", F.lit(0))).over(run))
     return versions.select("version").join(counted.select("version", F.col("live").cast("bigint")), "version")
 
 
@@ -314,19 +360,6 @@ def _checked(audit_rows: DataFrame, recount: DataFrame) -> DataFrame:
     return joined.where(guard).select(*audit_rows.columns)
 
 
-def _stored(spark: SparkSession, root: str, pending_token: str | None, last: int | None = -1) -> DataFrame:
-    """Committed state rows plus those written under ``pending_token``; ``last`` is the
-    committed version when the caller knows it (None: nothing committed yet)."""
-    if last == -1:
-        last = committed_version(spark, root)
-    committed = read_states(spark, root) if last is not None else None
-    if pending_token is None:
-        return committed
-    pending = spark.read.parquet(states_path(root)).where(F.col("commit_token") == pending_token).select(
-        *STATE, "valid_from")
-    return pending if committed is None else committed.unionByName(pending)
-
-
 def _live_at(spark: SparkSession, root: str, version: int) -> int:
     row = read_audit(spark, root).where(F.col("version") == version).select("live_rows").first()
     return 0 if row is None else row[0]
@@ -341,8 +374,8 @@ def commit_batches(spark: SparkSession, root: str, airlines: DataFrame, feed: Da
     a stopped run leaves nothing visible and a rerun starts from the last committed
     version.  Versions already committed are never recomputed.  Before the audit is
     written, the live rows recorded for each new version are checked against a
-    recount of the stored states, and any difference fails the run.  The work of a
-    run follows its batches and the state of the airlines they touch.
+    recount of the states stored for the airlines it touches, and any difference fails
+    the run.  A run reads its batches and the current registry, not its history.
     """
     last, merged = progress(spark, root)
     pending = feed.where(F.col("batch_no") > merged)
@@ -377,21 +410,32 @@ def _commit(spark: SparkSession, root: str, airlines: DataFrame, pending: DataFr
         first, base_live = 0, 0
     else:
         msgs = messages(pending)
-        seed = state_at(spark, root, last, include_deleted=True, only=msgs)
-        new_states = build_states(seed, msgs, last)
+        seed = current_states(spark, root, only=msgs)
+        new_states = build_states(seed.drop("valid_from"), msgs, last)
         first, base_live = last + 1, _live_at(spark, root, last)
-    _write_versions(new_states, root, token)
-    written = spark.read.parquet(states_path(root)).where(F.col("commit_token") == token).select(*STATE, "valid_from")
-    states = written
+    states = written = _write_versions(new_states, root, token)
     if last is not None:
-        touched = seed.join(written.select(KEY).distinct(), KEY, "left_semi").withColumn(
-            "valid_from", F.lit(last).cast("bigint"))
-        states = touched.unionByName(written)
+        states = seed.join(written.select(KEY).distinct(), KEY, "left_semi").unionByName(written)
     audit = version_counts(spark, states, commits, first, base_live).withColumns({
         "feed_batch": feed_batch.cast("bigint"), "source": F.lit(source).cast("string"), "commit_token": F.lit(token)})
-    recount = _recount(spark, root, audit.select("version"), token, last)
-    _checked(audit, recount).coalesce(1).write.mode("append").parquet(audit_path(root))
-    return committed_version(spark, root)
+    return _log(spark, root, audit, states, written, first, base_live)
+
+
+def _log(spark: SparkSession, root: str, audit: DataFrame, states: DataFrame, written: DataFrame, first: int, base_live: int) -> int:
+    """Check the new versions and make them visible, with a snapshot if one is due.  Returns the
+    last version."""
+    rows = _checked(audit, _recount(states, audit.select("version"), first, base_live)).collect()  # one row per version
+    if not rows:
+        return committed_version(spark, root)
+    last = max(r.version for r in rows)
+    snapshot = None
+    if first == 0 or _snapshot_due(spark, root, sum(r.inserted + r.updated + r.deleted for r in rows)):
+        snapshot = rows[0].commit_token
+        known = written if first == 0 else current_states(spark, root).unionByName(written)
+        _latest(known).hint("rebalance").write.parquet(f"{root}/current/{snapshot}")
+    entries = spark.createDataFrame(rows, audit.schema).withColumn("snapshot", F.when(F.col("version") == last, F.lit(snapshot).cast("string")))
+    entries.coalesce(1).write.mode("append").parquet(audit_path(root))
+    return last
 
 
 def build_registry(spark: SparkSession, root_dir: str, store: str | None = None, upto: int | None = None) -> str:
@@ -413,7 +457,7 @@ def restore(spark: SparkSession, root: str, version: int) -> int:
         raise ValueError(f"unknown registry version {version}")
     new_version = last + 1
     old = state_at(spark, root, version, include_deleted=True)
-    now = state_at(spark, root, last, include_deleted=True)
+    now = current_states(spark, root)
     o, n = old.alias("o"), now.alias("n")
     j = o.join(n, F.col(f"o.{KEY}") == F.col(f"n.{KEY}"), "full_outer")
     same = None
@@ -431,17 +475,41 @@ def restore(spark: SparkSession, root: str, version: int) -> int:
         F.lit(new_version).cast("bigint").alias("valid_from"),
     )
     token = _new_token()
-    _write_versions(rows, root, token)
+    written = _write_versions(rows, root, token)
     commit = spark.createDataFrame([(new_version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                                    "version bigint, committed_at timestamp_ntz")
-    states = now.withColumn("valid_from", F.lit(last).cast("bigint")).unionByName(
-        spark.read.parquet(states_path(root)).where(F.col("commit_token") == token).select(*STATE, "valid_from"))
-    audit = version_counts(spark, states, commit, new_version, _live_at(spark, root, last)).withColumns(
+    states = now.unionByName(written)
+    live = _live_at(spark, root, last)
+    audit = version_counts(spark, states, commit, new_version, live).withColumns(
         {"operation": F.lit("RESTORE"), "feed_batch": F.lit(merged).cast("bigint"),
          "source": F.lit(None).cast("string"), "commit_token": F.lit(token)})
-    recount = _recount(spark, root, audit.select("version"), token)
-    _checked(audit, recount).coalesce(1).write.mode("append").parquet(audit_path(root))
-    return new_version
+    return _log(spark, root, audit, states, written, new_version, live)
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Merge the state files of all commits into few files.  No version changes.
+
+    The rows are copied to a new folder, which takes over when the last step names it; a run that
+    stops before leaves the registry as it was.  The old files stay, for readers that still use
+    them; nothing reads them afterwards."""
+    number = spark.read.parquet(f"{root}/generations").count() + 1 if _exists(spark, f"{root}/generations") else 1
+    folder = f"states-{_new_token()}"
+    log = F.broadcast(read_audit(spark, root).select(F.col("version").alias("valid_from"), "commit_token"))  # one row per version
+    states = spark.read.parquet(states_path(spark, root))
+    states.join(log, ["valid_from", "commit_token"], "left_semi").select(states.columns).hint("rebalance").write.parquet(f"{root}/{folder}")
+    spark.createDataFrame([(number, folder)], "number long, folder string").coalesce(1).write.mode("append").parquet(f"{root}/generations")
+
+
+def live_spans(states: DataFrame) -> DataFrame:
+    """One row per airline and unbroken run of versions in which it is live with the same values,
+    with the run's first version (valid_from) and the version after its last (valid_to, NULL if it
+    goes on)."""
+    w = Window.partitionBy(KEY).orderBy("valid_from")
+    same = F.coalesce(~F.lag("deleted").over(w), F.lit(False)) & ~F.col("deleted")
+    for c in VALUES + ["updated_at"]:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
+    changes = states.withColumn("_same", same).where(~F.col("_same"))
+    return with_valid_to(changes).where(~F.col("deleted")).select(*REGISTRY, "valid_from", "valid_to")
 
 
 def change_log(spark: SparkSession, root: str) -> DataFrame:
@@ -458,7 +526,7 @@ def write_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every version newest first: live rows recounted from storage and rows written;
     the job fails if any recorded count differs from the recount."""
     audit = read_audit(spark, root)
-    recount = _recount(spark, root, audit.select("version"))
+    recount = _recount(read_states(spark, root), audit.select("version"))
     checked = _checked(audit.drop("commit_token"), recount)
     return checked.select("version", "live_rows", "written_rows").orderBy(F.col("version").desc())
 
@@ -470,7 +538,7 @@ def publish(spark: SparkSession, root: str, target: str) -> DataFrame:
     atomic per job, so an existing folder is complete); nothing is deleted."""
     last = committed_version(spark, root)
     folder = f"{target}/version={last}"
-    current = state_at(spark, root, last).select(*REGISTRY)
+    current = registry_at(spark, root, last, last)
     if not _exists(spark, folder):
         current.write.mode("error").partitionBy("active").parquet(folder)
     return spark.read.schema(current.schema).parquet(folder).select(*REGISTRY)
@@ -550,22 +618,62 @@ def registry_changes_between_versions(spark: SparkSession, root_dir: str, before
     return changes_between(spark, build_registry(spark, root_dir), before, after)
 
 
-def registry_daily_refresh(spark: SparkSession, root_dir: str, upto: int = 182,
-                           store: str | None = None, published: str | None = None) -> DataFrame:
+def registry_daily_refresh(spark: SparkSession, root_dir: str, upto: int = 182, store: str | None = None,
+                           published: str | None = None, days_a_commit: int = 30) -> DataFrame:
     """The daily entry point: land pending feed batches (each once), merge each as a
     new version, validate recorded against recounted rows, and publish the current
-    registry partitioned by ``active`` under ``<published>/version=<v>``.  Rerunning a finished day changes nothing; a
-    stopped run resumes from the last committed version."""
+    registry partitioned by ``active`` under ``<published>/version=<v>``.
+
+    Called every day, it merges that day's batch.  A run that has many days to catch up with
+    commits ``days_a_commit`` of them at a time; one that is stopped resumes after its last
+    commit.  Rerunning a finished day changes nothing."""
     store = store or scratch_path(spark, "registry")
     published = published or f"{store}/published"
-    feed = read_table(spark, root_dir, "airline_feed")
-    land_batches(spark, feed, f"{store}/landed", progress(spark, store)[1], upto)
-    landed = spark.read.schema(feed.schema).parquet(f"{store}/landed")
-    last = commit_batches(spark, store, read_table(spark, root_dir, "airlines"), landed, upto)
+    airlines, feed = (read_table(spark, root_dir, name) for name in ("airlines", "airline_feed"))
+    last, merged = progress(spark, store)
+    while last is None or merged < upto:
+        until = min(merged + days_a_commit, upto)
+        land_batches(spark, feed, f"{store}/landed", merged, until)
+        landed = spark.read.schema(feed.schema).parquet(f"{store}/landed")
+        last = commit_batches(spark, store, airlines, landed, until)
+        merged = until
     publish(spark, store, published)
     return registry_at(spark, store, last, last)
 
 
+def registry_compaction(spark: SparkSession, root_dir: str, batches_a_commit: int = 30) -> DataFrame:
+    """Commit all feed batches, some at a time as a job that catches up would, then merge the many
+    state files.  Returns, from the merged files, when each airline was live with which values."""
+    store = scratch_path(spark, "registry")
+    airlines, feed = (read_table(spark, root_dir, name) for name in ("airlines", "airline_feed"))
+    last = feed.agg(F.max("batch_no")).first()[0] or 0
+    for upto in [*range(batches_a_commit, last, batches_a_commit), last]:
+        commit_batches(spark, store, airlines, feed, upto)
+    compact(spark, store)
+    return live_spans(read_states(spark, store))
+
+
+def registry_active_by_country(spark: SparkSession, root_dir: str) -> DataFrame:
+    """Live and active airlines of every country at every version of the registry.
+
+    Each span of versions in which an airline is unchanged counts up at its first version and down
+    after its last, so the work follows the changes; sums over the versions give the counts."""
+    store = build_registry(spark, root_dir)
+    spans = live_spans(read_states(spark, store)).select(
+        F.upper(F.trim("country")).alias("country"), (F.upper(F.trim("active")).eqNullSafe("Y")).cast("long").alias("active"),
+        F.explode(F.array(F.struct(F.col("valid_from").alias("version"), F.lit(1).alias("d")),
+                          F.struct(F.col("valid_to").alias("version"), F.lit(-1).alias("d")))).alias("e"))
+    changes = spans.where("e.version IS NOT NULL").groupBy("country", "e.version").agg(
+        F.sum("e.d").alias("airlines"), F.sum(F.col("e.d") * F.col("active")).alias("active"))
+    last = committed_version(spark, store)
+    every = changes.select("country").distinct().select("country", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))).alias("version"))
+    nothing = F.lit(0).cast("long")
+    both = changes.unionByName(every.withColumns({"airlines": nothing, "active": nothing})).groupBy("country", "version").agg(
+        F.sum("airlines").alias("airlines"), F.sum("active").alias("active"))
+    run = Window.partitionBy("country").orderBy("version")  # one row per version
+    return both.select("version", "country", F.sum("airlines").over(run).alias("airlines"), F.sum("active").over(run).alias("active"))
+
+
 def land_batches(spark: SparkSession, feed: DataFrame, target: str, after: int, upto: int) -> None:
     """Land the messages of batches ``after+1..upto`` once each (copies dropped).
     Messages already in ``target`` are skipped one by one, so rows that reach a batch late
@@ -641,6 +749,23 @@ FROM live l LEFT JOIN t USING (version)
 ORDER BY version DESC
 """
 
+_SPANS = _VERSION_STATES + """,
+i AS (SELECT *, version - row_number() OVER (
+        PARTITION BY airline_id, name, alias, iata, icao, callsign, country, active, updated_at ORDER BY version) AS island FROM s),
+spans AS (SELECT airline_id, name, alias, iata, icao, callsign, country, active, updated_at,
+                 CAST(min(version) AS BIGINT) AS valid_from, CAST(nullif(max(version), 182) + 1 AS BIGINT) AS valid_to
+          FROM i GROUP BY airline_id, name, alias, iata, icao, callsign, country, active, updated_at, island)
+"""
+LIVE_SPANS_SQL = _SPANS + "SELECT * FROM spans"
+
+ACTIVE_BY_COUNTRY_SQL = _VERSION_STATES + """,
+c AS (SELECT version, upper(trim(country)) AS country, count(*) AS airlines,
+             count(*) FILTER (WHERE upper(trim(active)) = 'Y') AS active FROM s GROUP BY ALL)
+SELECT CAST(vs.version AS BIGINT) AS version, k.country, coalesce(c.airlines, 0) AS airlines, coalesce(c.active, 0) AS active
+FROM vs CROSS JOIN (SELECT DISTINCT country FROM c) k
+LEFT JOIN c ON c.version = vs.version AND c.country IS NOT DISTINCT FROM k.country
+"""
+
 CHANGES_BETWEEN_90_AND_91_SQL = """
 SELECT coalesce(a.airline_id, b.airline_id) AS airline_id,
        CASE WHEN b.airline_id IS NULL THEN 'deleted' WHEN a.airline_id IS NULL THEN 'inserted' ELSE 'updated' END AS change,

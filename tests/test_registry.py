@@ -97,7 +97,7 @@ def test_resumed_runs_equal_one_run(spark, tables, tmp_dir):
     R.commit_batches(spark, one, airlines, feed)
     for upto in (1, 1, 3, 5, 5):
         R.commit_batches(spark, steps, airlines, feed, upto)
-    audit = lambda s: sorted(tuple(r) for r in R.read_audit(spark, s).drop("committed_at", "commit_token").collect())
+    audit = lambda s: sorted(tuple(r) for r in R.read_audit(spark, s).drop("committed_at", "commit_token", "snapshot").collect())
     assert audit(one) == audit(steps)
     assert registry_rows(R.registry_at(spark, steps, 5)) == model(5)
 
@@ -206,3 +206,43 @@ def test_changes_between_versions(spark, tables, tmp_dir):
             expected[aid] = "updated"
     got = {r.airline_id: r.change for r in R.changes_between(spark, store, 1, 2).collect()}
     assert got == expected and got
+
+
+def data_files(folder):
+    return {os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_compaction_keeps_every_version(spark, tables, tmp_dir):
+    airlines, feed = tables
+    store = os.path.join(tmp_dir, "reg")
+    for batch in (1, 2, 4):
+        R.commit_batches(spark, store, airlines, feed, batch)
+    log = registry_rows(R.read_audit(spark, store))
+    spans = registry_rows(R.live_spans(R.read_states(spark, store)))
+    before = data_files(R.states_path(spark, store))
+    # What a compaction leaves that stops before its last step.
+    spark.range(3).write.parquet(f"{store}/states-stopped")
+    for _ in range(2):
+        R.compact(spark, store)
+        assert len(data_files(R.states_path(spark, store))) < len(before)
+        assert registry_rows(R.live_spans(R.read_states(spark, store))) == spans
+        assert registry_rows(R.read_audit(spark, store)) == log
+    assert R.commit_batches(spark, store, airlines, feed) == 5
+    for version in range(6):
+        assert registry_rows(R.registry_at(spark, store, version)) == model(version)
+
+
+def test_commits_read_the_current_state_only(spark, tables, tmp_dir):
+    airlines, feed = tables
+    store = os.path.join(tmp_dir, "reg")
+    for batch in range(1, 6):
+        R.commit_batches(spark, store, airlines, feed, batch)
+        assert registry_rows(R.registry_at(spark, store, batch)) == model(batch)
+    snapshots = [r.version for r in R.read_audit(spark, store).where("snapshot IS NOT NULL").collect()]
+    assert 1 in snapshots and len(snapshots) < 5
+    # States older than the newest snapshot are no longer read.
+    newest = max(snapshots)
+    kept = R.read_states(spark, store).where(F.col("valid_from") > newest)
+    current = R.current_states(spark, store)
+    assert current.where(F.col("valid_from") > newest).count() == kept.select("airline_id").distinct().count()
+    assert R.write_audit(spark, store).count() == 6
