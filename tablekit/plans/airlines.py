@@ -7,15 +7,19 @@ writes at all, under a fresh scratch folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
 from tablekit.catalog import tables
 from tablekit.functions.cleaning import normalized_flag
+from tablekit.functions.lineage import split_part
 from tablekit.functions.text import register_swap_case
 from tablekit.history import scd
 from tablekit.operators import aggregate, relational as rel
 from tablekit.operators.joins import join, with_lookup_literal
+from tablekit.operators.relational import rename_columns
+from tablekit.plans.api_status import latest_fleet
 from tablekit.plans.registry import latest_message, latest_upserts
 from tablekit.session import read_table, scratch_database, scratch_path, unique_name
 from tablekit.sinks.files import file_inventory, fingerprint, partition_inventory, write, write_csv
@@ -304,6 +308,20 @@ def airline_registry_publish(spark, root):
     return table
 
 
+# Further columns of the public directory, as SQL over its other columns.
+FLEET_COLUMNS = ("fleet_size * fleet_age AS fleet_years",)
+
+
+def airline_directory_publish(spark, root, more: Sequence[str] = FLEET_COLUMNS):
+    """Publish the registry under its public column names, with each airline's latest fleet figures
+    and the service that gave them, as a catalog table.  ``more`` adds columns written as SQL."""
+    fleet = latest_fleet(read_table(spark, root, "api_calls"))
+    directory = rename_columns(_airlines(spark, root), {"name": "Airline_Name", "active": "Status"}).join(fleet, "airline_id", "left")
+    service = {"service": split_part(F.col("url"), "/", 2), "api_version": split_part(F.col("url"), "/", 3)}
+    table = directory.selectExpr("*", *more).withColumns(service).drop("url")
+    return tables.save_as_table(table, scratch_database(spark, "directory"), "airline_directory")
+
+
 # ---------------------------------------------------------------- row changes
 
 
@@ -460,3 +478,16 @@ UNION ALL
 SELECT airline_id, name, alias, iata, icao, callsign, country, active, changed_at FROM latest
 """
 ADOPT_HISTORY_SQL = "SELECT *, CAST(0 AS BIGINT) AS valid_from, CAST(NULL AS BIGINT) AS valid_to FROM airlines"
+
+DIRECTORY_SQL = """
+WITH good AS (SELECT * FROM (SELECT *, CASE WHEN json_valid(body) THEN body ELSE replace(body, chr(39), '"') END AS j
+                             FROM api_calls WHERE status_code = 200) WHERE json_valid(j)),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY airline_id ORDER BY requested_at DESC, call_id DESC) AS n
+                     FROM good WHERE json_extract(j, '$.airline_id') IS NOT NULL) WHERE n = 1),
+d AS (SELECT a.*, CAST(json_extract(j, '$.fleet.size') AS INTEGER) AS fleet_size,
+             CAST(json_extract(j, '$.fleet.avg_age_years') AS DOUBLE) AS fleet_age, url
+      FROM airlines a LEFT JOIN f ON f.airline_id = a.airline_id)
+SELECT airline_id, name AS Airline_Name, alias, iata, icao, callsign, country, active AS Status, updated_at, fleet_size, fleet_age,
+       fleet_size * fleet_age AS fleet_years, nullif(split_part(url, '/', 3), '') AS service, nullif(split_part(url, '/', 4), '') AS api_version
+FROM d
+"""

@@ -24,6 +24,18 @@ def api_calls_parse(spark: SparkSession, root: str) -> DataFrame:
     return parse_calls(read_table(spark, root, "api_calls"))
 
 
+def latest_fleet(calls: DataFrame) -> DataFrame:
+    """Per airline, from its latest good call: fleet_size (NULL unless a whole number), fleet_age
+    (NULL unless a number) and the call's url.  The latest is found by partial aggregation."""
+    parsed = F.from_json("body", "fleet struct<size: variant, avg_age_years: variant>", {"allowSingleQuotes": "true"})
+    good = calls.where(parse_status(F.col("status_code"), F.col("body"))["error"].isNull())
+    best = good.groupBy("airline_id").agg(F.max(F.struct("requested_at", "call_id", "url", "body")).alias("call")).select("airline_id", "call.*")
+    size, age = (F.to_json(parsed["fleet"][name]) for name in ("size", "avg_age_years"))
+    return best.select(
+        "airline_id", F.when(size.rlike(r"^-?\d+$"), size.try_cast("int")).alias("fleet_size"),
+        F.when(age.rlike(r"^-?\d"), age.try_cast("double")).alias("fleet_age"), "url")
+
+
 STATUS_URL = "https://registry.example.invalid/v2/airlines/{id}?fields=status,fleet,routes"
 
 

@@ -68,15 +68,16 @@ def employee_salary_ranks(spark, root):
 def employee_salary_pivot(spark, root):
     """Salary and bonus totals with one column pair per state, a row per department.  Rows
     without a state are left out.  Spark ignores the case of column names, so of
-    states that differ only in case the later ones get a number behind their names."""
+    states that differ only in case the later ones are numbered (NY_salary, ny_2_salary)."""
     e = _distinct(spark, root).where("state IS NOT NULL")
     states = aggregate.distinct_values(e, "state")
     table = aggregate.pivot_sum(e, "department", "state", states, {"salary": "salary", "bonus": "bonus"})
     seen = Counter()
-    names = []
-    for name in table.columns:
-        seen[name.lower()] += 1
-        names.append(name if seen[name.lower()] == 1 else f"{name}_{seen[name.lower()]}")
+    names = ["department"]
+    for state in states:
+        seen[state.lower()] += 1
+        number = seen[state.lower()]
+        names += [f"{state if number == 1 else f'{state}_{number}'}_{measure}" for measure in ("salary", "bonus")]
     return table.toDF(*names)
 
 

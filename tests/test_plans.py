@@ -109,7 +109,17 @@ def test_salary_pivot_matches_grouped_sums(spark, sf001):
             sel = e[in_dept & (e.state == state)]
             exp = (None if sel.salary.isna().all() else int(sel.salary.sum()),
                    None if sel.bonus.isna().all() else int(sel.bonus.sum()))
-            assert (d[f"{state}_salary{suffix[state]}"], d[f"{state}_bonus{suffix[state]}"]) == exp, (row.department, state)
+            assert (d[f"{state}{suffix[state]}_salary"], d[f"{state}{suffix[state]}_bonus"]) == exp, (row.department, state)
+
+
+def test_salary_pivot_numbers_states_that_differ_in_case(spark, tmp_dir):
+    rows = [(1, "Ann", "Sales", "ny", 10, 30, 1), (2, "Bo", "Sales", "NY", 20, 30, None), (3, "Cy", None, "Ny", 30, 30, 3), (4, "Di", "IT", None, 1, 1, 1)]
+    spark.createDataFrame(rows, "employee_id long, employee_name string, department string, state string, salary long, age long, bonus long") \
+        .write.parquet(f"{tmp_dir}/employees.parquet")
+    out = employees.employee_salary_pivot(spark, tmp_dir)
+    assert out.columns == ["department", "NY_salary", "NY_bonus", "Ny_2_salary", "Ny_2_bonus", "ny_3_salary", "ny_3_bonus"]
+    assert rows_of(out) == rows_of(spark.createDataFrame(
+        [("Sales", 20, None, None, None, 10, 1), (None, None, None, 30, 3, None, None)], out.schema))
 
 
 def test_quantiles_are_within_rank_tolerance(spark, sf001):
