@@ -100,6 +100,7 @@ def rank_by_measures(df: DataFrame, keys: Sequence[str], measures: Sequence[str]
     task.  The combinations are sorted by range, so a group of any size spans many tasks, and what
     the tasks before counted for a group is added to each task's own running count.
     """
+    df = pinned(df)
     by = list(keys) + list(measures)
     order = [col(k) for k in keys] + [col(m).desc_nulls_last() for m in measures]
     counts = df.groupBy(*[col(c) for c in by]).agg(F.count(F.lit(1)).alias("_tk_n"))
