@@ -11,6 +11,7 @@ are in no manifest.  Archives are processed as streams, so a task holds one reco
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import io
 import uuid
@@ -28,7 +29,9 @@ from tablekit.llm.stored import stored
 from tablekit.session import read_table, scratch_path
 
 MANIFEST = "folder string, name string, n_records long"
+NORMALIZED = pa.schema([("folder", pa.string()), ("name", pa.string()), ("n_records", pa.int64()), ("source", pa.string()), ("n_lost", pa.int64())])
 ROWS_AT_ONCE = 200
+LONGEST_LINE = 1 << 20
 
 
 def record_bytes(fields: dict[str, str], block: bytes) -> bytes:
@@ -39,22 +42,23 @@ def record_bytes(fields: dict[str, str], block: bytes) -> bytes:
 
 def read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes] | None:
     """The next record as (fields in lower case, block); None at the end and where the rest of
-    the archive is cut off."""
+    the archive can't be inflated.  Lines that belong to no record are skipped, and so are records
+    whose length can't be read."""
     try:
-        line = stream.readline()
-        while line in (b"\r\n", b"\n"):
-            line = stream.readline()
-        if not line.startswith(b"WARC/"):
-            return None
-        fields = {}
-        while (line := stream.readline().rstrip(b"\r\n")):
-            name, _, value = line.decode("utf-8", "replace").partition(":")
-            fields[name.strip().lower()] = value.strip()
-        size = int(fields.get("content-length", 0))
-        block = stream.read(size)
-        return (fields, block) if len(block) == size else None
-    except (EOFError, zlib.error):
-        return None
+        while line := stream.readline(LONGEST_LINE):
+            if not line.startswith(b"WARC/"):
+                continue
+            fields = {}
+            while (line := stream.readline(LONGEST_LINE).rstrip(b"\r\n")):
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                fields[name.strip().lower()] = value.strip()
+            size = fields.get("content-length", "0")
+            if size.isascii() and size.isdigit():
+                block = stream.read(int(size))
+                return (fields, block) if len(block) == int(size) else None
+    except (EOFError, OverflowError, gzip.BadGzipFile, zlib.error):
+        pass
+    return None
 
 
 def _page_record(page: dict) -> bytes:
@@ -63,6 +67,7 @@ def _page_record(page: dict) -> bytes:
     fields = {
         "WARC-Type": "response" if page["refers_to"] is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{page['id']}>",
+        "WARC-Date": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Payload-Digest": f"sha1:{page['digest']}",
         "WARC-Payload-Length": str(page["size"]),
         "Content-Type": "application/http; msgtype=response",
@@ -105,7 +110,10 @@ def _normalize(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Re
                     offset += len(member)
             with target.open_output_stream(f"{path}/{name}.index", compression=None) as out:
                 out.write("".join(index).encode())
-            yield pa.RecordBatch.from_pylist([{"folder": folder, "name": name, "n_records": len(index)}])
+            known = archive["n_records"]
+            lost = None if known is None else max(0, known - len(index))
+            done = {"folder": folder, "name": name, "n_records": len(index), "source": archive["name"], "n_lost": lost}
+            yield pa.RecordBatch.from_pylist([done], schema=NORMALIZED)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,12 +149,14 @@ def _one_by_one(archives: DataFrame) -> DataFrame:
 def normalize_archives(archives: DataFrame) -> DataFrame:
     """Rewrite archives so that each record is a gzip member, with an index file beside them.
 
-    ``archives`` and the result have the columns folder, name and n_records.  Archives that
-    already have a member per record are rewritten alike.  If the end of an archive is missing,
-    the records before the damage are kept.
+    ``archives`` and the result have the columns folder, name and n_records (in ``archives`` NULL if
+    not known).  Archives that already have a member per record are rewritten alike.  From damaged
+    archives all records are kept that can be read: those before the place where the compressed data
+    break off or are wrong, and those behind stray lines.  The result also tells the name of each
+    archive's ``source`` and ``n_lost``, how many of its records are missing.
     """
     folder = _new_folder(archives.sparkSession, "archive-records")
-    return stored(_one_by_one(archives).mapInArrow(partial(_normalize, folder=folder), MANIFEST), "archives")
+    return stored(_one_by_one(archives).mapInArrow(partial(_normalize, folder=folder), f"{MANIFEST}, source string, n_lost long"), "archives")
 
 
 def read_records(archives: DataFrame) -> DataFrame:

@@ -52,7 +52,31 @@ def test_cut_archive_keeps_whole_records(spark, tmp_path):
     done = normalize_archives(archives)
     got = [r.fields["warc-record-id"] for r in read_records(done).collect()]
     assert 0 < len(got) < 4 and got == [f"<r{i}>" for i in range(len(got))]
-    folder, name, _ = done.first()
+    folder, name, n_records, _, n_lost = done.first()
+    assert n_records == len(got) and n_records + n_lost == 4
     store, path = fs.FileSystem.from_uri(f"{folder}/{name}")
     with store.open_input_stream(path, compression=None) as f:
         assert read_record(io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(f.read()))))[0]["warc-record-id"] == "<r0>"
+
+
+def test_damaged_archives_keep_what_can_be_read(spark, tmp_path):
+    # Deliberately damaged input, four records each.
+    records = [record_bytes({"WARC-Type": "response", "WARC-Record-ID": f"<r{i}>"}, b"text\r\n" * 50) for i in range(4)]
+    whole = gzip.compress(b"".join(records))
+    no_length = records[1].replace(b"Content-Length: 300", b"Content-Length: many")
+    files = {
+        "checksum": whole[:-8] + b"\0\0\0\0" + whole[-4:],
+        "trailing": whole + b"something else",
+        "stray": gzip.compress(records[0] + b"a stray line\r\n" + b"".join(records[1:])),
+        "length": gzip.compress(records[0] + no_length + records[2] + records[3]),
+        "other": b"no archive at all",
+        "empty": b"",
+    }
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    archives = spark.createDataFrame([(f"file://{tmp_path}", name, 4 if name != "empty" else None) for name in files],
+                                     "folder string, name string, n_records long")
+    done = normalize_archives(archives)
+    assert {r.source: (r.n_records, r.n_lost) for r in done.collect()} == {
+        "checksum": (4, 0), "trailing": (4, 0), "stray": (4, 0), "length": (3, 1), "other": (0, 4), "empty": (0, None)}
+    assert read_records(done).count() == 15
