@@ -48,24 +48,27 @@ PERMISSIVE = ("mit", "apache", "bsd", "isc", "cc0", "cc-by-4", "unlicense", "zli
 _WORDS = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
 
-def parse_expression(text: str) -> list[frozenset[str]]:
-    """The choices that a licence expression leaves, each a set of licences that hold together.
+def parse_expression(text: str) -> tuple[set[str], bool]:
+    """The licences that an expression names, and whether one of the choices it leaves is made of
+    permissive licences only.
 
     ``with`` binds an exception to its licence and binds most, then ``and``, then ``or``.
     Reading stops at the first word that can't continue the expression, so trailing prose is
-    harmless; a missing closing parenthesis is supplied.  Nothing readable gives no choice.
+    harmless; a missing closing parenthesis is supplied.  Nothing readable names nothing.  The
+    choices are never listed: (a or b) and (c or d) and so on leaves twice as many with each pair.
     """
-    values: list[list[frozenset[str]]] = []
+    values: list[tuple[set[str], bool]] = []
     waiting: list[str] = []
 
     def apply() -> None:
-        operator, right, left = waiting.pop(), values.pop(), values.pop()
-        if operator == "or":
-            values.append(list(dict.fromkeys(left + right)))
-        elif operator == "and":
-            values.append(list(dict.fromkeys(a | b for a in left for b in right)))
-        else:
-            values.append([frozenset(f"{x} with {y}" for x in a for y in b) for a in left for b in right])
+        operator, (right, right_free), (left, left_free) = waiting.pop(), values.pop(), values.pop()
+        if operator == "with":
+            exception = " or ".join(sorted(right))
+            values.append(({f"{name} with {exception}" for name in left}, left_free))
+            return
+        more, less = (left, right) if len(left) > len(right) else (right, left)
+        more.update(less)
+        values.append((more, (left_free or right_free) if operator == "or" else (left_free and right_free)))
 
     operand_next = True
     for token in TOKEN.findall(text.lower()):
@@ -81,7 +84,7 @@ def parse_expression(text: str) -> list[frozenset[str]]:
             waiting.append(token)
             operand_next = True
         elif token not in BINDS and token not in "()" and operand_next:
-            values.append([frozenset([token])])
+            values.append(({token}, token.startswith(PERMISSIVE)))
             operand_next = False
         else:
             break
@@ -93,7 +96,7 @@ def parse_expression(text: str) -> list[frozenset[str]]:
             waiting.pop()
         else:
             apply()
-    return values[-1] if values else []
+    return values[-1] if values else (set(), False)
 
 
 @lru_cache(maxsize=1)
@@ -110,17 +113,21 @@ def scan(text: str) -> dict:
     words = text.encode("utf-8", "replace").translate(_WORDS).split()
     flat = f" {b' '.join(words).decode('utf-8', 'replace')} "
     places, base, other, tagged = [], set(), set(), False
+    at = word = 0  # the blank before a word, and the word's number
     for end, phrase in _automaton().iter(flat):
         if phrase in PHRASES:
-            places.append(flat.count(" ", 0, end - len(phrase)) - 1)
+            start = end - len(phrase) - 1
+            word += flat.count(" ", at, start) - flat.count(" ", start, at)
+            at = start
+            places.append(word)
             base.add(PHRASES[phrase])
         elif phrase == TAG:
             tagged = True
         else:
             other.add(NOTICES[phrase])
-    choices = [c for found in EXPRESSION.findall(text) for c in parse_expression(found)] if tagged else []
-    named = {name for choice in choices for name in choice}
-    permissive = any(all(name.startswith(PERMISSIVE) for name in choice) for choice in choices) if choices else None
+    expressions = [e for e in map(parse_expression, EXPRESSION.findall(text) if tagged else []) if e[0]]
+    named = set().union(*(names for names, _ in expressions))
+    permissive = any(free for _, free in expressions) if expressions else None
     # A machine-readable tag is certain; a phrase that names the licence nearly so; other notices less.
     score = 1.0 if named else 0.9 if base else 0.6 if other else 0.0
     return {
