@@ -128,18 +128,19 @@ def create_tables_from_specs(spark: SparkSession, specs: DataFrame, database: st
     brought to the driver, which issues the DDL.
     """
     ordered = specs.withColumn("_order", F.monotonically_increasing_id()).orderBy("_order")
+    existing = {t.name.lower() for t in spark.catalog.listTables(database)}
     results = []
     for row in ordered.select("tablename", "schema").collect():
         name = (row.tablename or "").strip()
         status, n_columns = "invalid", None
         if NAME_RULE.match(name):
-            existing = {t.name.lower() for t in spark.catalog.listTables(database)}
             if name.lower() in existing:
                 status = "exists"
             else:
                 try:
                     created = create_table(spark, database, name, row.schema or "")
                     status, n_columns = "created", len(created.schema.fields)
+                    existing.add(name.lower())
                 except (ParseException, AnalysisException, ValueError):
                     status = "invalid"
         results.append((row.tablename, row.schema, status, n_columns))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablekit.session import scratch_path
+
 # Timestamp text forms that round-trip microseconds exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -121,15 +123,38 @@ def read_text(spark: SparkSession, path: str, recursive: bool = True) -> DataFra
     return spark.read.text(path, recursiveFileLookup=recursive)
 
 
+def read_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
+    """All lines under path, read once and numbered.
+
+    Columns: line, _source (file URI), _size (of the file), _block (where the part of the file
+    that held the line begins) and _seq, which follows line order within a part; a file's first
+    line is the one with the least _seq in the part that begins at 0.  Files of any size are split
+    over tasks.  The lines are written to the shared scratch folder, so that all steps see the same
+    numbers however often they read them, and many small files are opened only once.  Lines end
+    at ``line_break``, by default at any of the usual ones.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True, lineSep=line_break).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_source"), F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_seq"))
+    folder = scratch_path(spark, "lines")
+    lines.write.parquet(folder)
+    return spark.read.schema(lines.schema).parquet(folder)
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """One ``value`` row per line, with each line exactly as stored, including a leading
-    byte-order mark (the line reader would drop it).  Each file is read whole and split
-    on line breaks, so it suits many small files; a line break ending the file does
-    not add an empty last line."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    parts = F.split(F.col("value"), "\n", -1)
-    trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select(F.explode(trimmed).alias("value"))
+    byte-order mark.  A line break ending a file does not add an empty last line.
+
+    The line reader drops the mark, but not from the file's size: a file with one is three bytes
+    longer than its lines and their breaks.  (A file that holds nothing else has no line.)"""
+    lines = read_lines(spark, path, line_break="\n")
+    files = lines.groupBy(F.col("_source").alias("_file")).agg(
+        (F.max("_size") - F.sum(F.octet_length("line") + 1) >= 2).alias("_marked"),
+        F.min(F.when(F.col("_block") == 0, F.col("_seq"))).alias("_first"))
+    marked = files.where("_marked").select("_file", "_first")
+    first = (F.col("_source") == F.col("_file")) & (F.col("_seq") == F.col("_first"))
+    joined = lines.join(marked, first, "left")
+    return joined.select(F.when(F.col("_file").isNotNull(), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("value"))
 
 
 def read_json(

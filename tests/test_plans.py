@@ -4,10 +4,12 @@ and jobs without an exact SQL form checked against brute-force Python."""
 import json
 import math
 import os
+import re
 
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql.types import StructType
 
 from tablekit.plans import airlines, api_status, collisions, employees, registry, specs
 from tests.conftest import duck_rows, rows_of
@@ -176,8 +178,23 @@ def test_fake_data_is_stable_and_bounded(spark, sf001):
 def test_table_specs_outcomes(spark, sf001):
     out = specs.table_specs_create(spark, sf001).collect()
     assert len(out) == 40
-    assert {r.status for r in out} <= {"created", "exists", "invalid"}
-    assert all((r.n_columns is None) == (r.status != "created") for r in out)
+    created = set()
+    for r in out:
+        name = r.tablename.strip().lower()
+        if re.fullmatch(r"[a-z_][a-z0-9_]*", name) is None:
+            expected = "invalid"
+        elif name in created:
+            expected = "exists"
+        else:
+            try:
+                n = len(StructType.fromDDL(r.schema))
+            except Exception:
+                n = 0
+            expected = "created" if n else "invalid"
+            assert r.n_columns == (n or None)
+        created |= {name} if expected == "created" else set()
+        assert r.status == expected, r
+    assert {r.status for r in out} == {"created", "exists", "invalid"}
 
 
 def test_file_layout_jobs(spark, sf001):

@@ -59,6 +59,25 @@ def test_text_readers_and_bom(spark, tmp_dir):
     assert exact == ["﻿first", "", "last"]
 
 
+def test_large_files_are_split_without_losing_headers_or_marks(spark, tmp_dir):
+    lines = {f"{name}.csv": [f"{mark}year{d}month{d}passengers", *(f"{i}{d}May{d}é{i}" for i in range(3000))]
+             for name, d, mark in (("a", ";", "\ufeff"), ("b", "|", ""))}
+    for name, own in lines.items():
+        with open(os.path.join(tmp_dir, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(own) + ("\n" if name == "a.csv" else ""))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "4k")
+        assert spark.read.text(tmp_dir).rdd.getNumPartitions() > 8
+        exact = sorted(r.value for r in read_text_files(spark, tmp_dir).collect())
+        rows = read_delimited(spark, tmp_dir).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert exact == sorted(sum(lines.values(), []))
+    assert sorted((r.file_path, *r.fields) for r in rows) == sorted((f"{n}.csv", str(i), "May", f"é{i}") for n in "ab" for i in range(3000))
+
+
 def _write_files(base, files):
     for rel, text in files.items():
         path = os.path.join(base, rel)
