@@ -1,9 +1,9 @@
 """Judge URLs by an allow and block list, and by rules mined from labelled URLs.
 
-A URL becomes a set of tokens: its scheme, host labels, domain, path words, file ending and
-parameter names.  FP-growth finds token combinations that are frequent among labelled URLs; a
-combination nearly all of whose URLs are bad becomes a block rule, unless part of it is one
-already.  Rules are matched through an inverted index from tokens to rules.
+A URL becomes a set of tokens: its scheme, host, domain, path words and parameter names.  Tokens
+and combinations of tokens nearly all of whose URLs lead to bad pages become block rules, unless
+part of them is one already.  FP-growth finds the combinations that are frequent among bad URLs.
+Rules are matched through an inverted index from each rule's rarest token.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.llm.bind import bind
+from tablekit.llm.quality_rules import text_statistics
+from tablekit.llm.stored import stored
 from tablekit.session import read_table
 
 # Verdict, host and path prefix: a host stands for its subdomains too.
@@ -24,7 +27,6 @@ LISTED = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-BAD = "label=bad"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -64,49 +66,85 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, support: float = 0.0005, confidence: float = 0.8, most_tokens: int = 3) -> DataFrame:
-    """Block rules (rule, tokens, n_tokens) from rows of ``url`` and ``bad``.
+    """Block rules (rule, tokens, anchor) from rows of ``url`` and ``bad``.
 
-    A rule has up to ``most_tokens`` tokens, holds in at least ``support`` of the URLs together
-    with a bad label, and at least ``confidence`` of the URLs with its tokens are bad.  NULL
-    labels count as not bad.  Without bad URLs there are no rules.
+    A rule has up to ``most_tokens`` tokens, is held by bad URLs that make up at least ``support`` of
+    all rows, and at least ``confidence`` of the rows with its tokens are bad.  Its anchor is its
+    rarest token.  NULL labels count as not bad.  Without bad URLs there are no rules.
+
+    Only tokens that make no rule by themselves are combined, and of tokens that occur in exactly
+    the same URLs only one, so long or often repeated URLs don't multiply the combinations.
     """
-    items = labelled.select(F.concat(
-        url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
-    rules = model.associationRules.where(F.array_contains("consequent", BAD)).where(F.size("antecedent") <= most_tokens)
-    rules = rules.select(F.array_sort("antecedent").alias("tokens"), "confidence")
+    urls = stored(labelled.groupBy("url").agg(F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("n_bad"))
+                  .withColumn("tokens", url_tokens(F.col("url"))), "labelled-urls")
+    rows, bad = urls.agg(F.sum("n"), F.sum("n_bad")).first()
+    least = max(1.0, support * (rows or 0))
+    same_urls = (F.count(F.lit(1)), F.sum(F.xxhash64("url").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("url", F.lit(1))))
+    counts = stored(
+        urls.select("url", "n", "n_bad", F.explode("tokens").alias("token")).groupBy("token").agg(
+            F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"), F.struct(*same_urls).alias("where")).where(F.col("n_bad") >= least),
+        "url-tokens")
+    alone = F.col("n_bad") >= confidence * F.col("n")
+    rules = counts.where(alone).select(F.array("token").alias("tokens"), F.col("token").alias("anchor"))
+    mixed = counts.where(~alone).groupBy("where").agg(F.min("token").alias("token"))
+    if bad:
+        held = urls.where("n_bad > 0").select("url", "n_bad", F.explode("tokens").alias("token")).join(mixed, "token")
+        baskets = held.groupBy("url", "n_bad").agg(F.collect_list("token").alias("items"))
+        baskets = baskets.select("items", F.explode(F.sequence(F.lit(1).cast("long"), "n_bad")).alias("copy"))
+        frequent = FPGrowth(itemsCol="items", minSupport=min(1.0, least / bad)).fit(baskets).freqItemsets
+        sets = frequent.where(F.size("items").between(2, most_tokens)).select(F.array_sort("items").alias("tokens"))
+        rarest = sets.select("tokens", F.explode("tokens").alias("token")).join(counts, "token").groupBy("tokens").agg(F.min_by("token", "n").alias("anchor"))
+        found = _held(urls, rarest).groupBy("rule_tokens", "anchor").agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
+        rules = rules.unionByName(found.where(F.col("n_bad") >= confidence * F.col("n")).select(F.col("rule_tokens").alias("tokens"), "anchor"))
     return _minimal(rules)
 
 
+def _held(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """``urls`` (with ``tokens``) beside each rule all of whose tokens they hold."""
+    index = rules.select(F.col("tokens").alias("rule_tokens"), "anchor")
+    beside = urls.withColumn("anchor", F.explode("tokens")).join(index, "anchor")
+    return beside.where(F.size(F.array_except("rule_tokens", "tokens")) == 0)
+
+
 def _minimal(rules: DataFrame) -> DataFrame:
     """Rules of which no part is a rule too."""
-    named = rules.select(F.xxhash64("tokens").alias("rule"), "tokens", F.size("tokens").alias("n_tokens"))
-    index = named.select("rule", "n_tokens", F.explode("tokens").alias("token"))
-    longer = index.select(F.col("rule").alias("longer"), F.col("n_tokens").alias("size"), "token")
-    parts = index.join(longer, "token").where("n_tokens < size").groupBy("longer", "rule", "n_tokens").agg(F.count(F.lit(1)).alias("shared"))
-    return named.join(parts.where("shared = n_tokens").select(F.col("longer").alias("rule")), "rule", "left_anti")
+    named = stored(rules.select(F.xxhash64("tokens").alias("rule"), "tokens", "anchor"), "url-rules")
+    parts = named.select(F.col("tokens").alias("part"), F.col("anchor").alias("token"))
+    longer = named.where(F.size("tokens") > 1).select("rule", "tokens", F.explode("tokens").alias("token")).join(parts, "token")
+    longer = longer.where((F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0))
+    return named.join(longer.select("rule"), "rule", "left_anti")
 
 
 def matching_urls(urls: DataFrame, rules: DataFrame, id_column: str) -> DataFrame:
-    """Ids of URLs that hold all tokens of a rule, by an inverted index from tokens to rules."""
-    index = rules.select("rule", "n_tokens", F.explode("tokens").alias("token"))
-    held = urls.select(F.col(id_column).alias("id"), F.explode(url_tokens(F.col("url"))).alias("token")).join(index, "token")
-    full = held.groupBy("id", "rule", "n_tokens").agg(F.count(F.lit(1)).alias("n")).where("n >= n_tokens")
-    return full.select(F.col("id").alias(id_column)).distinct()
+    """Ids of URLs that hold all tokens of a rule."""
+    tokens = urls.select(F.col(id_column), url_tokens(F.col("url")).alias("tokens"))
+    return _held(tokens, rules).select(id_column).distinct()
+
+
+def visible_text(html: Column) -> Column:
+    """What a reader sees of a page: its text without scripts, styles, comments and tags."""
+    unseen = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
+    return F.regexp_replace(unseen, r"<[^>]*>", " ")
+
+
+def is_poor(html: Column, least_words: int = 10, most_repeated: float = 0.2) -> Column:
+    """Whether a page has next to no text, or text much of which repeats itself.  NULL has none."""
+    return bind(text_statistics(visible_text(html)), lambda s: (s["n_words"] < least_words) | (s["n_repeat_words"] > most_repeated * s["n_words"]))
 
 
-def judge_urls(urls: DataFrame, id_column: str, url_column: str = "url") -> DataFrame:
+def judge_urls(urls: DataFrame, id_column: str, url_column: str = "url", bad_column: str = "bad") -> DataFrame:
     """host, path, rule and verdict (allow or block) of every URL.
 
-    The list decides first.  Its blocked URLs are also the examples from which rules for the
-    rest are mined, so hosts and paths that are mostly blocked are blocked as a whole.  URLs
+    The list decides first.  For the rest, rules are mined from all URLs and whether they led to a
+    bad page, so hosts and paths with mostly bad pages are blocked as a whole.  URLs
     that nothing blocks are allowed, NULL and malformed ones included.  Rows that share an id
     share what the mined rules say.
     """
     host, path = url_parts(F.col("url"))
-    rows = urls.select(F.col(id_column), F.col(url_column).alias("url")).select(id_column, "url", host.alias("host"), path.alias("path"))
+    rows = urls.select(F.col(id_column), F.col(url_column).alias("url"), F.col(bad_column).alias("bad"))
+    rows = stored(rows.select(id_column, "url", "bad", host.alias("host"), path.alias("path")), "urls")
     rows = rows.withColumn("listed", listed_rule(F.col("host"), F.col("path")))
-    rules = mine_rules(rows.select("url", (F.col("listed.verdict") == "block").alias("bad")))
+    rules = mine_rules(rows.select("url", "bad"))
     blocked = matching_urls(rows.where("listed IS NULL"), rules, id_column).withColumn("mined", F.lit("block"))
     return rows.join(blocked, id_column, "left").select(
         id_column, "host", "path", F.col("listed.rule").alias("rule"),
@@ -114,5 +152,6 @@ def judge_urls(urls: DataFrame, id_column: str, url_column: str = "url") -> Data
 
 
 def page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Verdict on the URL of every page."""
-    return judge_urls(read_table(spark, sf_dir, "pages"), "page_id")
+    """Verdict on the URL of every page, with rules mined from the pages' own texts."""
+    pages = read_table(spark, sf_dir, "pages")
+    return judge_urls(pages.select("page_id", "url", is_poor(F.col("html")).alias("bad")), "page_id")

@@ -196,7 +196,7 @@ def test_urls(spark):
     rows = [(1, "http://A.example.com/en/1"), (2, "https://www.example.com/en/"), (3, "http://b.net/es/x?y"), (4, None), (5, "no scheme"),
             (6, "http://x.org?u=http://y"), (7, "http://anet/es/"), (8, "http://b.com")]
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in
-           url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), "page_id").collect()}
+           url_rules.judge_urls(spark.createDataFrame([(*r, False) for r in rows], "page_id long, url string, bad boolean"), "page_id").collect()}
     assert got[1] == ("a.example.com", "/en/1", "example.com/en/", "block")
     assert got[2][2:] == ("www.example.com/en/", "allow") and got[3][2:] == ("net/es/", "block")
     assert got[4][:3] == got[5][:3] == ("", "", None)
