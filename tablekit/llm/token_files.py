@@ -14,6 +14,7 @@ manifest.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -22,6 +23,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,19 +31,47 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablekit.llm.batches import parts, use_small_batches
+from tablekit.llm.bpe_stream import byte_alphabet
 from tablekit.llm.stored import stored
 from tablekit.llm.vocabulary import shared_text, tokenizer_path
 from tablekit.session import read_table, scratch_path
 
 REMEMBERED = 600_000
-# How the word tokenizer cuts an ASCII word: endings after an apostrophe, letters, single digits, signs.
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# Words of printable ASCII signs and Latin letters, which are lower-cased letter by letter.
+LATIN = re.compile(r"[!-~À-ÖØ-öø-įı-ſ]+")
+# How the word tokenizer cuts such a word: endings after an apostrophe, letters, single digits, signs.
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-zß-öø-ſ0-9]+")
+
+
+class PartEncoder:
+    """The merges of a tokenizer that marks the end of each part of a word, as byte pairs.
+
+    The mark is written as a zero byte, so that any number of parts can be encoded as one text: a
+    zero byte ends each part, and a token with the mark ends its ids."""
+
+    def __init__(self, file_text: str):
+        model = json.loads(file_text)["model"]
+        alphabet, mark = byte_alphabet(), model["end_of_word_suffix"]
+        special = {t["content"] for t in json.loads(file_text)["added_tokens"]}
+        ranks = {}
+        self.is_end = np.zeros(max(model["vocab"].values()) + 1, dtype=bool)
+        for token, i in model["vocab"].items():
+            if token not in special:
+                ends = token.endswith(mark)
+                self.is_end[i] = ends
+                ranks[bytes(alphabet[c] for c in token.removesuffix(mark)) + b"\0" * ends] = i
+        self.encoding = tiktoken.Encoding("parts", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, one after another, and where those of each part end."""
+        ids = self.encoding.encode_to_numpy("".join(f"{part}\0" for part in parts))
+        return ids, np.flatnonzero(self.is_end[ids]) + 1
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that lower-cases, drops white space and joins nothing
-    across it.  Words between blanks are encoded once and remembered, and so are the parts of
-    ASCII words, which many words share."""
+    across it.  Words between blanks are encoded once and remembered, and a text's ids are
+    gathered from those of its words."""
 
     def __init__(self, file_text: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
@@ -50,29 +80,61 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.parts = PartEncoder(file_text)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[bytes, int] = {}
+        # The ids of all remembered words, one after another, and where those of each word end.
+        self.ids = np.empty(0, dtype="<u4")
+        self.ends = np.zeros(1, dtype=np.int64)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
-        words = [[t] if any(s in t for s in self.special) else t.replace("\n", " ").split(" ") for t in texts]
-        used = set().union(*words)
-        new = used.difference(self.words)
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
-            self.parts.clear()
-            new = used
-        cut = [ASCII_PARTS.findall(w.lower()) if self._is_plain(w) else [w] for w in new]
-        unknown = list(set().union(*cut).difference(self.parts))
-        for part, made in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self.parts[part] = np.array(made.ids, dtype="<u4").tobytes()
-        part = self.parts.__getitem__
-        self.words.update((w, b"".join(map(part, parts))) for w, parts in zip(new, cut))
-        return [b"".join(map(self.words.__getitem__, w)) for w in words]
-
-    def _is_plain(self, word: str) -> bool:
-        """Printable ASCII without a special token."""
-        return word.isascii() and word.isprintable() and not any(s in word for s in self.special)
+        whole = {i: self._whole(t) for i, t in enumerate(texts) if any(s in t for s in self.special)}
+        coded = [b"" if i in whole else t.encode("utf-8") for i, t in enumerate(texts)]
+        data = np.frombuffer(b" ".join(coded) + b" ", dtype=np.uint8)
+        inside = (data != 0x20) & (data != 0x0A)
+        edges = np.flatnonzero(np.diff(inside, prepend=False))
+        starts, ends = edges[::2], edges[1::2]
+        bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data[inside])]).dictionary_encode()
+        number = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy(zero_copy_only=False)]
+        first, lengths = self.ends[number], self.ends[number + 1] - self.ends[number]
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        made = self.ids[np.arange(before[-1]) + np.repeat(first - before[:-1], lengths)]
+        cuts = before[np.searchsorted(starts, np.cumsum([0, *(len(c) + 1 for c in coded)]))]
+        return [whole[i] if i in whole else made[a:b].tobytes() for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _numbers(self, words: list[bytes]) -> np.ndarray:
+        """The number of each of these different words, which are encoded where they are new."""
+        if len(self.numbers) + len(words) > REMEMBERED:
+            self._forget()
+        known = list(map(self.numbers.get, words))
+        new = [w for w, number in zip(words, known) if number is None]
+        if not new:
+            return np.array(known, dtype=np.int64)
+        latin, others, cut = [], [], []
+        for word in new:
+            text = word.decode("utf-8")
+            if LATIN.fullmatch(text):
+                latin.append(word)
+                cut.append(PARTS.findall(text.lower()))
+            else:
+                others.append(word)
+        ids, ends = self.parts.encode([part for parts in cut for part in parts])
+        self._remember(latin, ids, ends[np.cumsum([len(parts) for parts in cut], dtype=np.int64) - 1])
+        made = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in others], add_special_tokens=False)]
+        self._remember(others, np.array([i for ids in made for i in ids], dtype="<u4"), np.cumsum([len(ids) for ids in made], dtype=np.int64))
+        return np.array(list(map(self.numbers.__getitem__, words)), dtype=np.int64)
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
 
 
 @lru_cache(maxsize=2)
@@ -91,7 +153,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, vocabulary: Broadcast
     ids, offsets = [], [np.zeros(1, dtype="<i8")]
     total = 0
     with store.open_output_stream(f"{path}/{name}.tokens") as out:
-        for batch in parts(batches):
+        for batch in parts(batches, 1500):
             made = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
             lengths = np.array([len(m) // 4 + 1 for m in made], dtype="<i8")
             offsets.append(total + np.cumsum(lengths))
@@ -163,9 +225,10 @@ def read_token_files(manifest: DataFrame, folder: str, id_column: str = "doc_id"
     """One row per document: id, start (tokens of all documents before it), n_tokens and tokens
     (the ids as unsigned little-endian 32-bit integers)."""
     id_type = manifest.schema["ids"].dataType.elementType.simpleString()
-    # The manifest is small but its files are not: a given number keeps Spark from joining the tasks.
+    # The manifest is small but its files are not: a given number keeps Spark from joining the tasks,
+    # and dealing the rows in turn from keeping those that the manifest was made with.
     tasks = max(1, manifest.count())
-    return manifest.repartition(tasks, "name").mapInArrow(partial(_read, folder=folder), f"id {id_type}, start long, n_tokens long, tokens binary").withColumnRenamed("id", id_column)
+    return manifest.repartition(tasks).mapInArrow(partial(_read, folder=folder), f"id {id_type}, start long, n_tokens long, tokens binary").withColumnRenamed("id", id_column)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

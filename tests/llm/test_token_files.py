@@ -1,6 +1,7 @@
 """Token files: exact round trips, global positions and the tokenizer's own ids."""
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablekit.llm.token_files import WordEncoder, read_token_files, write_token_files
@@ -13,7 +14,8 @@ PATH = tokenizer_path("word_bpe_49k.json")
 
 def test_words_encode_as_the_library_does():
     library, own = Tokenizer.from_file(PATH), WordEncoder(open(PATH, encoding="utf-8").read())
-    texts = [*odd_texts(), "It's THE end.\nDon't 12,5!!'s", "İstanbul ΣΑΣ", "a\x00b", "<|startoftext|> x"]
+    texts = [*odd_texts(), "It's THE end.\nDon't 12,5!!'s", "İstanbul ΣΑΣ", "a\x00b", "<|startoftext|> x",
+             "Çà œuvre ÿ ŒUVRE ß İı ſ ŉ", "don't DON'T l'été 'S 12é", "e\u0301 a×b÷c", "\x00", "a</w> </w>"]
     for text, made in zip(texts, own.encode(texts)):
         assert np.frombuffer(made, dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
@@ -34,6 +36,20 @@ def test_round_trip_with_odd_rows(spark):
         at += r.n_tokens
 
 
+def test_several_tasks_read_the_parts(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 50) AS text")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    folder = scratch_path(spark, "token-test")
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        manifest = write_token_files(docs, folder, shared_text(spark, PATH), end_id=1)
+        assert manifest.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    tasks = read_token_files(manifest, folder).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 1
+
+
 def test_empty_table(spark):
     folder = scratch_path(spark, "token-test")
     docs = spark.createDataFrame([], "doc_id long, text string")
