@@ -129,7 +129,8 @@ def visible_text(html: Column) -> Column:
 
 def is_poor(html: Column, least_words: int = 10, most_repeated: float = 0.2) -> Column:
     """Whether a page has next to no text, or text much of which repeats itself.  NULL has none."""
-    return bind(text_statistics(visible_text(html)), lambda s: (s["n_words"] < least_words) | (s["n_repeat_words"] > most_repeated * s["n_words"]))
+    statistics = bind(visible_text(html), text_statistics)
+    return bind(statistics, lambda s: (s["n_words"] < least_words) | (s["n_repeat_words"] > most_repeated * s["n_words"]))
 
 
 def judge_urls(urls: DataFrame, id_column: str, url_column: str = "url", bad_column: str = "bad") -> DataFrame:
