@@ -14,6 +14,7 @@ from tablekit.functions.cleaning import fill_strings
 from tablekit.functions.dates import hour_of, parse_day, year_of
 from tablekit.history import loads
 from tablekit.operators import aggregate, relational as rel
+from tablekit.operators.nearest import is_position, nearest_label
 from tablekit.operators.reuse import persisted, with_counters
 from tablekit.operators.window import rank_by_measures
 from tablekit.session import checkpoint_root, read_table, scratch_path
@@ -251,6 +252,28 @@ def collision_crossing_ranking(spark, root):
     return rank_by_measures(crossings, ["borough"], ["injured", "killed"], "danger_rank")
 
 
+def fill_district(reports: DataFrame) -> DataFrame:
+    """Every report with a district: its own (``source`` 'report'), else that of the nearest report
+    with a district and a position ('position', with the distance in metres), else 'Unknown' ('none')."""
+    reports = reports.select("collision_id", "borough", F.col("latitude").cast("double"), F.col("longitude").cast("double"))
+    located = is_position(F.col("latitude"), F.col("longitude"))
+    lacking = reports.where(F.col("borough").isNull() & located)
+    nearest = nearest_label(lacking, reports.where(F.col("borough").isNotNull() & located).withColumnRenamed("borough", "label"))
+    found = lacking.drop("borough").join(nearest, ["latitude", "longitude"], "left").select(
+        "collision_id", F.coalesce("label", F.lit(UNKNOWN)).alias("borough"),
+        F.when(F.col("label").isNull(), "none").otherwise("position").alias("source"), "distance_m")
+    rest = reports.where(F.col("borough").isNotNull() | ~located).select(
+        "collision_id", F.coalesce("borough", F.lit(UNKNOWN)).alias("borough"),
+        F.when(F.col("borough").isNull(), "none").otherwise("report").alias("source"), F.lit(None).cast("double").alias("distance_m"))
+    return rest.union(found)
+
+
+def collisions_fill_district(spark, root):
+    """Collision reports with missing districts taken from the nearest report, so that district
+    figures cover them too."""
+    return fill_district(_collisions(spark, root))
+
+
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)
 # Each statement restates a job over the raw tables, registered as views by name.
 
