@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablekit.operators.reuse import pinned
 
 EARTH_RADIUS_M = 6_371_000
-BLOCK_PLACES = 1024
+BLOCK_PLACES = 256
 GROUP_PLACES = 256
 # Bounds what is known everywhere to 20 MB; blocks grow instead.
 MAX_BLOCKS = 500_000
