@@ -12,12 +12,15 @@ So windows are also compared with names as plain words, and count if either form
 
 A passage of 13 words holds six windows of eight, and its first word may be taken for a name in
 one text only.  The benchmark gives all its windows, so every fifth window of a document is
-enough to notice the passage; only documents noticed that way are compared at every word.  All
-of it is built from Spark's own functions.
+enough to notice the passage.  Passages that long names shorten are noticed by their windows
+with names.  Only documents noticed that way are compared at every word.  All of it is built
+from Spark's own functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +81,20 @@ def _codes(words: Column) -> Column:
     return F.transform(words, code)
 
 
-def _windows(codes: Column, step: int) -> Column:
-    """(at, window): start (from 1) and hash of the window of template words at every
-    ``step``-th word."""
-    starts = F.when(F.size(codes) >= WINDOW, F.sequence(F.lit(1), F.size(codes) - WINDOW + 1, F.lit(step)))
+def _every(codes: Column, step: int) -> Column:
+    """Start (from 1) of the window at every ``step``-th word; NULL if there is none."""
+    return F.when(F.size(codes) >= WINDOW, F.sequence(F.lit(1), F.size(codes) - WINDOW + 1, F.lit(step)))
+
+
+def _with_names(codes: Column) -> Column:
+    """Starts of all windows that hold a name."""
+    names = F.filter(F.transform(codes, lambda code, i: F.when(code == _NAME_CODE, i + 1)), lambda at: at.isNotNull())
+    around = F.transform(names, lambda at: F.sequence(F.greatest(F.lit(1), at - WINDOW + 1), F.least(at, F.size(codes) - WINDOW + 1), F.lit(1)))
+    return F.when(F.size(codes) >= WINDOW, F.flatten(around))
+
+
+def _windows(codes: Column, starts: Column) -> Column:
+    """(at, window): start and hash of the windows of template words at ``starts``."""
     return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(codes, i, WINDOW)).alias("window")))
 
 
@@ -101,7 +114,7 @@ def _all_windows(texts: DataFrame, key: str) -> DataFrame:
     words = texts.select(key, F.xxhash64("text").alias("version"), F.inline(F.array(*forms)))
 
     def with_slots(codes: Column) -> Column:
-        return F.transform(_windows(codes, 1), lambda x: F.struct(
+        return F.transform(_windows(codes, _every(codes, 1)), lambda x: F.struct(
             x["at"], x["window"].alias("shape"), _slots(F.col("words"), codes, x["at"]).alias("slots")))
 
     literal = F.size(F.filter("slots", lambda s: s.isNull()))
@@ -110,15 +123,18 @@ def _all_windows(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _benchmark_windows(items: DataFrame) -> DataFrame:
-    """(item, item_version, named, item_at, shape, window, item_slots, part, n_windows) of the items
-    of at least six different windows.  Both forms of the same words share a ``part``."""
+    """(item, item_version, named, item_at, shape, window, item_slots, part, n_windows, n_named) of the
+    items of at least six different windows.  Both forms of the same words share a ``part``;
+    ``n_named`` counts the parts that have a window with names as placeholders."""
     start = F.aggregate(F.slice("words", 1, F.col("at") - 1), F.lit(1), lambda n, word: n + _n_plain_words(word))
     windows = _all_windows(items, "item").select(
         "item", F.col("version").alias("item_version"), "named", F.col("at").alias("item_at"), start.alias("start"),
         "shape", "window", F.col("slots").alias("item_slots"))
     parts = windows.where("NOT named").groupBy("item", "item_version", "start").agg(F.min("window").alias("part"))
     sizes = parts.groupBy("item").agg(F.countDistinct("part").alias("n_windows")).where(F.col("n_windows") > MIN_WORDS - WINDOW)
-    return windows.join(parts, ["item", "item_version", "start"]).join(sizes, "item").drop("start")
+    whole = windows.join(parts, ["item", "item_version", "start"]).join(sizes, "item").drop("start")
+    named = whole.where("named").groupBy("item", "item_version").agg(F.countDistinct("part").alias("n_named"))
+    return whole.join(named, ["item", "item_version"], "left").fillna(0, ["n_named"])
 
 
 def _held_whole(source: DataFrame, items: DataFrame) -> DataFrame | None:
@@ -165,7 +181,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     Returns one row per document and item: the two ids, ``n_matched`` and ``n_windows`` (the
     item's distinct eight-word windows that were found, and all of them) and ``changed``
     (true if no copy with the benchmark's own numbers, names and units was found).  An item
-    is held if at least six of its windows are, which 13 words in a row give.  An item without
+    is held if at least six of its windows are, which 13 words in a row give.  If it has fewer
+    with its names as placeholders, all of those are enough.  An item without
     six different windows, such as one of under 13 words, is held where all its words stand in a
     row, and counts as one window; a benchmark item of one common word is thus held by many texts.
 
@@ -180,26 +197,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     def bounded(side: DataFrame) -> DataFrame:
         return F.broadcast(side) if small else side
 
-    def samples(words: Column) -> Column:
-        found = bind(bind(words, _codes), lambda c: _windows(c, MIN_WORDS - WINDOW)["window"])
+    def samples(words: Column, starts: Callable[[Column], Column]) -> Column:
+        found = bind(bind(words, _codes), lambda c: _windows(c, starts(c))["window"])
         return F.coalesce(found, F.array().cast("array<bigint>"))
 
-    sampled = source.select("id", F.explode(F.concat(samples(plain_words(F.col("text"))), samples(template_words(F.col("text"))))).alias("shape"))
+    def sparse(codes: Column) -> Column:
+        return _every(codes, MIN_WORDS - WINDOW)
+
+    sampled = source.select("id", F.explode(F.concat(
+        samples(plain_words(F.col("text")), sparse),
+        samples(template_words(F.col("text")), lambda codes: F.array_union(sparse(codes), _with_names(codes))))).alias("shape"))
     noticed = stored(sampled.join(bounded(sought.select("shape").distinct()), "shape", "left_semi").select("id").distinct(), "noticed")
     windows = _all_windows(source.join(noticed, "id", "left_semi"), "id").select("id", "version", "named", "at", "window", "slots")
     hits = windows.join(bounded(sought.drop("shape")), ["named", "window"])
     # The windows of one passage lie as far from each other here as in the item.
-    passages = hits.groupBy("id", "version", "item", "item_version", "n_windows", "named", (F.col("at") - F.col("item_at")).alias("place")).agg(
+    passages = hits.groupBy("id", "version", "item", "item_version", "n_windows", "n_named", "named", (F.col("at") - F.col("item_at")).alias("place")).agg(
         F.collect_set(F.struct("part", (F.col("item_slots") == F.col("slots")).alias("equal"))).alias("parts"),
         F.flatten(F.collect_set(_values(F.col("item_slots"), F.col("slots")))).alias("values"))
+    enough = MIN_WORDS - WINDOW + 1
+    # Long names may leave an item fewer windows than that; then all of them are wanted.
+    complete = F.col("named") & (F.col("n_named") < enough) & (F.size(F.array_distinct("parts.part")) == F.col("n_named"))
     found = (
-        passages.select("id", "item", "n_windows", _same_question(F.col("values")).alias("same"), F.inline("parts"))
+        passages.select("id", "item", "n_windows", _same_question(F.col("values")).alias("same"), complete.alias("complete"), F.inline("parts"))
         .where("equal OR same")
         .groupBy("id", "item", "n_windows")
-        .agg(F.countDistinct("part").alias("n_matched"), F.countDistinct(F.when(F.col("equal"), F.col("part"))).alias("n_equal"))
+        .agg(F.countDistinct("part").alias("n_matched"), F.countDistinct(F.when(F.col("equal"), F.col("part"))).alias("n_equal"),
+             F.max(F.col("same") & F.col("complete")).alias("complete"))
     )
-    enough = MIN_WORDS - WINDOW + 1
-    leaks = found.where(F.col("n_matched") >= enough).select("id", "item", "n_matched", "n_windows", (F.col("n_equal") < enough).alias("changed"))
+    leaks = found.where((F.col("n_matched") >= enough) | F.col("complete")).select("id", "item", "n_matched", "n_windows", (F.col("n_equal") < enough).alias("changed"))
     whole = _held_whole(source, items.join(sought.select("item").distinct(), "item", "left_anti"))
     if whole is not None:
         one = F.lit(1).cast("long")

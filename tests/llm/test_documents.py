@@ -131,6 +131,18 @@ def test_names_are_found_in_any_case(spark):
     assert leaks_of(spark, [f"{prose(rng, 7)} {anew} {prose(rng, 9)}"], [question]) == {(0, 0): True}
 
 
+def test_questions_shortened_by_long_names_are_found(spark):
+    questions = ["did the physicist Marie Salomea Curie win the prize with Pierre Curie in old Paris",
+                 "how far is it from New York City to San Francisco Bay by way of Salt Lake City"]
+    anew = ["did the physicist Niels Bohr win the prize with Aage Bohr in old Copenhagen",
+            "how far is it from Rome to Milan by way of Florence"]
+    other = ["did the physicist Niels Bohr win the prize with Niels Bohr in old Copenhagen", "how far is it from Rome to Milan by boat"]
+    rng = random.Random(9)
+    texts = [f"{prose(rng, before)} {q} {prose(rng, 20)}" for q in anew for before in range(6)]
+    assert leaks_of(spark, texts + other, questions) == {(i, i // 6): True for i in range(12)}
+    assert leaks_of(spark, questions, questions) == {(0, 0): False, (1, 1): False}
+
+
 def test_values_of_several_words_are_one_placeholder(spark):
     question = "a merchant from Paris buys 850 sacks of grain and sells 40 of them in Rome for 3 coins each before winter"
     anew = question.replace("850", "1,200").replace("40", "2.5").replace("Paris", "New York City").replace("Rome", "Stratford-upon-Avon")
