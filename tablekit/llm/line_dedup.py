@@ -36,6 +36,8 @@ from tablekit.llm.stored import stored
 from tablekit.session import read_table, scratch_path
 
 BLANKS = b" \t\n\x0b\x0c\r"
+MIN_SHARDS = 256
+DOCS_PER_SHARD = 100_000
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -138,10 +140,12 @@ class LineIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-              min_docs: int = 3, min_chars: int = 20, shards: int = 256) -> LineIndex:
-        """Index the lines of all docs.  More shards give smaller filters: one takes about
-        three bytes for each repeating line."""
+              min_docs: int = 3, min_chars: int = 20, shards: int | None = None) -> LineIndex:
+        """Index the lines of all docs.  One task holds the repeating lines of a shard, so unless
+        given, the number of shards grows with the docs.  An index that is to grow far beyond its
+        first docs should be given the number for its later size."""
         spark = docs.sparkSession
+        shards = shards or max(MIN_SHARDS, docs.count() // DOCS_PER_SHARD)
         use_small_batches(spark)
         id_type = docs.schema[id_column].dataType.simpleString()
         none = spark.createDataFrame([], f"id {id_type}, key binary, shard int")
