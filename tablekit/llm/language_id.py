@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablekit.llm import words
 from tablekit.llm.batches import parts, use_small_batches
+from tablekit.llm.sampling import hash_fraction
 from tablekit.session import read_table
 
 DIMENSIONS = 4096
@@ -144,9 +145,8 @@ def train(docs: DataFrame, text_column: str = "text", label_column: str = "lang"
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     shares = [(name, examples / len(sizes) / n) for name, n in sizes.items()]
     share = docs.sparkSession.createDataFrame(shares, "lang string, share double")
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     # Copies share a hash, so each text counts once.
-    sample = labelled.where(F.col("text").rlike(r"\p{L}")).join(F.broadcast(share), "lang").where(draw < F.col("share"))
+    sample = labelled.where(F.col("text").rlike(r"\p{L}")).join(F.broadcast(share), "lang").where(hash_fraction("text") < F.col("share"))
     rows = sample.select("text", "lang").distinct().mapInArrow(_sampled_counts, "lang string, counts binary").limit(2 * examples).collect()
     rows.sort()
     counts = np.array([np.frombuffer(r.counts, dtype=np.float32) for r in rows]).reshape(-1, DIMENSIONS)

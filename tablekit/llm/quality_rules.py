@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.bind import bind
+from tablekit.llm.sampling import hash_fraction
 from tablekit.llm.stored import stored
 from tablekit.session import read_table
 
@@ -180,7 +181,7 @@ def train(stats: DataFrame, labels: DataFrame, id_column: str = "doc_id", good_c
     """
     known = labels.select(id_column, F.col(good_column).alias("good")).dropna()
     share = examples / max(known.count(), 1)
-    chosen = known.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = known.where(hash_fraction(id_column) < share)
     rows = stats.join(chosen, id_column).select(id_column, "good", *(c.alias(n) for n, c in features().items())).limit(2 * examples).collect()
     rows.sort(key=lambda r: r[id_column])
     x = {name: np.array([r[name] for r in rows], dtype=float) for name in features()}
