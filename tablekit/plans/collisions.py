@@ -19,7 +19,7 @@ from tablekit.operators.reuse import persisted, with_counters
 from tablekit.operators.window import rank_by_measures
 from tablekit.session import checkpoint_root, read_table, scratch_path
 from tablekit.sinks.files import fingerprint, write
-from tablekit.sources.files import read_json, read_parquet, read_xml
+from tablekit.sources.files import read_json, read_parquet, read_xml_records
 
 UNKNOWN = "Unknown"
 ISO_FORM = r"^\d{4}-\d{2}-\d{2}T00:00:00\.000$"
@@ -89,7 +89,7 @@ def load_multiline_json(spark, path: str, like: T.StructType | None = None) -> D
 
 def load_xml(spark, path: str, schema: T.StructType, row_tag: str = "collision") -> DataFrame:
     """Read XML records with a declared schema; surrounding blanks in text are kept."""
-    return read_xml(spark, path, row_tag, schema=schema)
+    return read_xml_records(spark, path, row_tag, schema)
 
 
 def with_crash_year(df: DataFrame) -> DataFrame:

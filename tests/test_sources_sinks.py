@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tablekit.sinks.files import file_inventory, partition_inventory, write, write_csv
 from tablekit.sources.delimited import read_delimited
-from tablekit.sources.files import (read_checked, read_csv, read_json, read_text, read_text_files, read_xml,
+from tablekit.sources.files import (read_checked, read_csv, read_json, read_text, read_text_files, read_xml, read_xml_records,
                                     sql_on_files, view_over_files)
 from tests.conftest import rows_of
 
@@ -127,6 +127,25 @@ def test_json_and_xml_round_trips(spark, tmp_dir):
     assert rows_of(read_xml(spark, xpath, "r", schema=df.schema)) == rows_of(df)
 
 
+def test_a_large_xml_file_is_split_over_tasks(spark, tmp_dir):
+    # Made-up records; texts hold escaped tags, one record has an attribute and one no content.
+    df = spark.range(5000).selectExpr("id", "concat(' </r> <r> ', id, ' ') AS s", "named_struct('d', id / 2, 't', IF(id % 2 = 0, 'x', NULL)) AS st")
+    schema = spark.createDataFrame([], "id bigint, s string, st struct<d:double,t:string>").schema
+    path = os.path.join(tmp_dir, "large")
+    df.coalesce(1).write.option("rowTag", "r").xml(path)
+    with open(os.path.join(path, "more.xml"), "w", encoding="utf-8") as fh:
+        fh.write('<ROWS><r/><r kind="odd">\n<id>-1</id></r></ROWS>\n')
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        got = read_xml_records(spark, path, "r", schema)
+        assert got.rdd.getNumPartitions() > 5
+        more = spark.createDataFrame([(None, None, None), (-1, None, None)], schema)
+        assert rows_of(got) == rows_of(df.union(more))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_views_and_sql_on_files(spark, tmp_dir):
     df = spark.createDataFrame([(1, "Y"), (2, "N"), (3, "Y")], "id bigint, f string")
     jpath = write(df, os.path.join(tmp_dir, "v"), fmt="json")
