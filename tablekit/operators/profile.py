@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,25 +17,26 @@ def profile_columns(df: DataFrame) -> DataFrame:
     value as text (NULL for nested columns).
 
     NULL is no value; NaN equals NaN, 0.0 equals -0.0, and nested values are equal if all their
-    fields are.  Text is ordered by code point.  All figures come from one aggregation, in which
-    each task first drops the values that it has seen.  An empty table gives counts of 0.
+    fields are.  Text is ordered by code point.  An empty table gives counts of 0.  Every column is
+    counted by value on its own, so rows are never copied; columnar files are read once in all.
     """
-    facts = [F.count(F.lit(1)).alias("rows")]
-    for i, field in enumerate(df.schema.fields):
-        value = col(field.name)
-        facts += [F.count(value).alias(f"known_{i}"), F.count_distinct(value).alias(f"distinct_{i}")]
-        if isinstance(field.dataType, T.StringType):
-            facts.append(F.count_if(F.trim(value) == "").alias(f"blank_{i}"))
-        if isinstance(field.dataType, T.AtomicType):
-            facts += [F.min(value).alias(f"low_{i}"), F.max(value).alias(f"high_{i}")]
-    found = df.agg(*facts)
-
-    def fact(name: str, kind: str):
-        return (F.col(name) if name in found.columns else F.lit(None)).cast(kind)
-
-    columns = [F.struct(
-        F.lit(field.name).alias("column_name"), F.col("rows"), (F.col("rows") - F.col(f"known_{i}")).alias("nulls"),
-        fact(f"blank_{i}", "long").alias("blanks"), F.col(f"distinct_{i}").alias("distinct_values"),
-        fact(f"low_{i}", "string").alias("lowest"), fact(f"high_{i}", "string").alias("highest"),
-    ) for i, field in enumerate(df.schema.fields)]
-    return found.select(F.inline(F.array(*columns)))
+    return reduce(DataFrame.unionByName, [_profile(df, field) for field in df.schema.fields])
+
+
+def _profile(df: DataFrame, field: T.StructField) -> DataFrame:
+    """The profile row of one column, from the number of rows that each value has."""
+    counts = df.select(col(field.name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    value = F.col("value")
+
+    def rows(of):
+        return F.coalesce(F.sum(F.when(of, F.col("n"))), F.lit(0)).cast("long")
+
+    nothing = F.lit(None)
+    text, ordered = isinstance(field.dataType, T.StringType), isinstance(field.dataType, T.AtomicType)
+    return counts.agg(
+        rows(F.lit(True)).alias("rows"), rows(value.isNull()).alias("nulls"),
+        (rows(F.trim(value) == "") if text else nothing.cast("long")).alias("blanks"),
+        F.count(value).alias("distinct_values"),
+        (F.min(value) if ordered else nothing).cast("string").alias("lowest"),
+        (F.max(value) if ordered else nothing).cast("string").alias("highest"),
+    ).select(F.lit(field.name).alias("column_name"), "*")

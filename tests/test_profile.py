@@ -34,3 +34,8 @@ def test_odd_values(spark):
     assert rows["s"] == (5, 1, None, 2, None, None)
     assert rows["t"] == (5, 1, 2, 4, "", "é")
     assert {tuple(r)[1:] for r in profile_columns(df.limit(0)).collect()} == {(0, 0, None, 0, None, None), (0, 0, 0, 0, None, None)}
+
+
+def test_rows_are_not_copied_per_column(spark):
+    df = spark.createDataFrame([(1, "a", 2.0)], "a int, b string, c double")
+    assert "Expand" not in profile_columns(df)._jdf.queryExecution().executedPlan().toString()
