@@ -146,6 +146,22 @@ def test_a_large_xml_file_is_split_over_tasks(spark, tmp_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+def test_a_task_lists_many_folders(spark, tmp_dir):
+    folders = 20 * spark.sparkContext.defaultParallelism
+    for k in range(folders):
+        os.makedirs(os.path.join(tmp_dir, f"in/k={k}"))
+        with open(os.path.join(tmp_dir, f"in/k={k}/a.csv"), "w", encoding="utf-8") as fh:
+            fh.write(f"a,b\n{k},1\n")
+    spark.sparkContext.setJobGroup("listing", "read lines of many folders")
+    try:
+        assert read_delimited(spark, os.path.join(tmp_dir, "in")).count() == folders
+        tracker = spark.sparkContext.statusTracker()
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+        assert max(s.numTasks for s in stages if s) < folders
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_views_and_sql_on_files(spark, tmp_dir):
     df = spark.createDataFrame([(1, "Y"), (2, "N"), (3, "Y")], "id bigint, f string")
     jpath = write(df, os.path.join(tmp_dir, "v"), fmt="json")
