@@ -1,7 +1,7 @@
 """Exact search for the nearest labelled place on the globe.
 
-Labelled places are sorted along a curve that keeps neighbours together and cut into blocks of
-near places.  Of every block only a pivot (one of its places) and the distance to its farthest
+Labelled places are sorted along a curve that keeps neighbours together.  The curve jumps now and
+then, so long stretches of it are halved across their widest side until blocks of near places remain.  Of every block only a pivot (one of its places) and the distance to its farthest
 place are known everywhere; by the triangle inequality these two rule out all but a few blocks
 for a place in question.  Places in question travel in groups, so a block is joined with groups
 of neighbours, never with single rows, and no block or group outgrows a task.
@@ -22,6 +22,8 @@ from tablekit.operators.reuse import pinned
 EARTH_RADIUS_M = 6_371_000
 BLOCK_PLACES = 256
 GROUP_PLACES = 256
+# Stretches of the curve that are halved into blocks or groups hold so many of them.
+STRETCH = 256
 # Bounds what is known everywhere to 20 MB; blocks grow instead.
 MAX_BLOCKS = 500_000
 # Places whose distances differ by less than a micrometre are equally near.
@@ -71,6 +73,27 @@ def _vectors(table: pa.Table) -> np.ndarray:
     return np.column_stack([table[c].to_numpy() for c in "xyz"])
 
 
+def _neighbours(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of at most ``size`` places that lie close together."""
+    for table in _groups(batches, STRETCH * size):
+        places = _vectors(table)
+        parts = [np.arange(len(places))]
+        while parts:
+            rows = parts.pop()
+            if len(rows) <= size:
+                yield table.take(pa.array(rows))
+                continue
+            widest = np.ptp(places[rows], axis=0).argmax()
+            half = len(rows) // 2
+            rows = rows[np.argpartition(places[rows, widest], half)]
+            parts += [rows[:half], rows[half:]]
+
+
+def _middle(places: np.ndarray) -> np.ndarray:
+    """The place nearest to the centre of all."""
+    return places[((places - places.mean(axis=0)) ** 2).sum(axis=1).argmin()]
+
+
 def _chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Straight distances between all of a and all of b, on the unit sphere."""
     return np.sqrt(sum((a[:, None, k] - b[None, :, k]) ** 2 for k in range(3)))
@@ -78,9 +101,9 @@ def _chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """A row per block: its id, pivot, radius, places and labels."""
-    for number, table in enumerate(_groups(batches, size)):
+    for number, table in enumerate(_neighbours(batches, size)):
         places = _vectors(table)
-        pivot = places[len(places) // 2]
+        pivot = _middle(places)
         yield pa.RecordBatch.from_pylist([{
             "block": (table["task"][0].as_py() << 32) + number, "pivot": pivot.tolist(), "radius": float(_chords(pivot[None], places).max()),
             "places": places.tobytes(), "labels": table["label"].to_pylist(),
@@ -91,9 +114,9 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
 def _candidates(batches: Iterator[pa.RecordBatch], ids: np.ndarray, pivots: np.ndarray, radii: np.ndarray) -> Iterator[pa.RecordBatch]:
     """For every group of places the blocks that may hold the nearest place of one of them."""
     slack = 2 * SAME_DISTANCE_M / EARTH_RADIUS_M
-    for table in _groups(batches, GROUP_PLACES):
+    for table in _neighbours(batches, GROUP_PLACES):
         places = _vectors(table)
-        middle = places[len(places) // 2][None]
+        middle = _middle(places)[None]
         reach = _chords(middle, places).max()
         away = _chords(middle, pivots)[0]
         near = np.flatnonzero(away - radii <= away.min() + 2 * reach + slack)

@@ -3,7 +3,10 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablekit.operators import nearest
 from tablekit.plans.collisions import fill_district
@@ -76,3 +79,12 @@ def test_equally_near_districts_and_rows_without_position(spark):
 def test_without_any_known_district(spark):
     assert filled(spark, [(1, None, 1.0, 1.0)]) == [(1, "Unknown", "none", None)]
     assert filled(spark, []) == []
+
+
+def test_few_blocks_are_searched_for_a_place(spark):
+    places = spark.range(40000).selectExpr("40.5 + 0.4 * rand(1) AS latitude", "-74.2 + 0.5 * rand(2) AS longitude", "'a' AS label")
+    sorted_places = pa.Table.from_pandas(nearest._along_curve(places.coalesce(1)).withColumn("task", F.lit(0)).toPandas())
+    blocks = [row for b in nearest._cut(iter(sorted_places.to_batches()), 256) for row in b.to_pylist()]
+    ids, pivots, radii = (np.array([b[c] for b in blocks]) for c in ("block", "pivot", "radius"))
+    asked = sum(len(row["latitude"]) for b in nearest._candidates(iter(sorted_places.to_batches()), ids, pivots, radii) for row in b.to_pylist())
+    assert asked < 8 * sorted_places.num_rows
