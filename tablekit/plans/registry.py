@@ -108,8 +108,13 @@ def build_states(seed: DataFrame, msgs: DataFrame, seed_version: int) -> DataFra
     for rows never touched by a message, which any message beats).  ``msgs`` are
     messages of later batches.  A state row is emitted for (airline, batch) when the
     batch's best message beats every earlier one, i.e. when the deciding message
-    changes.  Output: STATE columns plus ``valid_from``.
+    changes.  Output: STATE columns plus ``valid_from`` and ``change``.
     """
+    return _seed_and_new_states(seed, msgs, seed_version).where(F.col("valid_from") > seed_version)
+
+
+def _seed_and_new_states(seed: DataFrame, msgs: DataFrame, seed_version: int) -> DataFrame:
+    """The rows of ``build_states`` together with those of ``seed``."""
     per_batch = msgs.groupBy(KEY, F.col("batch_no").cast("bigint").alias("version")).agg(
         F.max(_packed(F.col("_op") == "delete")).alias("m")
     )
@@ -120,29 +125,29 @@ def build_states(seed: DataFrame, msgs: DataFrame, seed_version: int) -> DataFra
             F.col("decided_at").alias("changed_at"),
             F.col("change_id"), F.col("deleted"), *[F.col(c) for c in VALUES],
         ).alias("m"),
+        "updated_at",
     )
-    both = per_batch.unionByName(seeded)
+    both = per_batch.withColumn("updated_at", F.col("m.changed_at")).unionByName(seeded)
     w = Window.partitionBy(KEY).orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = both.withColumn("_prev", F.max("m").over(w))
-    newer = F.struct("m.changed_at", "m.change_id") > F.struct("_prev.changed_at", "_prev.change_id")
-    winners = ranked.where((F.col("version") > seed_version) & (F.col("_prev").isNull() | newer))
+    ranked = both.withColumn("_prev", F.max(F.struct("m.changed_at", "m.change_id")).over(w))
+    newer = F.struct("m.changed_at", "m.change_id") > F.col("_prev")
+    winners = ranked.where((F.col("version") == seed_version) | F.col("_prev").isNull() | newer)
     deleted = F.col("m.deleted")
-    return winners.select(
+    return with_change(winners.select(
         KEY,
         *[F.when(~deleted, F.col(f"m.{c}")).alias(c) for c in VALUES],
-        F.col("m.changed_at").alias("updated_at"),
+        "updated_at",
         F.col("m.changed_at").alias("decided_at"),
         F.col("m.change_id").alias("change_id"),
         deleted.alias("deleted"),
         F.col("version").alias("valid_from"),
-    )
+    ))
 
 
 def base_states(airlines: DataFrame) -> DataFrame:
     """Version 0: the snapshot rows, live, with no deciding message."""
     return airlines.select(
         *REGISTRY, F.lit(None).cast("timestamp_ntz").alias("decided_at"), F.lit(None).cast("bigint").alias("change_id"), F.lit(False).alias("deleted"),
-        F.lit(0).cast("bigint").alias("valid_from"),
     )
 
 
@@ -152,39 +157,28 @@ def with_valid_to(states: DataFrame) -> DataFrame:
     return states.withColumn("valid_to", F.lead("valid_from").over(w))
 
 
-def transitions(states: DataFrame) -> DataFrame:
-    """Per state row from version 1 on: whether it inserted, updated or deleted the
-    airline relative to its previous state (NULL equals NULL when comparing values)."""
+def with_change(states: DataFrame) -> DataFrame:
+    """Add ``change``: whether a state row inserted, updated or deleted the airline relative to
+    its previous state (NULL equals NULL when comparing values), or NULL if it did neither."""
     w = Window.partitionBy(KEY).orderBy("valid_from")
-    prev_live = F.coalesce(~F.lag("deleted").over(w), F.lit(False))
-    new_live = ~F.col("deleted")
-    same = None
-    for c in VALUES + ["updated_at"]:
-        part = F.col(c).eqNullSafe(F.lag(c).over(w))
-        same = part if same is None else same & part
-    return states.select(
-        KEY, "valid_from",
-        (new_live & ~prev_live).alias("is_insert"),
-        (new_live & prev_live & ~same).alias("is_update"),
-        (~new_live & prev_live).alias("is_delete"),
-    )
+    values = F.struct(*VALUES, "updated_at")
+    was_live = F.coalesce(~F.lag("deleted").over(w), F.lit(False))
+    return states.withColumn("change", _change(was_live, ~F.col("deleted"), values.eqNullSafe(F.lag(values).over(w))))
 
 
-def version_counts(spark: SparkSession, states: DataFrame, commits: DataFrame, first_version: int,
-                   base_live: int = 0) -> DataFrame:
-    """Audit rows for the versions in ``commits`` (version, committed_at) from the state
-    transitions of ``states``, which must hold each touched airline's state before
-    ``first_version`` (the seed) and its new rows.  ``live_rows`` continues from
-    ``base_live`` with a running sum over the new versions (one row per version, so the
-    global window is bounded by the version count)."""
-    t = transitions(states).where(F.col("valid_from") >= first_version).groupBy(
-        F.col("valid_from").alias("version")).agg(
-        F.count_if("is_insert").alias("inserted"),
-        F.count_if("is_update").alias("updated"),
-        F.count_if("is_delete").alias("deleted"),
-    )
-    out = commits.where(F.col("version") >= first_version).join(t, "version", "left") \
-        .fillna(0, subset=["inserted", "updated", "deleted"])
+def _change(was_live: Column, is_live: Column, same: Column) -> Column:
+    return (F.when(is_live & ~was_live, F.lit("inserted")).when(is_live & ~same, F.lit("updated"))
+            .when(~is_live & was_live, F.lit("deleted")))
+
+
+def version_counts(written: DataFrame, commits: DataFrame, base_live: int = 0) -> DataFrame:
+    """Audit rows for the versions in ``commits`` (version, committed_at) from the changes noted
+    in the state rows written for them.  ``live_rows`` continues from ``base_live`` with a running
+    sum over the new versions (one row per version, so the global window is bounded by the
+    version count)."""
+    t = written.groupBy(F.col("valid_from").alias("version")).agg(
+        *[F.count_if(F.col("change") == c).alias(c) for c in ("inserted", "updated", "deleted")])
+    out = commits.join(t, "version", "left").fillna(0, subset=["inserted", "updated", "deleted"])
     run = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
     out = out.withColumn("live_rows", F.lit(base_live) + F.sum(F.col("inserted") - F.col("deleted")).over(run))
     return out.select(
@@ -271,16 +265,21 @@ def state_at(spark: SparkSession, root: str, version: int, include_deleted: bool
 def current_states(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
     """Each airline's last state, deleted airlines included, with the version that produced it.
     Read from the newest snapshot and the states committed since."""
-    newest = read_audit(spark, root).where(F.col("snapshot").isNotNull()).orderBy(F.col("version").desc()).first()
-    s = read_states(spark, root)
-    if newest is not None:
-        snapshot = spark.read.parquet(f"{root}/current/{newest.snapshot}")
-        s = s.where(F.col("valid_from") > newest.version).unionByName(snapshot)
+    s = _since_snapshot(spark, root)
     if only is not None:
         s = s.join(only.select(KEY).distinct(), KEY, "left_semi")
     return _latest(s)
 
 
+def _since_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the newest snapshot and of the states committed since."""
+    newest = read_audit(spark, root).where(F.col("snapshot").isNotNull()).orderBy(F.col("version").desc()).first()
+    s = read_states(spark, root)
+    if newest is None:
+        return s
+    return s.where(F.col("valid_from") > newest.version).unionByName(spark.read.parquet(f"{root}/current/{newest.snapshot}"))
+
+
 def _latest(states: DataFrame) -> DataFrame:
     """Each airline's last row of ``states``."""
     others = [c for c in STATE if c != KEY]
@@ -320,12 +319,13 @@ def registry_at_time(spark: SparkSession, root: str, when: dt.datetime) -> DataF
 
 def _write_versions(states: DataFrame, root: str, token: str) -> DataFrame:
     """Append state rows under a run's commit token (visible once the audit names it) and
-    return them as stored."""
+    return them as stored.  They come grouped by airline and are written that way, so a later
+    search for each airline's last row combines most of them before its shuffle."""
     spark = states.sparkSession
     folder = states_path(spark, root)
-    states.select(*STATE, "valid_from", F.lit(token).alias("commit_token")).hint("rebalance") \
-        .write.mode("append").parquet(folder)
-    return spark.read.parquet(folder).where(F.col("commit_token") == token).select(*STATE, "valid_from")
+    rows = states.select(*STATE, "valid_from", "change", F.lit(token).alias("commit_token"))
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).where(F.col("commit_token") == token).drop("commit_token")
 
 
 def _new_token() -> str:
@@ -335,14 +335,12 @@ def _new_token() -> str:
 
 
 def _recount(states: DataFrame, versions: DataFrame, first: int = 0, base_live: int = 0) -> DataFrame:
-    """Live rows per version from ``first`` on, recounted from stored states.  These may be of some
-    airlines only, if they include each one's state before ``first``: the others don't change, and
-    ``base_live`` counts all that were live then."""
-    h = with_valid_to(states).where(~F.col("deleted"))
-    events = h.select(F.col("valid_from").alias("version"), F.lit(1).alias("d")).unionByName(
-        h.where(F.col("valid_to").isNotNull()).select(F.col("valid_to").alias("version"), F.lit(-1).alias("d"))
-    ).where(F.col("version") >= first)
-    deltas = events.groupBy("version").agg(F.sum("d").alias("d"))
+    """Live rows per version from ``first`` on, recounted from stored states.  These must include the
+    state before ``first`` of each airline that changes; ``base_live`` counts all that were live then."""
+    w = Window.partitionBy(KEY).orderBy("valid_from")
+    live = (~F.col("deleted")).cast("int")
+    deltas = states.select(F.col("valid_from").alias("version"), (live - F.lag(live, 1, 0).over(w)).alias("d")) \
+        .where(F.col("version") >= first).groupBy("version").agg(F.sum("d").alias("d"))
     allv = versions.select("version").unionByName(deltas.select("version")).distinct()
     run = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
     counted = allv.join(deltas, "version", "left").withColumn("live", base_live + F.sum(F.coalesce("d", F.lit(0))).over(run))
@@ -374,8 +372,7 @@ def commit_batches(spark: SparkSession, root: str, airlines: DataFrame, feed: Da
     a stopped run leaves nothing visible and a rerun starts from the last committed
     version.  Versions already committed are never recomputed.  Before the audit is
     written, the live rows recorded for each new version are checked against a
-    recount of the states stored for the airlines it touches, and any difference fails
-    the run.  A run reads its batches and the current registry, not its history.
+    recount of the stored states, and any difference fails the run.  A run reads its batches and the current registry, not its history.
     """
     last, merged = progress(spark, root)
     pending = feed.where(F.col("batch_no") > merged)
@@ -404,35 +401,36 @@ def _commit(spark: SparkSession, root: str, airlines: DataFrame, pending: DataFr
         F.max("delivered_at").alias("committed_at"))
     token = _new_token()
     if last is None:
-        base = base_states(airlines)
-        new_states = base.unionByName(build_states(base.drop("valid_from"), messages(pending), 0))
+        new_states = _seed_and_new_states(base_states(airlines), messages(pending), 0)
         commits = spark.createDataFrame([(0, None)], "version bigint, committed_at timestamp_ntz").unionByName(commits)
-        first, base_live = 0, 0
+        earlier, first, base_live = None, 0, 0
     else:
         msgs = messages(pending)
-        seed = current_states(spark, root, only=msgs)
-        new_states = build_states(seed.drop("valid_from"), msgs, last)
+        new_states = build_states(current_states(spark, root, only=msgs), msgs, last)
+        earlier = _since_snapshot(spark, root).where(F.col(KEY).isNotNull())  # messages without a key match no state
         first, base_live = last + 1, _live_at(spark, root, last)
-    states = written = _write_versions(new_states, root, token)
-    if last is not None:
-        states = seed.join(written.select(KEY).distinct(), KEY, "left_semi").unionByName(written)
-    audit = version_counts(spark, states, commits, first, base_live).withColumns({
+    written = _write_versions(new_states, root, token)
+    audit = version_counts(written, commits, base_live).withColumns({
         "feed_batch": feed_batch.cast("bigint"), "source": F.lit(source).cast("string"), "commit_token": F.lit(token)})
-    return _log(spark, root, audit, states, written, first, base_live)
+    return _log(spark, root, audit, written, earlier, first, base_live)
 
 
-def _log(spark: SparkSession, root: str, audit: DataFrame, states: DataFrame, written: DataFrame, first: int, base_live: int) -> int:
-    """Check the new versions and make them visible, with a snapshot if one is due.  Returns the
-    last version."""
-    rows = _checked(audit, _recount(states, audit.select("version"), first, base_live)).collect()  # one row per version
+def _log(spark: SparkSession, root: str, audit: DataFrame, written: DataFrame, earlier: DataFrame | None, first: int, base_live: int) -> int:
+    """Check the new versions and make them visible, with a snapshot if one is due.  ``earlier`` holds
+    the states before ``first`` that the recount goes on from.  Returns the last version."""
+    audit = spark.createDataFrame(audit.collect(), audit.schema)  # one row per version
+    written = written.drop("change")
+    columns = [KEY, "valid_from", "deleted"]
+    stored = written.select(columns) if earlier is None else earlier.select(columns).unionByName(written.select(columns))
+    rows = _checked(audit, _recount(stored, audit.select("version"), first, base_live)).collect()
     if not rows:
         return committed_version(spark, root)
     last = max(r.version for r in rows)
     snapshot = None
     if first == 0 or _snapshot_due(spark, root, sum(r.inserted + r.updated + r.deleted for r in rows)):
         snapshot = rows[0].commit_token
-        known = written if first == 0 else current_states(spark, root).unionByName(written)
-        _latest(known).hint("rebalance").write.parquet(f"{root}/current/{snapshot}")
+        known = written if first == 0 else _since_snapshot(spark, root).unionByName(written)
+        _latest(known).write.parquet(f"{root}/current/{snapshot}")
     entries = spark.createDataFrame(rows, audit.schema).withColumn("snapshot", F.when(F.col("version") == last, F.lit(snapshot).cast("string")))
     entries.coalesce(1).write.mode("append").parquet(audit_path(root))
     return last
@@ -473,17 +471,17 @@ def restore(spark: SparkSession, root: str, version: int) -> int:
         F.col("n.change_id").alias("change_id"),
         F.when(in_old, F.col("o.deleted")).otherwise(F.lit(True)).alias("deleted"),
         F.lit(new_version).cast("bigint").alias("valid_from"),
+        _change(F.coalesce(~F.col("n.deleted"), F.lit(False)), in_old & F.coalesce(~F.col("o.deleted"), F.lit(False)), F.lit(False)).alias("change"),
     )
     token = _new_token()
     written = _write_versions(rows, root, token)
     commit = spark.createDataFrame([(new_version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                                    "version bigint, committed_at timestamp_ntz")
-    states = now.unionByName(written)
     live = _live_at(spark, root, last)
-    audit = version_counts(spark, states, commit, new_version, live).withColumns(
+    audit = version_counts(written, commit, live).withColumns(
         {"operation": F.lit("RESTORE"), "feed_batch": F.lit(merged).cast("bigint"),
          "source": F.lit(None).cast("string"), "commit_token": F.lit(token)})
-    return _log(spark, root, audit, states, written, new_version, live)
+    return _log(spark, root, audit, written, now, new_version, live)
 
 
 def compact(spark: SparkSession, root: str) -> None:
@@ -496,7 +494,7 @@ def compact(spark: SparkSession, root: str) -> None:
     folder = f"states-{_new_token()}"
     log = F.broadcast(read_audit(spark, root).select(F.col("version").alias("valid_from"), "commit_token"))  # one row per version
     states = spark.read.parquet(states_path(spark, root))
-    states.join(log, ["valid_from", "commit_token"], "left_semi").select(states.columns).hint("rebalance").write.parquet(f"{root}/{folder}")
+    states.join(log, ["valid_from", "commit_token"], "left_semi").select(states.columns).hint("rebalance", KEY).write.parquet(f"{root}/{folder}")
     spark.createDataFrame([(number, folder)], "number long, folder string").coalesce(1).write.mode("append").parquet(f"{root}/generations")
 
 

@@ -246,3 +246,19 @@ def test_commits_read_the_current_state_only(spark, tables, tmp_dir):
     current = R.current_states(spark, store)
     assert current.where(F.col("valid_from") > newest).count() == kept.select("airline_id").distinct().count()
     assert R.write_audit(spark, store).count() == 6
+
+
+def test_a_commit_reads_its_messages_few_times(spark, tables, tmp_dir):
+    airlines, feed = tables
+    store = os.path.join(tmp_dir, "reg")
+    R.commit_batches(spark, store, airlines, feed, 1)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert R.commit_batches(spark, store, airlines, feed.mapInPandas(counted, feed.schema)) == 5
+    assert read.value <= 3 * len(MESSAGES)  # commit times, touched airlines, values
+    assert registry_rows(R.registry_at(spark, store, 5)) == model(5)
