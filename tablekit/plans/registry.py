@@ -623,16 +623,18 @@ def registry_daily_refresh(spark: SparkSession, root_dir: str, upto: int = 182,
     registry partitioned by ``active`` under ``<published>/version=<v>``.
 
     Called every day, it merges that day's batch.  A run that has many days to catch up with
-    commits ``days_a_commit`` of them at a time; one that is stopped resumes after its last
+    lands them together, so it does not read the feed for each commit, and commits
+    ``days_a_commit`` of them at a time; one that is stopped resumes after its last
     commit.  Rerunning a finished day changes nothing."""
     store = store or scratch_path(spark, "registry")
     published = published or f"{store}/published"
     airlines, feed = (read_table(spark, root_dir, name) for name in ("airlines", "airline_feed"))
     last, merged = progress(spark, store)
+    if last is None or merged < upto:
+        land_batches(spark, feed, f"{store}/landed", merged, upto)
+        landed = spark.read.schema(feed.schema).parquet(f"{store}/landed")
     while last is None or merged < upto:
         until = min(merged + days_a_commit, upto)
-        land_batches(spark, feed, f"{store}/landed", merged, until)
-        landed = spark.read.schema(feed.schema).parquet(f"{store}/landed")
         last = commit_batches(spark, store, airlines, landed, until)
         merged = until
     publish(spark, store, published)
@@ -673,15 +675,25 @@ def registry_active_by_country(spark: SparkSession, root_dir: str) -> DataFrame:
 
 
 def land_batches(spark: SparkSession, feed: DataFrame, target: str, after: int, upto: int) -> None:
-    """Land the messages of batches ``after+1..upto`` once each (copies dropped).
+    """Land the messages of batches ``after+1..upto`` once each (copies dropped; a message that came
+    in several of them lands in the first).
     Messages already in ``target`` are skipped one by one, so rows that reach a batch late
-    still land; nothing is ever rewritten or deleted."""
+    still land; nothing is ever rewritten or deleted.
+
+    Sorting by batch and message brings copies together and each batch into few files, so whole
+    messages are shuffled once."""
     inside = (F.col("batch_no") > after) & (F.col("batch_no") <= upto)
     batch = feed.where(inside)
     if _exists(spark, target):
         landed = spark.read.schema(feed.schema).parquet(target).where(inside)
         batch = batch.join(landed.select("change_id"), "change_id", "left_anti").select(feed.columns)
-    write(batch.dropDuplicates(["change_id"]), target, mode="append", partition_by=["batch_no"], cluster=True)
+    again = batch.groupBy(F.col("change_id").alias("_id")).agg(F.min("batch_no").alias("_first"), F.max("batch_no").alias("_last")) \
+        .where(F.col("_first") < F.col("_last"))
+    if not again.isEmpty():
+        batch = batch.join(again, F.col("change_id").eqNullSafe(F.col("_id")) & (F.col("batch_no") > F.col("_first")), "left_anti")
+    copies = Window.partitionBy("batch_no", "change_id").orderBy("delivered_at")
+    once = batch.repartitionByRange("batch_no", "change_id").withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+    write(once.drop("_copy"), target, mode="append", partition_by=["batch_no"])
 
 
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)

@@ -191,6 +191,31 @@ def test_daily_refresh_resumes_and_republishes(spark, tables, tmp_dir):
     assert landed.count() == 10 and landed.select("change_id").distinct().count() == 10
 
 
+def test_catching_up_reads_the_feed_few_times(spark, tables, tmp_dir, monkeypatch):
+    airlines, feed = tables
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    given = {"airlines": airlines, "airline_feed": feed.mapInPandas(counted, feed.schema)}
+    monkeypatch.setattr(R, "read_table", lambda spark, root, name: given[name])
+    out = R.registry_daily_refresh(spark, "", 5, store=os.path.join(tmp_dir, "store"), days_a_commit=1)
+    assert registry_rows(out) == model(5)
+    assert read.value <= 3 * len(MESSAGES)  # repeated messages, sort ranges, values
+
+
+def test_a_message_delivered_in_two_batches_lands_in_the_first(spark, tables, tmp_dir):
+    _, feed = tables
+    target = os.path.join(tmp_dir, "landed")
+    again = feed.where("change_id IN (1, 5)").withColumn("batch_no", F.lit(4))
+    R.land_batches(spark, feed.unionByName(again), target, 0, 5)
+    landed = {(r.change_id, r.batch_no) for r in spark.read.parquet(target).collect()}
+    assert landed == {(m[0], m[1]) for m in MESSAGES}
+
+
 def test_changes_between_versions(spark, tables, tmp_dir):
     airlines, feed = tables
     store = os.path.join(tmp_dir, "reg")
